@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.plans import activity
+from ledgerscope.plans import activity, contracts
 from ledgerscope.sources.tables import Ledger
 
 
@@ -73,3 +73,66 @@ def sender_nonce_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_new_addresses(spark: SparkSession, root: str) -> DataFrame:
     return activity.monthly_new_addresses(_tx(spark, root))
+
+
+# Contracts -----------------------------------------------------------------------------------
+
+def _tx_contracts(spark: SparkSession, root: str):
+    ledger = Ledger(spark, root)
+    return ledger.transactions, ledger.contracts
+
+
+def top_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.top_contracts(*_tx_contracts(spark, root))
+
+
+def contract_value_totals(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.contract_value_totals(*_tx_contracts(spark, root))
+
+
+def monthly_contract_gas(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.monthly_contract_gas(*_tx_contracts(spark, root))
+
+
+def monthly_top_contract_gas(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.monthly_top_contract_gas(*_tx_contracts(spark, root))
+
+
+def listed_address_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions to the top-value contracts (the list the gas series uses).
+
+    The list is computed by Spark from the same tables and passed on as
+    plain addresses, as a caller with its own list would.
+    """
+    tx, con = _tx_contracts(spark, root)
+    listed = [r["address"] for r in contracts.top_contracts(tx, con).collect()]
+    return contracts.listed_address_transactions(tx, listed)
+
+
+def contract_payments(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.contract_payments(*_tx_contracts(spark, root))
+
+
+def monthly_top_contracts_rank(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.monthly_top_contracts_rank(*_tx_contracts(spark, root))
+
+
+def contract_vs_wallet_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.contract_vs_wallet_monthly(*_tx_contracts(spark, root))
+
+
+def token_contract_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.token_contract_activity_monthly(*_tx_contracts(spark, root))
+
+
+def contract_deployments_monthly(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return contracts.contract_deployments_monthly(ledger.contracts, ledger.blocks)
+
+
+def bytecode_clone_groups(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.bytecode_clone_groups(Ledger(spark, root).contracts)
+
+
+def function_selector_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.function_selector_popularity(Ledger(spark, root).contracts)
