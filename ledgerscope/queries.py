@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.plans import activity, contracts
+from ledgerscope.plans import activity, blocks, contracts
 from ledgerscope.sources.tables import Ledger
 
 
@@ -136,3 +136,61 @@ def bytecode_clone_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def function_selector_popularity(spark: SparkSession, root: str) -> DataFrame:
     return contracts.function_selector_popularity(Ledger(spark, root).contracts)
+
+
+# Blocks --------------------------------------------------------------------------------------
+
+def _blocks(spark: SparkSession, root: str) -> DataFrame:
+    return Ledger(spark, root).blocks
+
+
+def top_miners(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.top_miners(_blocks(spark, root))
+
+
+def miner_size_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.miner_size_ranking(_blocks(spark, root))
+
+
+def miner_block_counts(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.miner_block_counts(_blocks(spark, root))
+
+
+def monthly_miner_share(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.monthly_miner_share(_blocks(spark, root))
+
+
+def block_fullness_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.block_fullness_monthly(_blocks(spark, root))
+
+
+def block_interval_stats(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.block_interval_stats(_blocks(spark, root))
+
+
+def uncle_rate_by_miner(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.uncle_rate_by_miner(_blocks(spark, root))
+
+
+def logs_bloom_fill_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.logs_bloom_fill_monthly(_blocks(spark, root))
+
+
+def overhead_bits(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.overhead_bits(_blocks(spark, root))
+
+
+def sha3_uncles_overhead(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.sha3_uncles_overhead(_blocks(spark, root))
+
+
+def logs_bloom_overhead(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.logs_bloom_overhead(_blocks(spark, root))
+
+
+def duplicate_block_rows(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.duplicate_block_rows(_blocks(spark, root))
+
+
+def chain_continuity_check(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.chain_continuity_check(_blocks(spark, root))
