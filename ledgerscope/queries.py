@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.plans import activity, blocks, contracts
+from ledgerscope.plans import activity, blocks, contracts, scams
 from ledgerscope.sources.tables import Ledger
 
 
@@ -194,3 +194,58 @@ def duplicate_block_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def chain_continuity_check(spark: SparkSession, root: str) -> DataFrame:
     return blocks.chain_continuity_check(_blocks(spark, root))
+
+
+# Scams ---------------------------------------------------------------------------------------
+
+def _tx_scams(spark: SparkSession, root: str):
+    ledger = Ledger(spark, root)
+    return ledger.transactions, ledger.scams
+
+
+def scam_payments(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_payments(*_tx_scams(spark, root))
+
+
+def top_scam_ids(spark: SparkSession, root: str) -> DataFrame:
+    return scams.top_scam_ids(*_tx_scams(spark, root))
+
+
+def top_scam_categories(spark: SparkSession, root: str) -> DataFrame:
+    return scams.top_scam_categories(*_tx_scams(spark, root))
+
+
+def monthly_scamming_value(spark: SparkSession, root: str) -> DataFrame:
+    return scams.monthly_scamming_value(*_tx_scams(spark, root))
+
+
+def monthly_phishing_value(spark: SparkSession, root: str) -> DataFrame:
+    return scams.monthly_phishing_value(*_tx_scams(spark, root))
+
+
+def monthly_fake_ico_value(spark: SparkSession, root: str) -> DataFrame:
+    return scams.monthly_fake_ico_value(*_tx_scams(spark, root))
+
+
+def scam_category_month_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_category_month_matrix(*_tx_scams(spark, root))
+
+
+def scam_victim_counts(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_victim_counts(*_tx_scams(spark, root))
+
+
+def scam_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_activity_span(*_tx_scams(spark, root))
+
+
+def scam_status_proceeds(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_status_proceeds(*_tx_scams(spark, root))
+
+
+def shared_scam_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return scams.shared_scam_addresses(Ledger(spark, root).scams)
+
+
+def scam_outflows(spark: SparkSession, root: str) -> DataFrame:
+    return scams.scam_outflows(*_tx_scams(spark, root))
