@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.plans import activity, blocks, contracts, scams
+from ledgerscope.plans import activity, blocks, contracts, ingest, quality, scams
 from ledgerscope.sources.tables import Ledger
 
 
@@ -249,3 +249,57 @@ def shared_scam_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def scam_outflows(spark: SparkSession, root: str) -> DataFrame:
     return scams.scam_outflows(*_tx_scams(spark, root))
+
+
+# Ingestion and data quality ------------------------------------------------------------------
+
+def typed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.typed_transactions(_tx(spark, root))
+
+
+def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_export_lines(Ledger(spark, root).tx_export_lines)
+
+
+def rejected_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.rejected_export_lines(Ledger(spark, root).tx_export_lines)
+
+
+def merge_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return ingest.merge_export_lines(ingest.typed_transactions(ledger.transactions),
+                                     ingest.parse_export_lines(ledger.tx_export_lines, keep_arrival=True))
+
+
+def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rejected_transactions(_tx(spark, root))
+
+
+def invalid_field_counts(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return quality.invalid_field_counts({"transactions": ledger.transactions, "blocks": ledger.blocks,
+                                         "scams": ledger.scams})
+
+
+def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_transactions(_tx(spark, root))
+
+
+def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return quality.orphan_transactions(ledger.transactions, ledger.blocks)
+
+
+def block_tx_count_check(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return quality.block_tx_count_check(ledger.blocks, ledger.transactions, ledger.tx_export_lines)
+
+
+def block_time_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return quality.block_time_mismatch(ledger.transactions, ledger.blocks)
+
+
+def address_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return quality.address_case_variants(ledger.transactions, ledger.contracts, ledger.scams, ledger.blocks)
