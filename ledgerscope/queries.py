@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.plans import activity, blocks, contracts, ingest, quality, scams
+from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, quality, scams
 from ledgerscope.sources.tables import Ledger
 
 
@@ -303,3 +303,39 @@ def block_time_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def address_case_variants(spark: SparkSession, root: str) -> DataFrame:
     ledger = Ledger(spark, root)
     return quality.address_case_variants(ledger.transactions, ledger.contracts, ledger.scams, ledger.blocks)
+
+
+# Approximate reports, sampling and outliers ---------------------------------------------------
+
+def monthly_distinct_senders_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.monthly_distinct_senders_approx(_tx(spark, root))
+
+
+def monthly_gas_price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.monthly_gas_price_quantiles_approx(_tx(spark, root))
+
+
+def heavy_hitter_recipients_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitter_recipients_approx(_tx(spark, root))
+
+
+def transactions_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.transactions_sample(_tx(spark, root))
+
+
+def gas_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.gas_price_outliers(_tx(spark, root))
+
+
+# Address graph -------------------------------------------------------------------------------
+
+def address_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.address_pagerank(_tx(spark, root))
+
+
+def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.wallet_clusters(_tx(spark, root))
+
+
+def address_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return graph.address_degree_distribution(_tx(spark, root))
