@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.validate import valid_transactions
-from ledgerscope.session import checkpoint_folder
+from ledgerscope.session import shared_folder
 
 
 def payment_edges(tx: DataFrame, *fields: str) -> DataFrame:
@@ -35,10 +35,9 @@ def address_degree_distribution(tx: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage (reliable checkpoint when a folder is set)."""
-    if checkpoint_folder(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    """Materialise ``df`` into the shared checkpoint folder, cutting its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-7,

@@ -28,7 +28,7 @@ def _paying(tx: DataFrame) -> DataFrame:
     return valid_transactions(tx, "value", "gas", "block_timestamp").filter(F.col("to_address").isNotNull())
 
 
-def _weighted_pairs(tx: DataFrame, scams: DataFrame, category: str | None = None) -> DataFrame:
+def weighted_pairs(tx: DataFrame, scams: DataFrame, category: str | None = None) -> DataFrame:
     """(month, scam_id, category, weighted value) for every transaction/scam-row pair."""
     listing = valid_scams(scams)
     if category is not None:
@@ -48,21 +48,21 @@ def scam_payments(tx: DataFrame, scams: DataFrame) -> DataFrame:
 
 def top_scam_ids(tx: DataFrame, scams: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` scam ids whose addresses received the most value, ties by id."""
-    totals = _weighted_pairs(tx, scams).groupBy("scam_id").agg(F.sum("_value").alias("total_value"))
+    totals = weighted_pairs(tx, scams).groupBy("scam_id").agg(F.sum("_value").alias("total_value"))
     ranked = top_k(totals, k, [F.col("total_value").desc(), F.col("scam_id").asc()])
     return ranked.select("rank", "scam_id", "total_value")
 
 
 def top_scam_categories(tx: DataFrame, scams: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` category texts whose addresses received the most value, ties by text."""
-    totals = _weighted_pairs(tx, scams).groupBy("category").agg(F.sum("_value").alias("total_value"))
+    totals = weighted_pairs(tx, scams).groupBy("category").agg(F.sum("_value").alias("total_value"))
     ranked = top_k(totals, k, [F.col("total_value").desc(), F.col("category").asc()])
     return ranked.select("rank", "category", "total_value")
 
 
 def monthly_category_value(tx: DataFrame, scams: DataFrame, category: str) -> DataFrame:
     """Value paid per UTC month to scams whose category is exactly ``category``."""
-    pairs = _weighted_pairs(tx, scams, category)
+    pairs = weighted_pairs(tx, scams, category)
     return pairs.groupBy("month").agg(F.sum("_value").alias("total_value")).orderBy("month")
 
 
@@ -80,7 +80,7 @@ def monthly_fake_ico_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
 
 def scam_category_month_matrix(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Value paid per category text and UTC month, every category at once."""
-    return _weighted_pairs(tx, scams).groupBy("category", "month").agg(
+    return weighted_pairs(tx, scams).groupBy("category", "month").agg(
         F.sum("_value").alias("total_value"))
 
 

@@ -8,8 +8,11 @@ nothing runs until the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, quality, scams
+from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, jobs, quality, scams
+from ledgerscope.session import shared_folder
+from ledgerscope.sources import object_store
 from ledgerscope.sources.tables import Ledger
 
 
@@ -339,3 +342,67 @@ def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def address_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
     return graph.address_degree_distribution(_tx(spark, root))
+
+
+# Published jobs ------------------------------------------------------------------------------
+# These write their reports under the session's shared checkpoint folder; call the functions of
+# ledgerscope.plans.jobs directly to choose the output folder.
+
+def _reports_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/ledgerscope/reports"
+
+
+def monthly_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.monthly_activity_job(spark, root, _reports_root(spark))
+
+
+def top_contracts_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.top_contracts_job(spark, root, _reports_root(spark))
+
+
+def top_miners_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.top_miners_job(spark, root, _reports_root(spark))
+
+
+def gas_price_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.gas_price_trend_job(spark, root, _reports_root(spark))
+
+
+def contract_gas_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.contract_gas_trend_job(spark, root, _reports_root(spark))
+
+
+def top_contract_gas_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.top_contract_gas_trend_job(spark, root, _reports_root(spark))
+
+
+def scam_proceeds_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.scam_proceeds_job(spark, root, _reports_root(spark))
+
+
+def scam_category_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.scam_category_job(spark, root, _reports_root(spark))
+
+
+def block_overhead_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.block_overhead_job(spark, root, _reports_root(spark))
+
+
+def all_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.all_reports_run(spark, root, _reports_root(spark))
+
+
+def json_report_export(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.json_report_export(spark, root, _reports_root(spark))
+
+
+def object_store_read(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts of the four ledger tables read through the object-store settings."""
+    tables = object_store.read_ledger(spark, root)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"))
+        for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

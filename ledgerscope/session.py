@@ -9,6 +9,7 @@ shuffle sizes at run time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -63,6 +65,27 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    On a local master every task runs in this one machine, so when no folder
+    is configured a fresh local folder is taken.  On a cluster a missing
+    setting is an error: a machine-local folder would not be seen by the
+    other executors.
+    """
+    folder = checkpoint_folder(spark)
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="ledgerscope-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir() or folder
+    raise RuntimeError(
+        "no checkpoint folder: set spark.checkpoint.dir (or call "
+        "SparkContext.setCheckpointDir) to a folder all executors share"
+    )
+
+
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the session's shared checkpoint folder.
 
@@ -70,10 +93,5 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     iterative jobs.  The folder name carries a random suffix so that two runs
     never share state.
     """
-    folder = checkpoint_folder(spark)
-    if not folder:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors share"
-        )
+    folder = shared_folder(spark)
     return f"{folder.rstrip('/')}/ledgerscope/{purpose}-{uuid.uuid4().hex[:12]}"
