@@ -25,6 +25,7 @@ from ledgerscope.functions.hexdata import LOGS_BLOOM_WIDTH, SHA3_UNCLES_WIDTH
 from ledgerscope.functions.parsing import month_label
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.plans import activity, blocks, contracts, scams
+from ledgerscope.plans.sql_common import valid_tx
 from ledgerscope.sources.json_report import (
     _fs,
     file_exists,
@@ -266,3 +267,68 @@ def json_report_export(spark: SparkSession, root: str, out_root: str) -> DataFra
              for name in STANDARD_REPORTS]
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(files, "report string, file_name string, pairs long")
+
+
+# DuckDB statements of the job results --------------------------------------------------------
+
+MONTHLY_ACTIVITY_JOB_SQL = f"""
+SELECT month, strftime(month, '%m %Y') AS label, count(*) AS tx_count, CAST(sum(v) AS DOUBLE) / count(*) AS avg_value
+FROM {valid_tx('v', 'epoch')} GROUP BY month
+"""
+
+TOP_CONTRACTS_JOB_SQL = contracts.TOP_CONTRACTS_SQL
+
+TOP_MINERS_JOB_SQL = blocks.TOP_MINERS_SQL
+
+GAS_PRICE_TREND_JOB_SQL = f"""
+SELECT month, strftime(month, '%m %Y') AS label, CAST(sum(gp) AS DOUBLE) / count(*) AS avg_gas_price
+FROM {valid_tx('gp', 'epoch')} GROUP BY month
+"""
+
+CONTRACT_GAS_TREND_JOB_SQL = f"""
+SELECT month, strftime(month, '%m %y') AS label, avg_gas FROM ({contracts.MONTHLY_CONTRACT_GAS_SQL})
+"""
+
+TOP_CONTRACT_GAS_TREND_JOB_SQL = f"""
+SELECT month, strftime(month, '%m %y') AS label, avg_gas FROM ({contracts.MONTHLY_TOP_CONTRACT_GAS_SQL})
+"""
+
+SCAM_CATEGORY_JOB_SQL = scams.TOP_SCAM_CATEGORIES_SQL
+
+SCAM_PROCEEDS_JOB_SQL = f"""
+SELECT 'ids' AS report, CAST(scam_id AS VARCHAR) AS item, total_value FROM ({scams.TOP_SCAM_IDS_SQL})
+UNION ALL
+SELECT category, strftime(month, '%Y-%m'), total_value FROM ({scams.SCAM_CATEGORY_MONTH_MATRIX_SQL})
+WHERE category IN ('Scamming', 'Phishing', 'Fake ICO')
+"""
+
+BLOCK_OVERHEAD_JOB_SQL = f"""
+SELECT column_name, hex_chars, block_rows, bits,
+       hex_chars = block_rows * CASE WHEN column_name = 'sha3_uncles' THEN 64 ELSE 512 END AS full_width
+FROM ({blocks.OVERHEAD_BITS_SQL})
+"""
+
+_REPORT_SQL = {
+    "monthly_tx_count": activity.MONTHLY_TX_COUNT_SQL,
+    "monthly_avg_value": activity.MONTHLY_AVG_VALUE_SQL,
+    "top_contracts": contracts.TOP_CONTRACTS_SQL,
+    "top_miners": blocks.TOP_MINERS_SQL,
+    "monthly_avg_gas_price": activity.MONTHLY_AVG_GAS_PRICE_SQL,
+    "monthly_contract_gas": contracts.MONTHLY_CONTRACT_GAS_SQL,
+    "monthly_top_contract_gas": contracts.MONTHLY_TOP_CONTRACT_GAS_SQL,
+    "top_scam_ids": scams.TOP_SCAM_IDS_SQL,
+    "top_scam_categories": scams.TOP_SCAM_CATEGORIES_SQL,
+    "monthly_scamming_value": scams.MONTHLY_SCAMMING_VALUE_SQL,
+    "monthly_phishing_value": scams.MONTHLY_PHISHING_VALUE_SQL,
+    "monthly_fake_ico_value": scams.MONTHLY_FAKE_ICO_VALUE_SQL,
+    "sha3_uncles_overhead": blocks.SHA3_UNCLES_OVERHEAD_SQL,
+    "logs_bloom_overhead": blocks.LOGS_BLOOM_OVERHEAD_SQL,
+}
+
+ALL_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows_written FROM ({sql})"
+    for name, sql in _REPORT_SQL.items())
+
+JSON_REPORT_EXPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, '{name}.txt' AS file_name, CAST(count(*) AS BIGINT) AS pairs FROM ({sql})"
+    for name, sql in _REPORT_SQL.items())

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, jobs, quality, scams
-from ledgerscope.session import shared_folder
+from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import object_store
 from ledgerscope.sources.tables import Ledger
+from ledgerscope.streaming import jobs as sjobs
+from ledgerscope.streaming.sources import stream_table
 
 
 def _tx(spark: SparkSession, root: str) -> DataFrame:
@@ -406,3 +408,39 @@ def object_store_read(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Streaming jobs, run over the whole table until every row has arrived -------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_root(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def streaming_export_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "export-ingest")
+    lines = stream_table(spark, root, "tx_export_lines")
+    sjobs.start_export_ingest(lines, f"{out}/table", f"{out}/quarantine", checkpoint,
+                              available_now=True).awaitTermination()
+    return sjobs.read_ingested(spark, f"{out}/table")
+
+
+def streaming_monthly_tx_count(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "monthly-count")
+    sjobs.start_monthly_tx_count(stream_table(spark, root, "transactions"), out, checkpoint,
+                                 available_now=True).awaitTermination()
+    return sjobs.read_monthly_tx_count(spark, out)
+
+
+def streaming_scam_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "scam-alerts")
+    sjobs.start_scam_alerts(stream_table(spark, root, "transactions"), Ledger(spark, root).scams, out,
+                            checkpoint, available_now=True).awaitTermination()
+    return sjobs.read_scam_alerts(spark, out)
+
+
+def streaming_miner_hourly_blocks(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "miner-hourly")
+    sjobs.start_miner_hourly_blocks(stream_table(spark, root, "blocks"), out, checkpoint,
+                                    available_now=True).awaitTermination()
+    return sjobs.read_miner_hourly_blocks(spark, out)

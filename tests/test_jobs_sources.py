@@ -11,6 +11,7 @@ from ledgerscope.plans import jobs
 from ledgerscope.schemas import TRANSACTION_FIELDS
 from ledgerscope.sources.delimited import read_delimited, write_delimited
 from ledgerscope.sources.object_store import object_store_settings
+from tests.compare import assert_same, duck
 
 
 def _files(folder):
@@ -113,3 +114,23 @@ def test_object_store_read_local(spark, sf001):
     rows = {r.table_name: r.rows for r in queries.object_store_read(spark, sf001).collect()}
     assert set(rows) == {"transactions", "contracts", "blocks", "scams"}
     assert rows["transactions"] == spark.read.parquet(f"{sf001}/transactions.parquet").count()
+
+
+JOB_CASES = [
+    (queries.monthly_activity_job, jobs.MONTHLY_ACTIVITY_JOB_SQL),
+    (queries.top_contracts_job, jobs.TOP_CONTRACTS_JOB_SQL),
+    (queries.top_miners_job, jobs.TOP_MINERS_JOB_SQL),
+    (queries.gas_price_trend_job, jobs.GAS_PRICE_TREND_JOB_SQL),
+    (queries.contract_gas_trend_job, jobs.CONTRACT_GAS_TREND_JOB_SQL),
+    (queries.top_contract_gas_trend_job, jobs.TOP_CONTRACT_GAS_TREND_JOB_SQL),
+    (queries.scam_proceeds_job, jobs.SCAM_PROCEEDS_JOB_SQL),
+    (queries.scam_category_job, jobs.SCAM_CATEGORY_JOB_SQL),
+    (queries.block_overhead_job, jobs.BLOCK_OVERHEAD_JOB_SQL),
+    (queries.all_reports_run, jobs.ALL_REPORTS_RUN_SQL),
+    (queries.json_report_export, jobs.JSON_REPORT_EXPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
+def test_job_results_match_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), duck(sf001), sql)
