@@ -269,3 +269,8 @@ WITH c AS (SELECT address, coalesce(bool_or(is_erc20), false) AS erc20 FROM cont
 SELECT s.selector, count(*) AS contracts, sum(CAST(c.erc20 AS BIGINT)) AS erc20_contracts
 FROM s JOIN c USING (address) WHERE s.selector IS NOT NULL GROUP BY s.selector
 """
+
+LISTED_ADDRESS_TRANSACTIONS_SQL = f"""
+SELECT hash, to_address, TRY_CAST(g AS BIGINT) AS gas, block_time, month FROM {valid_tx('g', 'epoch')}
+WHERE to_address IN (SELECT address FROM ({TOP_CONTRACTS_SQL}))
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
 from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, jobs, quality, scams
 from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import object_store
@@ -444,3 +445,23 @@ def streaming_miner_hourly_blocks(spark: SparkSession, root: str) -> DataFrame:
     sjobs.start_miner_hourly_blocks(stream_table(spark, root, "blocks"), out, checkpoint,
                                     available_now=True).awaitTermination()
     return sjobs.read_miner_hourly_blocks(spark, out)
+
+
+# Models --------------------------------------------------------------------------------------
+
+def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return scam_classifier.scam_address_classifier(ledger.transactions, ledger.scams, ledger.contracts)
+
+
+def gas_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return gas_forecast.gas_price_forecast(_tx(spark, root))
+
+
+def address_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    ledger = Ledger(spark, root)
+    return segments.address_behaviour_clusters(ledger.transactions, ledger.contracts)
+
+
+def tx_value_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.tx_value_anomaly_model(_tx(spark, root))
