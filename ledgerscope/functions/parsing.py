@@ -31,24 +31,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def integer_digits(c) -> Column:
-    """The signed digits of integer text, null when the text is not an integer."""
-    return F.nullif(F.regexp_extract(_col(c), INTEGER_TEXT, 1), F.lit(""))
+#: White space allowed around integer text: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def integer_chars_only(c) -> Column:
+    """True when the text holds only digits, signs and white space, and at most 38 digits.
+
+    Two character translations instead of a regular expression; the cast
+    that follows rejects misplaced signs and inner spaces.  Together they
+    accept exactly the texts matching ``INTEGER_TEXT``.
+    """
+    c = _col(c)
+    only_integer_chars = F.translate(c, "0123456789+-" + WHITE_SPACE, "") == F.lit("")
+    digits = F.length(F.translate(c, "+-" + WHITE_SPACE, ""))
+    return only_integer_chars & (digits <= 38)
 
 
 def is_integer_text(c) -> Column:
     """True when the text is an integer (null text is not)."""
-    return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
+    return F.coalesce(integer_chars_only(c) & parse_decimal(c).isNotNull(), F.lit(False))
 
 
 def parse_decimal(c) -> Column:
     """Exact integer value of the text as decimal(38,0), or null."""
-    return integer_digits(c).try_cast(DECIMAL)
+    return F.when(integer_chars_only(c), _col(c).try_cast(DECIMAL))
 
 
 def parse_long(c) -> Column:
     """Integer value of the text when it fits 64 bits, or null."""
-    return integer_digits(c).try_cast(T.LongType())
+    return F.when(integer_chars_only(c), _col(c).try_cast(T.LongType()))
 
 
 def parse_epoch(c) -> Column:
