@@ -31,21 +31,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-#: White space allowed around integer text: space, tab, line feed, carriage return, form feed, vertical tab.
-WHITE_SPACE = " \t\n\r\f\u000b"
-
-
 def integer_chars_only(c) -> Column:
-    """True when the text holds only digits, signs and white space, and at most 38 digits.
+    """Guard that, followed by a cast, accepts exactly the texts matching ``INTEGER_TEXT``.
 
-    Two character translations instead of a regular expression; the cast
-    that follows rejects misplaced signs and inner spaces.  Together they
-    accept exactly the texts matching ``INTEGER_TEXT``.
+    Texts of at most 38 characters only need to be ASCII without a decimal
+    point or exponent: the cast itself rejects anything else that is not an
+    optionally signed, space-padded integer.  Longer texts (rare: padding or
+    leading zeros) are checked with the regular expression.  Substring tests
+    and a cast are cheaper than a regular expression on every value.
     """
     c = _col(c)
-    only_integer_chars = F.translate(c, "0123456789+-" + WHITE_SPACE, "") == F.lit("")
-    digits = F.length(F.translate(c, "+-" + WHITE_SPACE, ""))
-    return only_integer_chars & (digits <= 38)
+    plain = ~(c.contains(".") | c.contains("e") | c.contains("E")) & (F.length(c) == F.octet_length(c))
+    return F.when(F.length(c) <= 38, plain).otherwise(c.rlike(INTEGER_TEXT))
 
 
 def is_integer_text(c) -> Column:

@@ -33,15 +33,15 @@ def typed(tx: DataFrame) -> DataFrame:
     block_timestamp in seconds, block_time its timestamp and month the first
     day of its UTC month.
     """
-    return (
-        tx.withColumn("epoch", parse_epoch("block_timestamp"))
-        .withColumn("gas_long", parse_long("gas"))
-        .withColumn("value", parse_decimal("value"))
-        .withColumn("gas", parse_decimal("gas"))
-        .withColumn("gas_price", parse_decimal("gas_price"))
-        .withColumn("block_time", epoch_time("epoch"))
-        .withColumn("month", epoch_month("epoch"))
-    )
+    epoch = parse_epoch("block_timestamp")
+    parsed = {
+        "value": parse_decimal("value"),
+        "gas": parse_decimal("gas"),
+        "gas_price": parse_decimal("gas_price"),
+    }
+    columns = [parsed[c].alias(c) if c in parsed else F.col(c) for c in tx.columns]
+    return tx.select(*columns, epoch.alias("epoch"), parse_long("gas").alias("gas_long"),
+                     epoch_time(epoch).alias("block_time"), epoch_month(epoch).alias("month"))
 
 
 def require(df: DataFrame, *fields: str) -> DataFrame:

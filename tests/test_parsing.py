@@ -11,7 +11,7 @@ RULE = re.compile(r"^[ \t\n\r\f\v]*([+-]?[0-9]{1,38})[ \t\n\r\f\v]*$")
 SAMPLES = [" 7 ", "+7", "-0", "\t12\n", "1_000", "0x10", "0x5208", "٣", "0" * 43 + "7", "9" * 38, "9" * 39,
            "-" + "9" * 38, "1e3", "1E3", "1.5", "1.", ".5", "NaN", "Infinity", "  ", "", "- 7", "+-7", "7 7",
            "12d", "12L", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "\x0b7\x0b",
-           "7\f", "\r\n5\r\n", "+", "-", "++7", "7+", "123.0", "20.5", "2018-10-25 13:10:41 UTC", None]
+           "7\f", "\r\n5\r\n", "+", "-", "++7", "7+", "123.0", "  " + "1" * 37 + "  ", " " * 30 + "12", "0" * 30 + "12", "20.5", "2018-10-25 13:10:41 UTC", None]
 
 
 def expected(text):
