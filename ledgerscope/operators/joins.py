@@ -9,8 +9,11 @@ lists are reduced to ``(address, copies)`` and the totals multiplied.
 
 Row-level pairings (one output row per pair) use ``pairing_join``: it
 broadcasts the address list when a row count check proves it small, which
-makes the join map-side and immune to recipient skew; larger lists fall back
-to a shuffle join whose skewed partitions adaptive execution splits.
+makes the join map-side and immune to recipient skew.  Larger lists fall
+back to ``salted_join``: keys holding a noticeable share of the transactions
+are found with a frequent-items sketch, their transactions are spread over
+several salt buckets and the matching list rows are copied to every bucket,
+so no join task receives a whole hot key.
 """
 
 from __future__ import annotations
@@ -22,16 +25,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input.  Above the limit the frame is returned unmarked and the
-    planner shuffles it.
+    Counts at most ``max_rows + 1`` rows, so the check stops early on a
+    large input.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def address_copies(listing: DataFrame, address: str = "address", *extra: str) -> DataFrame:
@@ -46,12 +46,46 @@ def address_copies(listing: DataFrame, address: str = "address", *extra: str) ->
     )
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, tracked: int = 16384) -> DataFrame:
+    """Values of ``key`` held by at least ``min_share`` of the rows (column ``_hot``).
+
+    One aggregate pass with a frequent-items sketch; the result has at most
+    ``1 / min_share`` rows, so it can always be broadcast.
+    """
+    k = int(1 / min_share)
+    sketch = df.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("_top"))
+    items = sketch.select("_n", F.explode("_top").alias("_t"))
+    return items.filter(F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.col("_n") * min_share)).select(
+        F.col("_t.item").alias("_hot"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, buckets: int = 32,
+                min_share: float = 0.001, seed: int = 17) -> DataFrame:
+    """Inner equi-join that spreads the hot keys of ``big`` over ``buckets`` tasks.
+
+    Rows of ``big`` whose key is hot get a random salt in [0, buckets); the
+    ``small`` rows of hot keys are copied once per salt; all other rows use
+    salt 0.  The result is the plain inner join, row for row.
+    """
+    hot = F.broadcast(hot_keys(big, big_key, min_share))
+    left = big.join(hot, big[big_key] == hot["_hot"], "left").withColumn(
+        "_salt", F.when(F.col("_hot").isNotNull(), F.floor(F.rand(seed) * buckets).cast("int"))
+        .otherwise(F.lit(0))).drop("_hot")
+    right = small.join(hot, small[small_key] == hot["_hot"], "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+    joined = left.join(right, (left[big_key] == right[small_key]) & (left["_salt"] == right["_salt"]), "inner")
+    return joined.drop(left["_salt"]).drop(right["_salt"])
+
+
 def pairing_join(tx: DataFrame, listing: DataFrame, tx_key: str, list_key: str,
                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Inner join of transactions with every matching list row (many to many).
 
-    The list side is broadcast when its row count is proved small; see the
-    module docstring for the large case.
+    The list side is broadcast when its row count is proved small; above the
+    limit the join is salted on the hot keys (see the module docstring).
     """
-    right = bounded_broadcast(listing, max_broadcast_rows)
-    return tx.join(right, tx[tx_key] == right[list_key], "inner")
+    if fits_broadcast(listing, max_broadcast_rows):
+        right = F.broadcast(listing)
+        return tx.join(right, tx[tx_key] == right[list_key], "inner")
+    return salted_join(tx, listing, tx_key, list_key)
