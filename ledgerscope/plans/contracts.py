@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.parsing import epoch_month
-from ledgerscope.operators.joins import address_copies, pairing_join
+from ledgerscope.operators.joins import address_copies, fits_broadcast, pairing_join
 from ledgerscope.operators.ranking import top_k, top_k_per_group
 from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.sql_common import month_of, valid_tx
@@ -127,9 +127,16 @@ def contract_vs_wallet_monthly(tx: DataFrame, contracts: DataFrame) -> DataFrame
 
 
 def token_contract_activity_monthly(tx: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Per UTC month: valid transactions, distinct senders and value sent to ERC20 contracts."""
+    """Per UTC month: valid transactions, distinct senders and value sent to ERC20 contracts.
+
+    The token address list is broadcast when a row count proves it small, so
+    the semi join runs map-side even when one token receives a large share
+    of all transactions.
+    """
     tokens = contracts.filter(F.col("is_erc20") & F.col("address").isNotNull()).select(
         F.col("address").alias("_token")).distinct()
+    if fits_broadcast(tokens):
+        tokens = F.broadcast(tokens)
     valid = valid_transactions(tx, "value", "block_timestamp")
     to_tokens = valid.join(tokens, valid["to_address"] == tokens["_token"], "left_semi")
     return to_tokens.groupBy("month").agg(F.count(F.lit(1)).alias("tx_count"),

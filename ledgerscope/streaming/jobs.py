@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscope.functions.parsing import epoch_hour
+from ledgerscope.operators.joins import fits_broadcast
 from ledgerscope.operators.validate import valid_scams, valid_transactions
 from ledgerscope.plans.activity import MONTHLY_TX_COUNT_SQL
 from ledgerscope.plans.ingest import PARSE_EXPORT_LINES_SQL, parse_export_lines, rejected_export_lines
@@ -79,11 +80,13 @@ def start_scam_alerts(tx: DataFrame, scams: DataFrame, out_path: str, checkpoint
                       available_now: bool = False) -> StreamingQuery:
     """Alerts for valid transactions paying listed scam addresses, once per (hash, scam id).
 
-    The scam list is a bounded static table joined by broadcast; the
-    de-duplication state holds one key per alert emitted.
+    The scam list is a bounded static table, broadcast after a row count
+    check; the de-duplication state holds one key per alert emitted.
     """
     paying = valid_transactions(tx, "value", "gas", "block_timestamp").filter(F.col("to_address").isNotNull())
-    listing = F.broadcast(scam_alert_list(scams))
+    listing = scam_alert_list(scams)
+    if fits_broadcast(listing):
+        listing = F.broadcast(listing)
     alerts = paying.join(listing, paying["to_address"] == listing["address"]).select(*ALERT_COLUMNS)
     unique = alerts.dropDuplicates(["hash", "scam_id"])
     return _run(unique.writeStream.outputMode("append").foreachBatch(batch_writer(out_path)),
