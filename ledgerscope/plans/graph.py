@@ -10,11 +10,11 @@ address touching a large share of edges does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.validate import valid_transactions
-from ledgerscope.session import shared_folder
+from ledgerscope.session import scratch_root, shared_folder
 
 
 def payment_edges(tx: DataFrame, *fields: str) -> DataFrame:
@@ -40,15 +40,43 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-                     max_iter: int = 200, check_every: int = 2) -> DataFrame:
+class _RoundStore:
+    """Two folders in the shared scratch space that iteration rounds alternate between.
+
+    Writing a round's result as Parquet and reading it back cuts the plan and
+    the lineage with a single job, and the previous round's folder is free to
+    be replaced by the round after.
+    """
+
+    def __init__(self, spark, purpose: str):
+        self.spark = spark
+        self.root = scratch_root(spark, purpose)
+        self.turn = 0
+
+    def save(self, df: DataFrame, observation: Observation | None = None, metrics=()) -> DataFrame:
+        if observation is not None:
+            df = df.observe(observation, *metrics)
+        path = f"{self.root}/round-{self.turn % 2}"
+        self.turn += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
+                     max_iter: int = 300) -> DataFrame:
     """PageRank of addresses in the distinct, unweighted payment graph.
 
     A node spreads its rank evenly over its out-edges; nodes without
     out-edges spread theirs over all nodes; every node also receives
     (1 - damping) / N.  Iterates until the largest relative change of a rank
-    is below ``tol``.
+    is below ``tol`` (the distance to the fixpoint is then below about
+    ``tol * damping / (1 - damping)``).  Each round is one job: the new
+    ranks are written to the shared scratch folder while an observation
+    collects the round's largest change and the mass of nodes without
+    out-edges, which the next round spreads evenly.
     """
+    spark = tx.sparkSession
+    store = _RoundStore(spark, "pagerank")
     edges = _cut(payment_edges(tx, "value", "block_timestamp"))
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -56,25 +84,25 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    ranks = _cut(nodes.select("node", "outdeg", F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_iter + 1):
-        dangling = ranks.filter(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    ranks = nodes.select("node", "outdeg", F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.filter(F.col("outdeg") == 0).count() / n
+    metrics = [F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
+               F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")]
+    for _ in range(max_iter):
         shares = ranks.filter(F.col("outdeg") > 0).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
         contrib = edges.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum("share").alias("contrib"))
+        base = (1 - damping) / n + damping * dangling / n
         new = ranks.select("node", "outdeg", F.col("rank").alias("_old")).join(contrib, "node", "left").select(
             "node", "outdeg", "_old",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("contrib", F.lit(0.0)) + dangling / n))
-            .alias("rank"))
-        new = _cut(new)
-        if i % check_every == 0 or i == max_iter:
-            change = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0]
-            ranks = new.drop("_old")
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new.drop("_old")
+            (F.lit(base) + F.lit(damping) * F.coalesce("contrib", F.lit(0.0))).alias("rank"))
+        observation = Observation()
+        ranks = store.save(new, observation, metrics).drop("_old")
+        stats = observation.get
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is None or stats["change"] < tol:
+            break
     return ranks.select(F.col("node").alias("address"), "rank")
 
 
@@ -83,28 +111,31 @@ def wallet_clusters(tx: DataFrame, max_iter: int = 100) -> DataFrame:
 
     Min-label propagation with pointer jumping: every round each node takes
     the smallest label among itself and its neighbours, then the label of
-    its label.  Stops when no label changes.  The cluster id is the smallest
+    its label.  Stops when no label changes (counted by an observation in
+    the same job that writes the round).  The cluster id is the smallest
     address of the component.
     """
+    spark = tx.sparkSession
+    steps, rounds = _RoundStore(spark, "clusters-step"), _RoundStore(spark, "clusters-round")
     edges = payment_edges(tx, "block_timestamp")
     links = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).filter(
         F.col("src") != F.col("dst")).distinct()
     links = _cut(links)
-    labels = _cut(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-                  .distinct().withColumn("label", F.col("node")))
+    labels = rounds.save(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+                         .distinct().withColumn("label", F.col("node")))
+    changed_rows = [F.sum((F.col("label") != F.col("_old")).cast("long")).alias("changed")]
     for _ in range(max_iter):
         neighbour_min = links.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_nl")),
                                    "src").groupBy(F.col("dst").alias("node")).agg(F.min("_nl").alias("_nl"))
-        step = _cut(labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
+        step = steps.save(labels.join(neighbour_min, "node", "left").select(
+            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"), F.col("label").alias("_old")))
         jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-            .alias("label"))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            F.col("a.node").alias("node"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            F.col("a._old").alias("_old"))
+        observation = Observation()
+        labels = rounds.save(jumped, observation, changed_rows).drop("_old")
+        if not observation.get["changed"]:
             break
     sizes = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["cluster"]).select(

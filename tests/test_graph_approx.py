@@ -61,8 +61,8 @@ def test_pagerank_against_power_iteration(spark, odd):
     got = {row.address: row.rank for row in queries.address_pagerank(spark, odd).collect()}
     assert len(got) == n
     assert abs(sum(got.values()) - 1.0) < 1e-6
-    for a, i in idx.items():
-        assert abs(got[a] - r[i]) <= 1e-4 * r[i]
+    worst = max(abs(got[a] - r[i]) / r[i] for a, i in idx.items())
+    assert worst <= 1e-4, worst
 
 
 def test_wallet_clusters_against_union_find(spark, odd):
