@@ -6,8 +6,9 @@ the run's start time, and returns the report as a DataFrame.  A report is
 computed once: its bounded rows (one per month, or a top-k list) are fetched
 and both the file and any companion file are written from them.
 
-``all_reports_run`` publishes the fourteen standard reports into one folder
-and can resume an interrupted run: files already present were written
+``all_reports_run`` publishes the fourteen standard reports into one folder,
+computing the transaction reports from one shared scan (see
+``ledgerscope.plans.rollup``), and can resume an interrupted run: files already present were written
 atomically and are kept, missing ones are computed, and a ``_SUCCESS``
 marker closes the folder.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.hexdata import LOGS_BLOOM_WIDTH, SHA3_UNCLES_WIDTH
 from ledgerscope.functions.parsing import month_label
 from ledgerscope.operators.ranking import top_k
-from ledgerscope.plans import activity, blocks, contracts, scams
+from ledgerscope.plans import activity, blocks, contracts, rollup, scams
 from ledgerscope.plans.sql_common import valid_tx
 from ledgerscope.sources.json_report import (
     _fs,
@@ -34,17 +35,43 @@ from ledgerscope.sources.json_report import (
     run_folder_name,
     write_text_file,
 )
+from ledgerscope.session import written
 from ledgerscope.sources.tables import Ledger
 
 LONG_MONTH = "MM yyyy"
 SHORT_MONTH = "MM yy"
 
 
+class ReportSuite:
+    """The inputs the standard reports are computed from, each built once.
+
+    Transactions are scanned once into the recipient-month rollup, which is
+    written to the shared scratch folder; the transaction reports read it.
+    """
+
+    def __init__(self, ledger: Ledger):
+        self.ledger = ledger
+        self._rollup: DataFrame | None = None
+        self._scam_pairs: DataFrame | None = None
+
+    @property
+    def rollup(self) -> DataFrame:
+        if self._rollup is None:
+            self._rollup = written(rollup.recipient_month_rollup(self.ledger.transactions), "rollup")
+        return self._rollup
+
+    @property
+    def scam_pairs(self) -> DataFrame:
+        if self._scam_pairs is None:
+            self._scam_pairs = rollup.scam_pairs(self.rollup, self.ledger.scams)
+        return self._scam_pairs
+
+
 @dataclass(frozen=True)
 class Published:
     """How one report is computed and turned into [label, value] pairs."""
 
-    build: Callable[[Ledger], DataFrame]
+    build: Callable[[ReportSuite], DataFrame]
     label: Callable[[], Column]
     value: Callable[[], Column]
     order: Sequence[str]
@@ -60,42 +87,42 @@ def _overhead_value() -> Column:
 
 #: The fourteen standard reports, in publication order.
 STANDARD_REPORTS: dict[str, Published] = {
-    "monthly_tx_count": Published(lambda l: activity.monthly_tx_count(l.transactions),
+    "monthly_tx_count": Published(lambda s: rollup.monthly_tx_count(s.rollup),
                                   _month(LONG_MONTH), lambda: F.col("tx_count"), ["month"]),
-    "monthly_avg_value": Published(lambda l: activity.monthly_avg_value(l.transactions),
+    "monthly_avg_value": Published(lambda s: rollup.monthly_avg_value(s.rollup),
                                    _month(LONG_MONTH), lambda: F.col("avg_value"), ["month"]),
-    "top_contracts": Published(lambda l: contracts.top_contracts(l.transactions, l.contracts),
+    "top_contracts": Published(lambda s: rollup.top_contracts(s.rollup, s.ledger.contracts),
                                lambda: F.col("address"), lambda: F.col("total_value"), ["rank"]),
-    "top_miners": Published(lambda l: blocks.top_miners(l.blocks),
+    "top_miners": Published(lambda s: blocks.top_miners(s.ledger.blocks),
                             lambda: F.col("miner"), lambda: F.col("total_size"), ["rank"]),
-    "monthly_avg_gas_price": Published(lambda l: activity.monthly_avg_gas_price(l.transactions),
+    "monthly_avg_gas_price": Published(lambda s: rollup.monthly_avg_gas_price(s.rollup),
                                        _month(LONG_MONTH), lambda: F.col("avg_gas_price"), ["month"]),
-    "monthly_contract_gas": Published(lambda l: contracts.monthly_contract_gas(l.transactions, l.contracts),
+    "monthly_contract_gas": Published(lambda s: rollup.monthly_contract_gas(s.rollup, s.ledger.contracts),
                                       _month(SHORT_MONTH), lambda: F.col("avg_gas"), ["month"]),
     "monthly_top_contract_gas": Published(
-        lambda l: contracts.monthly_top_contract_gas(l.transactions, l.contracts),
+        lambda s: rollup.monthly_top_contract_gas(s.rollup, s.ledger.contracts),
         _month(SHORT_MONTH), lambda: F.col("avg_gas"), ["month"]),
-    "top_scam_ids": Published(lambda l: scams.top_scam_ids(l.transactions, l.scams),
+    "top_scam_ids": Published(lambda s: rollup.top_scam_ids(s.scam_pairs),
                               lambda: F.col("scam_id"), lambda: F.col("total_value"), ["rank"]),
-    "top_scam_categories": Published(lambda l: scams.top_scam_categories(l.transactions, l.scams),
+    "top_scam_categories": Published(lambda s: rollup.top_scam_categories(s.scam_pairs),
                                      lambda: F.col("category"), lambda: F.col("total_value"), ["rank"]),
-    "monthly_scamming_value": Published(lambda l: scams.monthly_scamming_value(l.transactions, l.scams),
+    "monthly_scamming_value": Published(lambda s: rollup.monthly_category_value(s.scam_pairs, "Scamming"),
                                         _month(SHORT_MONTH), lambda: F.col("total_value"), ["month"]),
-    "monthly_phishing_value": Published(lambda l: scams.monthly_phishing_value(l.transactions, l.scams),
+    "monthly_phishing_value": Published(lambda s: rollup.monthly_category_value(s.scam_pairs, "Phishing"),
                                         _month(SHORT_MONTH), lambda: F.col("total_value"), ["month"]),
-    "monthly_fake_ico_value": Published(lambda l: scams.monthly_fake_ico_value(l.transactions, l.scams),
+    "monthly_fake_ico_value": Published(lambda s: rollup.monthly_category_value(s.scam_pairs, "Fake ICO"),
                                         _month(SHORT_MONTH), lambda: F.col("total_value"), ["month"]),
-    "sha3_uncles_overhead": Published(lambda l: blocks.sha3_uncles_overhead(l.blocks),
+    "sha3_uncles_overhead": Published(lambda s: blocks.sha3_uncles_overhead(s.ledger.blocks),
                                       lambda: F.col("column_name"), _overhead_value, ["column_name"]),
-    "logs_bloom_overhead": Published(lambda l: blocks.logs_bloom_overhead(l.blocks),
+    "logs_bloom_overhead": Published(lambda s: blocks.logs_bloom_overhead(s.ledger.blocks),
                                      lambda: F.col("column_name"), _overhead_value, ["column_name"]),
 }
 
 
-def report_pairs(ledger: Ledger, name: str) -> list:
+def report_pairs(suite: ReportSuite, name: str) -> list:
     """The [label, value] pairs of a standard report, in publication order."""
     spec = STANDARD_REPORTS[name]
-    df = spec.build(ledger)
+    df = spec.build(suite)
     rows = df.orderBy(*spec.order).select(spec.label().alias("label"), spec.value().alias("value")).collect()
     return [[r["label"], r["value"]] for r in rows]
 
@@ -246,24 +273,24 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
     if run_folder is None and resume:
         run_folder = _unfinished_run(spark, out_root)
     folder = _run_folder(out_root, run_folder)
-    ledger = Ledger(spark, root)
-    written = []
+    suite = ReportSuite(Ledger(spark, root))
+    counts = []
     for name in STANDARD_REPORTS:
         path = f"{folder}/{name}.txt"
         if file_exists(spark, path):
             count = len(json.loads(read_text_file(spark, path)))
         else:
-            count = publish_report(spark, folder, name, report_pairs(ledger, name))
-        written.append((name, count))
+            count = publish_report(spark, folder, name, report_pairs(suite, name))
+        counts.append((name, count))
     write_text_file(spark, f"{folder}/_SUCCESS", "")
-    return spark.createDataFrame(written, "report string, rows_written long")
+    return spark.createDataFrame(counts, "report string, rows_written long")
 
 
 def json_report_export(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Publish every standard report into a new run folder; one row per file written."""
     folder = _run_folder(out_root, None)
-    ledger = Ledger(spark, root)
-    files = [(name, f"{name}.txt", publish_report(spark, folder, name, report_pairs(ledger, name)))
+    suite = ReportSuite(Ledger(spark, root))
+    files = [(name, f"{name}.txt", publish_report(spark, folder, name, report_pairs(suite, name)))
              for name in STANDARD_REPORTS]
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(files, "report string, file_name string, pairs long")

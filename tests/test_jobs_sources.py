@@ -11,7 +11,8 @@ from ledgerscope.plans import jobs
 from ledgerscope.schemas import TRANSACTION_FIELDS
 from ledgerscope.sources.delimited import read_delimited, write_delimited
 from ledgerscope.sources.object_store import object_store_settings
-from tests.compare import assert_same, duck
+from ledgerscope.sources.tables import Ledger
+from tests.compare import assert_same, duck, spark_rows
 
 
 def _files(folder):
@@ -58,10 +59,10 @@ def test_all_reports_run_resumes_after_stop(spark, sf001, scratch, monkeypatch):
     class Stop(Exception):
         pass
 
-    def failing(ledger, name):
+    def failing(suite, name):
         if name not in partial:
             raise Stop()
-        return real(ledger, name)
+        return real(suite, name)
 
     real = jobs.report_pairs
     monkeypatch.setattr(jobs, "report_pairs", failing)
@@ -134,3 +135,13 @@ JOB_CASES = [
 @pytest.mark.parametrize("query,sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
 def test_job_results_match_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_shared_scan_reports_equal_direct_plans(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    suite = jobs.ReportSuite(Ledger(spark, root))
+    for name in jobs.STANDARD_REPORTS:
+        direct = getattr(queries, name)(spark, root)
+        assert sorted(spark_rows(jobs.STANDARD_REPORTS[name].build(suite)), key=repr) == sorted(
+            spark_rows(direct), key=repr), name
