@@ -28,24 +28,40 @@ SESSION_SETTINGS = {
 }
 
 
+#: Additional settings for large clusters: many initial shuffle partitions that adaptive
+#: execution coalesces to about 256 MB each, larger scan splits, and skew splitting of any
+#: join partition five times the median and over 256 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(
     app_name: str = "ledgerscope",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """Create (or get) a session with the library's settings.
 
     ``master`` and ``shuffle_partitions`` are left to the cluster when not
-    given.  ``checkpoint_dir`` must name a folder every executor can reach
+    given; ``cluster`` adds ``CLUSTER_SETTINGS`` for runs over very large
+    tables.  ``checkpoint_dir`` must name a folder every executor can reach
     (HDFS, S3A, a shared mount); it is only set when the cluster does not
     already name one.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_SETTINGS.items():
+    settings = dict(SESSION_SETTINGS, **(CLUSTER_SETTINGS if cluster else {}))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
