@@ -39,11 +39,20 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def start_export_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Parse streamed export lines; append transactions and quarantined lines per batch."""
+    """Parse streamed export lines; append transactions and quarantined lines per batch.
+
+    The typed rows of each batch are written partitioned by month.  The
+    batch is persisted while both outputs are written, so the lines are read
+    from the source once per batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_writer(table_path, parse_export_lines)(batch, batch_id)
-        batch_writer(quarantine_path, rejected_export_lines)(batch, batch_id)
+        batch.persist()
+        try:
+            batch_writer(table_path, parse_export_lines, partition_by=["month"])(batch, batch_id)
+            batch_writer(quarantine_path, rejected_export_lines)(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
