@@ -10,7 +10,7 @@ address touching a large share of edges does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.validate import valid_transactions
@@ -53,9 +53,7 @@ class _RoundStore:
         self.root = scratch_root(spark, purpose)
         self.turn = 0
 
-    def save(self, df: DataFrame, observation: Observation | None = None, metrics=()) -> DataFrame:
-        if observation is not None:
-            df = df.observe(observation, *metrics)
+    def save(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/round-{self.turn % 2}"
         self.turn += 1
         df.write.mode("overwrite").parquet(path)
@@ -70,10 +68,10 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     out-edges spread theirs over all nodes; every node also receives
     (1 - damping) / N.  Iterates until the largest relative change of a rank
     is below ``tol`` (the distance to the fixpoint is then below about
-    ``tol * damping / (1 - damping)``).  Each round is one job: the new
-    ranks are written to the shared scratch folder while an observation
-    collects the round's largest change and the mass of nodes without
-    out-edges, which the next round spreads evenly.
+    ``tol * damping / (1 - damping)``).  Each round writes the new ranks to
+    the shared scratch folder and reads back the round's largest change and
+    the mass of nodes without out-edges, which the next round spreads
+    evenly; plans and lineage therefore stay one round long.
     """
     spark = tx.sparkSession
     store = _RoundStore(spark, "pagerank")
@@ -97,9 +95,9 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
         new = ranks.select("node", "outdeg", F.col("rank").alias("_old")).join(contrib, "node", "left").select(
             "node", "outdeg", "_old",
             (F.lit(base) + F.lit(damping) * F.coalesce("contrib", F.lit(0.0))).alias("rank"))
-        observation = Observation()
-        ranks = store.save(new, observation, metrics).drop("_old")
-        stats = observation.get
+        saved = store.save(new)
+        stats = saved.agg(*metrics).first()
+        ranks = saved.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
             break
@@ -111,8 +109,8 @@ def wallet_clusters(tx: DataFrame, max_iter: int = 100) -> DataFrame:
 
     Min-label propagation with pointer jumping: every round each node takes
     the smallest label among itself and its neighbours, then the label of
-    its label.  Stops when no label changes (counted by an observation in
-    the same job that writes the round).  The cluster id is the smallest
+    its label.  Stops when no label changes (counted on the round written to
+    the shared scratch folder).  The cluster id is the smallest
     address of the component.
     """
     spark = tx.sparkSession
@@ -133,9 +131,10 @@ def wallet_clusters(tx: DataFrame, max_iter: int = 100) -> DataFrame:
             F.col("a.node").alias("node"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
             F.col("a._old").alias("_old"))
-        observation = Observation()
-        labels = rounds.save(jumped, observation, changed_rows).drop("_old")
-        if not observation.get["changed"]:
+        saved = rounds.save(jumped)
+        changed = saved.agg(*changed_rows).first()["changed"]
+        labels = saved.drop("_old")
+        if not changed:
             break
     sizes = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["cluster"]).select(
