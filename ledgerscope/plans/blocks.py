@@ -269,3 +269,22 @@ UNION ALL
 SELECT r.number, 'missing' FROM (SELECT unnest(range((SELECT min(number) FROM n), (SELECT max(number) FROM n) + 1)) AS number) r
 WHERE r.number NOT IN (SELECT number FROM n)
 """
+
+
+def block_size_monthly(blocks: DataFrame) -> DataFrame:
+    """Per UTC month: blocks with a valid size, their mean, largest and total size in bytes.
+
+    Blocks exported twice count once (the row with the smallest hash), so
+    repeated exports do not inflate the month.
+    """
+    b = valid_blocks_by_size(unique_blocks(blocks))
+    return b.groupBy(epoch_month("timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("blocks"), F.avg("size").alias("avg_size"),
+        F.max("size").alias("max_size"), F.sum("size").alias("total_size"))
+
+
+BLOCK_SIZE_MONTHLY_SQL = f"""
+SELECT {month_of('timestamp')} AS month, count(*) AS blocks, avg(s) AS avg_size, max(s) AS max_size,
+       CAST(sum(s) AS BIGINT) AS total_size
+FROM (SELECT timestamp, {big('size')} AS s FROM {_UNIQUE_BLOCKS}) WHERE s IS NOT NULL GROUP BY 1
+"""

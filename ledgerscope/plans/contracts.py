@@ -281,3 +281,29 @@ LISTED_ADDRESS_TRANSACTIONS_SQL = f"""
 SELECT hash, to_address, TRY_CAST(g AS BIGINT) AS gas, block_time, month FROM {valid_tx('g', 'epoch')}
 WHERE to_address IN (SELECT address FROM ({TOP_CONTRACTS_SQL}))
 """
+
+
+def top_contract_gas_by_address(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The pooled top-contract gas series split per address: pairs and mean gas per month.
+
+    Shows which of the ``k`` top-value contracts drives a month of the pooled
+    series; the pair counts of a month sum to the pooled series' pairs.
+    """
+    listed = F.broadcast(top_contracts(tx, contracts, k).select(F.col("address").alias("_listed")))
+    valid = valid_transactions(tx, "gas", "block_timestamp")
+    valid = valid.join(listed, valid["to_address"] == listed["_listed"], "left_semi")
+    per_address = valid.groupBy("to_address", "month").agg(F.sum("gas").alias("_gas"),
+                                                           F.count(F.lit(1)).alias("_rows"))
+    copies = address_copies(contracts.select("address"))
+    joined = per_address.join(copies, per_address["to_address"] == copies["address"])
+    return joined.select(
+        "month", "address", (F.col("_rows") * F.col("copies")).alias("pairs"),
+        (F.col("_gas").cast("double") / F.col("_rows")).alias("avg_gas"))
+
+
+TOP_CONTRACT_GAS_BY_ADDRESS_SQL = f"""
+WITH top AS (SELECT address FROM ({TOP_CONTRACTS_SQL}))
+SELECT t.month, c.address, count(*) AS pairs, CAST(sum(t.g) AS DOUBLE) / count(*) AS avg_gas
+FROM {valid_tx('g', 'epoch')} t JOIN contracts c ON t.to_address = c.address
+WHERE t.to_address IN (SELECT address FROM top) GROUP BY t.month, c.address
+"""

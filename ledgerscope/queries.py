@@ -465,3 +465,13 @@ def address_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def tx_value_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.tx_value_anomaly_model(_tx(spark, root))
+
+
+# Further reports -----------------------------------------------------------------------------
+
+def block_size_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.block_size_monthly(_blocks(spark, root))
+
+
+def top_contract_gas_by_address(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.top_contract_gas_by_address(*_tx_contracts(spark, root))

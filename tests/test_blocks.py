@@ -21,6 +21,7 @@ CASES = [
     (queries.logs_bloom_overhead, B.LOGS_BLOOM_OVERHEAD_SQL),
     (queries.duplicate_block_rows, B.DUPLICATE_BLOCK_ROWS_SQL),
     (queries.chain_continuity_check, B.CHAIN_CONTINUITY_CHECK_SQL),
+    (queries.block_size_monthly, B.BLOCK_SIZE_MONTHLY_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     (queries.contract_deployments_monthly, C.CONTRACT_DEPLOYMENTS_MONTHLY_SQL),
     (queries.bytecode_clone_groups, C.BYTECODE_CLONE_GROUPS_SQL),
     (queries.function_selector_popularity, C.FUNCTION_SELECTOR_POPULARITY_SQL),
+    (queries.top_contract_gas_by_address, C.TOP_CONTRACT_GAS_BY_ADDRESS_SQL),
+    (queries.listed_address_transactions, C.LISTED_ADDRESS_TRANSACTIONS_SQL),
 ]
 
 
@@ -42,3 +44,15 @@ def test_top_ten_equals_head_of_totals(spark, sf001):
     top = queries.top_contracts(spark, sf001)
     assert [(r.address, r.total_value) for r in totals.collect()] == [
         (r.address, r.total_value) for r in top.collect()]
+
+
+def test_split_series_pools_back(spark, sf001):
+    split = queries.top_contract_gas_by_address(spark, sf001).collect()
+    pooled = {r.month: r.avg_gas for r in queries.monthly_top_contract_gas(spark, sf001).collect()}
+    by_month = {}
+    for r in split:
+        n, g = by_month.get(r.month, (0, 0.0))
+        by_month[r.month] = (n + r.pairs, g + r.avg_gas * r.pairs)
+    assert set(by_month) == set(pooled)
+    for m, (n, g) in by_month.items():
+        assert abs(g / n - pooled[m]) <= 1e-9 * pooled[m]
