@@ -39,10 +39,13 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, contracts: DataFram
     """
     data = labelled_addresses(tx, scams, contracts)
     train = data.filter(F.col("split") == "train")
-    rate = train.agg(F.avg("label")).first()[0] or 0.0
+    rate = train.agg(F.avg("label")).first()[0]
+    if rate is None or rate in (0.0, 1.0):
+        # Nothing to learn from (no addresses, or a single class): every address gets the base rate.
+        return data.select("address", "label", "split", F.lit(float(rate or 0.0)).alias("probability"),
+                           F.lit(float(rate or 0.0)).alias("prediction"))
     weighted = train.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / rate if rate else 1.0))
-        .otherwise(F.lit(0.5 / (1 - rate) if rate < 1 else 1.0)))
+        "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / rate)).otherwise(F.lit(0.5 / (1 - rate))))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

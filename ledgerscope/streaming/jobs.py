@@ -23,6 +23,7 @@ from ledgerscope.operators.joins import fits_broadcast
 from ledgerscope.operators.validate import valid_scams, valid_transactions
 from ledgerscope.plans.activity import MONTHLY_TX_COUNT_SQL
 from ledgerscope.plans.ingest import PARSE_EXPORT_LINES_SQL, parse_export_lines, rejected_export_lines
+from ledgerscope.schemas import TABLES
 from ledgerscope.streaming.sinks import appended_rows, batch_writer, latest_rows
 
 PARSED_COLUMNS = ["file_name", "line_no", "hash", "nonce", "block_number", "transaction_index", "from_address",
@@ -57,25 +58,36 @@ def start_export_ingest(lines: DataFrame, table_path: str, quarantine_path: str,
     return _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def _empty_schema(spark: SparkSession, build, *tables: str):
+    return build(*[spark.createDataFrame([], TABLES[t]) for t in tables]).schema
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return appended_rows(spark, table_path, PARSED_COLUMNS)
+    return appended_rows(spark, table_path, PARSED_COLUMNS,
+                         _empty_schema(spark, parse_export_lines, "tx_export_lines"))
 
 
 def read_quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return appended_rows(spark, quarantine_path, REJECTED_COLUMNS)
+    return appended_rows(spark, quarantine_path, REJECTED_COLUMNS,
+                         _empty_schema(spark, rejected_export_lines, "tx_export_lines"))
 
 
 def start_monthly_tx_count(tx: DataFrame, out_path: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
     """Monthly counts of valid transactions (value and time), updated as rows arrive."""
-    counts = valid_transactions(tx, "value", "block_timestamp").groupBy("month").agg(
-        F.count(F.lit(1)).alias("tx_count"))
+    counts = _monthly_counts(tx)
     return _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)),
                 checkpoint, available_now)
 
 
+def _monthly_counts(tx: DataFrame) -> DataFrame:
+    return valid_transactions(tx, "value", "block_timestamp").groupBy("month").agg(
+        F.count(F.lit(1)).alias("tx_count"))
+
+
 def read_monthly_tx_count(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_rows(spark, out_path, ["month"], ["month", "tx_count"])
+    return latest_rows(spark, out_path, ["month"], ["month", "tx_count"],
+                       _empty_schema(spark, _monthly_counts, "transactions"))
 
 
 def scam_alert_list(scams: DataFrame) -> DataFrame:
@@ -92,32 +104,39 @@ def start_scam_alerts(tx: DataFrame, scams: DataFrame, out_path: str, checkpoint
     The scam list is a bounded static table, broadcast after a row count
     check; the de-duplication state holds one key per alert emitted.
     """
+    unique = _alerts(tx, scams).dropDuplicates(["hash", "scam_id"])
+    return _run(unique.writeStream.outputMode("append").foreachBatch(batch_writer(out_path)),
+                checkpoint, available_now)
+
+
+def _alerts(tx: DataFrame, scams: DataFrame) -> DataFrame:
     paying = valid_transactions(tx, "value", "gas", "block_timestamp").filter(F.col("to_address").isNotNull())
     listing = scam_alert_list(scams)
     if fits_broadcast(listing):
         listing = F.broadcast(listing)
-    alerts = paying.join(listing, paying["to_address"] == listing["address"]).select(*ALERT_COLUMNS)
-    unique = alerts.dropDuplicates(["hash", "scam_id"])
-    return _run(unique.writeStream.outputMode("append").foreachBatch(batch_writer(out_path)),
-                checkpoint, available_now)
+    return paying.join(listing, paying["to_address"] == listing["address"]).select(*ALERT_COLUMNS)
 
 
 def read_scam_alerts(spark: SparkSession, out_path: str) -> DataFrame:
-    return appended_rows(spark, out_path, ALERT_COLUMNS)
+    return appended_rows(spark, out_path, ALERT_COLUMNS, _empty_schema(spark, _alerts, "transactions", "scams"))
 
 
 def start_miner_hourly_blocks(blocks: DataFrame, out_path: str, checkpoint: str,
                               available_now: bool = False) -> StreamingQuery:
     """Distinct blocks and gas used per miner and UTC hour, updated as blocks arrive."""
-    unique = blocks.filter(F.col("number").isNotNull()).dropDuplicates(["number"])
-    hourly = unique.groupBy("miner", epoch_hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("blocks"), F.sum("gas_used").alias("total_gas_used"))
+    hourly = _hourly(blocks.filter(F.col("number").isNotNull()).dropDuplicates(["number"]))
     return _run(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)),
                 checkpoint, available_now)
 
 
+def _hourly(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("miner", epoch_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("gas_used").alias("total_gas_used"))
+
+
 def read_miner_hourly_blocks(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_rows(spark, out_path, ["miner", "hour"], ["miner", "hour", "blocks", "total_gas_used"])
+    return latest_rows(spark, out_path, ["miner", "hour"], ["miner", "hour", "blocks", "total_gas_used"],
+                       _empty_schema(spark, _hourly, "blocks"))
 
 
 # DuckDB statements of the final results ------------------------------------------------------

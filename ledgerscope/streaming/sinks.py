@@ -14,6 +14,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ledgerscope.sources.json_report import _fs
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
@@ -30,14 +33,29 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def appended_rows(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """All rows written by an append-only stream."""
-    return spark.read.parquet(path).select(*columns)
+def _written(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The batch folders under ``path`` read with the explicit schema plus ``batch_id``."""
+    return spark.read.schema(StructType(schema.fields + [StructField("batch_id", LongType())])).parquet(path)
+
+
+def appended_rows(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType) -> DataFrame:
+    """All rows written by an append-only stream (``schema`` when nothing was written yet)."""
+    if not _written(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
+    return _read_log(spark, path, schema).select(*columns)
 
 
-def latest_rows(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str],
+                schema: StructType) -> DataFrame:
     """Per key, the row from the latest batch of an update-mode stream."""
-    log = spark.read.parquet(path)
+    if not _written(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
+    log = _read_log(spark, path, schema)
     values = [c for c in columns if c not in key]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
