@@ -1,45 +1,52 @@
 """Forecasting the next month's mean gas price from the monthly series.
 
-The monthly means come from the gas price report (one row per month).  A
-linear regression on the logarithms of the three previous months predicts
-each month; the month after the last one gets a true forecast.  The series
-has one row per calendar month, so the lag window runs over a small table.
+The monthly means come from the gas price report (one row per month).  Each
+month is forecast only from the months before it (walk-forward, so every
+forecast is out of sample): an autoregression of order one on the log mean,
+``log p[t] = a + b * log p[t-1]``, is fitted by least squares to all earlier
+consecutive pairs.  Running sums over the month-ordered series give the fit
+for every month in one window pass.  With fewer than three earlier pairs the
+forecast is the previous month's mean.  The month after the last one gets a
+forecast too.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.plans.activity import monthly_avg_gas_price
 
-LAGS = 3
+#: Earlier (previous, current) month pairs needed before the regression is used.
+MIN_PAIRS = 3
 
 
 def gas_price_forecast(tx: DataFrame) -> DataFrame:
-    """Per month: the mean gas price (null for the forecast month) and the model's forecast.
+    """Per month: the mean gas price (null for the month after the last) and its forecast.
 
-    Columns: month, avg_gas_price, forecast.  The forecast of a month uses
-    only the means of the months before it; the model is fitted on months
-    with a full lag history.
+    Columns: month, avg_gas_price, forecast, method ('ar1' or 'previous').
+    The first month has no earlier data and no row.
     """
     series = monthly_avg_gas_price(tx)
-    last = series.agg(F.max("month").alias("month"))
-    future = last.select(F.add_months("month", 1).alias("month"), F.lit(None).cast("double").alias("avg_gas_price"))
-    months = series.unionByName(future)
-    w = Window.orderBy("month")
-    lagged = months.withColumn("y", F.log(F.col("avg_gas_price")))
-    for i in range(1, LAGS + 1):
-        lagged = lagged.withColumn(f"lag{i}", F.lag("y", i).over(w))
-    complete = F.lit(True)
-    for i in range(1, LAGS + 1):
-        complete = complete & F.col(f"lag{i}").isNotNull()
-    usable = lagged.filter(complete)
-    assembled = VectorAssembler(inputCols=[f"lag{i}" for i in range(1, LAGS + 1)], outputCol="features").transform(usable)
-    train = assembled.filter(F.col("y").isNotNull())
-    if train.limit(LAGS + 2).count() <= LAGS + 1:
-        return assembled.select("month", "avg_gas_price", F.exp("lag1").alias("forecast"))
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.01, elasticNetParam=0.0).fit(train)
-    return model.transform(assembled).select("month", "avg_gas_price", F.exp("prediction").alias("forecast"))
+    future = series.agg(F.add_months(F.max("month"), 1).alias("month")).withColumn(
+        "avg_gas_price", F.lit(None).cast("double"))
+    months = series.unionByName(future).filter(F.col("month").isNotNull())
+    order = Window.orderBy("month")
+    y = months.withColumn("y", F.log("avg_gas_price")).withColumn("x", F.lag("y").over(order))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    pair = F.col("x").isNotNull() & F.col("y").isNotNull()
+    sums = y.select(
+        "month", "avg_gas_price", "x",
+        F.sum(F.when(pair, 1).otherwise(0)).over(earlier).alias("n"),
+        F.sum(F.when(pair, F.col("x"))).over(earlier).alias("sx"),
+        F.sum(F.when(pair, F.col("y"))).over(earlier).alias("sy"),
+        F.sum(F.when(pair, F.col("x") * F.col("x"))).over(earlier).alias("sxx"),
+        F.sum(F.when(pair, F.col("x") * F.col("y"))).over(earlier).alias("sxy"))
+    spread = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread
+    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
+    use_fit = (F.col("n") >= MIN_PAIRS) & (spread > 1e-12)
+    return sums.filter(F.col("x").isNotNull()).select(
+        "month", "avg_gas_price",
+        F.exp(F.when(use_fit, intercept + slope * F.col("x")).otherwise(F.col("x"))).alias("forecast"),
+        F.when(use_fit, F.lit("ar1")).otherwise(F.lit("previous")).alias("method"))

@@ -1,6 +1,9 @@
 """Models: held-out accuracy of the scam classifier and sanity of the others."""
 
 
+import math
+
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -19,12 +22,23 @@ def test_scam_classifier_held_out_auc(spark, sf001):
     assert scored.count() == scored.select("address").distinct().count()
 
 
-def test_gas_price_forecast_shape(spark, sf001):
+def test_gas_price_forecast_walk_forward(spark, sf001):
     rows = queries.gas_price_forecast(spark, sf001).orderBy("month").collect()
-    months = queries.monthly_avg_gas_price(spark, sf001).count()
-    assert len(rows) == months - 3 + 1
-    assert rows[-1].avg_gas_price is None and rows[-1].forecast > 0
-    assert all(r.forecast > 0 for r in rows)
+    series = [(r.month, r.avg_gas_price) for r in queries.monthly_avg_gas_price(spark, sf001).orderBy("month").collect()]
+    assert len(rows) == len(series)
+    assert rows[-1].avg_gas_price is None
+    logs = [math.log(p) for _, p in series]
+    for i, r in enumerate(rows):
+        past = logs[: i + 1]
+        pairs = list(zip(past[:-1], past[1:]))
+        if len(pairs) >= 3:
+            slope, intercept = np.polyfit([p[0] for p in pairs], [p[1] for p in pairs], 1)
+            want = math.exp(intercept + slope * past[-1])
+            assert r.method == "ar1"
+        else:
+            want = math.exp(past[-1])
+            assert r.method == "previous"
+        assert abs(r.forecast - want) <= 1e-6 * want
 
 
 def test_behaviour_clusters_cover_addresses(spark, sf001):
