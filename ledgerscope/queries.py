@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
 from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, jobs, quality, scams
 from ledgerscope.session import scratch_root, shared_folder
-from ledgerscope.sources import object_store
+from ledgerscope.sources import delimited, object_store
 from ledgerscope.sources.tables import Ledger
 from ledgerscope.streaming import jobs as sjobs
 from ledgerscope.streaming.sources import stream_table
@@ -475,3 +475,8 @@ def block_size_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def top_contract_gas_by_address(spark: SparkSession, root: str) -> DataFrame:
     return contracts.top_contract_gas_by_address(*_tx_contracts(spark, root))
+
+
+def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines read as comma-separated text: the fifteen named fields of each fifteen-field line."""
+    return delimited.export_line_fields(Ledger(spark, root).tx_export_lines)

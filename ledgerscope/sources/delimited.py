@@ -42,3 +42,21 @@ def to_lines(df: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS) -> DataF
 def write_delimited(df: DataFrame, path: str, fields: Sequence[str] = TRANSACTION_FIELDS) -> None:
     """Write rows as comma-separated text (no header, no quoting), replacing the folder."""
     to_lines(df, fields).write.mode("overwrite").text(path)
+
+
+def export_line_fields(lines: DataFrame) -> DataFrame:
+    """Raw export lines with exactly fifteen fields, split into the named transaction fields.
+
+    Keeps ``file_name`` and ``line_no`` so every row points back to its line;
+    no field is validated (a header line passes, as it has fifteen fields).
+    """
+    parts = F.split(F.col("line"), ",", -1)
+    kept = lines.withColumn("_f", parts).filter(F.size("_f") == len(TRANSACTION_FIELDS))
+    return kept.select("file_name", "line_no", *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(name)
+                                                 for i, name in enumerate(TRANSACTION_FIELDS)])
+
+
+#: DuckDB statement of ``export_line_fields`` over the tx_export_lines table.
+EXPORT_LINE_FIELDS_SQL = "SELECT file_name, line_no, " + ", ".join(
+    f"nullif(string_split(line, ',')[{i + 1}], '') AS {name}" for i, name in enumerate(TRANSACTION_FIELDS)
+) + " FROM tx_export_lines WHERE len(string_split(line, ',')) = 15"
