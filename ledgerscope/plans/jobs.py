@@ -28,7 +28,7 @@ from ledgerscope.operators.ranking import top_k
 from ledgerscope.plans import activity, blocks, contracts, rollup, scams
 from ledgerscope.plans.sql_common import valid_tx
 from ledgerscope.sources.json_report import (
-    _fs,
+    filesystem_of,
     file_exists,
     publish_report,
     read_text_file,
@@ -253,7 +253,7 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
 # Whole runs ----------------------------------------------------------------------------------
 
 def _unfinished_run(spark: SparkSession, out_root: str) -> str | None:
-    fs, root = _fs(spark, out_root)
+    fs, root = filesystem_of(spark, out_root)
     if not fs.exists(root):
         return None
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

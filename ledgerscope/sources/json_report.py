@@ -25,7 +25,8 @@ def run_folder_name(start: dt.datetime | None = None) -> str:
     return (start or dt.datetime.now()).strftime(RUN_FOLDER_FORMAT)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem_of(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -45,7 +46,7 @@ def report_text(pairs: list) -> str:
 
 
 def file_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem_of(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -55,7 +56,7 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` atomically (temporary name, then rename)."""
-    fs, final = _fs(spark, path)
+    fs, final = filesystem_of(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
     stream = fs.create(tmp, True)
     try:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerscope.sources.json_report import _fs
+from ledgerscope.sources.json_report import filesystem_of
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
@@ -34,7 +34,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 
 def _written(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem_of(spark, path)
     return bool(fs.exists(hpath))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.schemas import TABLES
-from ledgerscope.sources.json_report import _fs
+from ledgerscope.sources.json_report import filesystem_of
 from ledgerscope.sources.tables import table_path
 
 
@@ -19,7 +19,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem_of(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
