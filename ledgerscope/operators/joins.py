@@ -18,7 +18,7 @@ so no join task receives a whole hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Largest address list (rows) broadcast to every executor.
@@ -46,17 +46,34 @@ def address_copies(listing: DataFrame, address: str = "address", *extra: str) ->
     )
 
 
+def frequent_items(df: DataFrame, key: str, min_share: float, tracked: int = 16384,
+                   buckets: int = 256) -> DataFrame:
+    """Values of ``key`` with an estimated count of at least ``min_share`` of all rows.
+
+    Columns: ``item``, ``estimate`` (estimated rows) and ``total`` (all rows,
+    nulls included).  The rows are first split into ``buckets`` by a hash of
+    the key and a frequent-items sketch is aggregated per bucket, so the
+    sketches are merged by ``buckets`` tasks instead of one, and each key's
+    estimate comes from the only bucket that holds it.  The estimate is
+    within about ``3.5 / tracked`` of the bucket's rows of the exact count.
+    """
+    k = int(1 / min_share) + 1
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    sketches = df.groupBy(bucket.alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("_top"))
+    with_total = sketches.withColumn("total", F.sum("_n").over(Window.partitionBy()))
+    items = with_total.select("total", F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias("item"), F.col("_t.count").alias("estimate"), "total")
+    return items.filter(F.col("item").isNotNull() & (F.col("estimate") >= F.col("total") * min_share))
+
+
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, tracked: int = 16384) -> DataFrame:
     """Values of ``key`` held by at least ``min_share`` of the rows (column ``_hot``).
 
-    One aggregate pass with a frequent-items sketch; the result has at most
-    ``1 / min_share`` rows, so it can always be broadcast.
+    At most ``1 / min_share`` values qualify, so the result can always be
+    broadcast.
     """
-    k = int(1 / min_share)
-    sketch = df.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("_top"))
-    items = sketch.select("_n", F.explode("_top").alias("_t"))
-    return items.filter(F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.col("_n") * min_share)).select(
-        F.col("_t.item").alias("_hot"))
+    return frequent_items(df, key, min_share, tracked).select(F.col("item").alias("_hot"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, buckets: int = 32,

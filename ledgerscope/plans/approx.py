@@ -2,7 +2,8 @@
 
 They use mergeable sketches that Spark aggregates partially on the map side:
 HyperLogLog for distinct counts, Greenwald-Khanna for quantiles and a
-frequent-items sketch for heavy hitters.  Where a small count must be exact,
+frequent-items sketch for heavy hitters (split over hash buckets of the key,
+so no single task merges every partial sketch).  Where a small count must be exact,
 a second, exact pass runs only over the groups the sketch found small.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.joins import frequent_items
 from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.activity import ALL_FIELDS
 from ledgerscope.plans.sql_common import valid_tx
@@ -61,21 +63,16 @@ def heavy_hitter_recipients_approx(tx: DataFrame, min_share: float = 0.01,
                                    tracked: int = 16384) -> DataFrame:
     """Recipients of at least ``min_share`` of valid rows, with estimated counts.
 
-    One pass: the row count and a frequent-items sketch (error about
-    3.5 / ``tracked`` of all rows) are aggregated together.  Items are kept
-    when their estimate reaches 95% of the threshold, which admits every
-    address at the threshold and none far below it.
+    One pass of hash-bucketed frequent-items sketches (see
+    ``operators.joins.frequent_items``); items are kept when their estimate
+    reaches 95% of the threshold, which admits every address at the
+    threshold and none far below it.  Rows without a recipient count in the
+    total only.
     """
-    valid = valid_transactions(tx, *ALL_FIELDS)
-    k = int(1 / (0.95 * min_share)) + 1
-    sketch = valid.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(to_address, {k}, {tracked})").alias("_top"))
-    items = sketch.select("_n", F.explode("_top").alias("_i")).select(
-        F.col("_i.item").alias("to_address"), F.col("_i.count").cast("double").alias("tx_count_est"), "_n")
-    return items.filter(F.col("to_address").isNotNull()
-                        & (F.col("tx_count_est") >= 0.95 * min_share * F.col("_n"))).select(
-        "to_address", "tx_count_est", (F.col("tx_count_est") / F.col("_n")).alias("share_est"))
+    valid = valid_transactions(tx, *ALL_FIELDS).select("to_address")
+    items = frequent_items(valid, "to_address", 0.95 * min_share, tracked)
+    return items.select(F.col("item").alias("to_address"), F.col("estimate").cast("double").alias("tx_count_est"),
+                        (F.col("estimate") / F.col("total")).alias("share_est"))
 
 
 def transactions_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
