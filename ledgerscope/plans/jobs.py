@@ -35,7 +35,7 @@ from ledgerscope.sources.json_report import (
     run_folder_name,
     write_text_file,
 )
-from ledgerscope.session import written
+from ledgerscope.session import scratch_root
 from ledgerscope.sources.tables import Ledger
 
 LONG_MONTH = "MM yyyy"
@@ -52,14 +52,25 @@ class ReportSuite:
     def __init__(self, ledger: Ledger):
         self.ledger = ledger
         self._rollup: DataFrame | None = None
+        self._rollup_path: str | None = None
         self._scam_pairs: DataFrame | None = None
 
     @property
     def rollup(self) -> DataFrame:
         if self._rollup is None:
-            self._rollup = written(rollup.recipient_month_rollup(self.ledger.transactions), "rollup")
+            spark = self.ledger.spark
+            self._rollup_path = scratch_root(spark, "rollup")
+            rollup.recipient_month_rollup(self.ledger.transactions).write.parquet(self._rollup_path)
+            self._rollup = spark.read.parquet(self._rollup_path)
         return self._rollup
 
+    def release(self) -> None:
+        """Delete the rollup folder this suite wrote (once every report has been fetched)."""
+        if self._rollup_path is not None:
+            fs, path = filesystem_of(self.ledger.spark, self._rollup_path)
+            fs.delete(path, True)
+            self._rollup, self._rollup_path, self._scam_pairs = None, None, None
+
     @property
     def scam_pairs(self) -> DataFrame:
         if self._scam_pairs is None:
@@ -282,6 +293,7 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
         else:
             count = publish_report(spark, folder, name, report_pairs(suite, name))
         counts.append((name, count))
+    suite.release()
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(counts, "report string, rows_written long")
 
@@ -292,6 +304,7 @@ def json_report_export(spark: SparkSession, root: str, out_root: str) -> DataFra
     suite = ReportSuite(Ledger(spark, root))
     files = [(name, f"{name}.txt", publish_report(spark, folder, name, report_pairs(suite, name)))
              for name in STANDARD_REPORTS]
+    suite.release()
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(files, "report string, file_name string, pairs long")
 

@@ -112,14 +112,3 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     folder = shared_folder(spark)
     return f"{folder.rstrip('/')}/ledgerscope/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def written(df, purpose: str):
-    """Write ``df`` as Parquet to a fresh folder in the shared scratch space and read it back.
-
-    The returned frame's plan starts at the written files: later jobs reuse
-    the result instead of recomputing it, and a lost executor only costs a
-    re-read, not a replay of the lineage.
-    """
-    path = scratch_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
