@@ -36,3 +36,25 @@ def test_calendar_buckets_are_utc(spark):
     got = df.select(epoch_month("s").cast("string"), epoch_hour("s").cast("long")).collect()
     assert [tuple(r) for r in got] == [("2017-12-01", 1514761200), ("2018-01-01", 1514764800),
                                        ("1969-12-01", -3600)]
+
+
+def test_parsing_matches_rule_on_generated_texts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    texts = st.text(alphabet="0123456789+- \t.eExa", min_size=0, max_size=44)
+    seen = []
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), derandomize=True)
+    @given(texts)
+    def collect(text):
+        seen.append(text)
+
+    collect()
+    padded = ["0" * n + "5" for n in range(30, 45)] + [" " * n + "5" for n in range(30, 45)]
+    samples = sorted(set(seen + padded))
+    df = spark.createDataFrame([(s,) for s in samples], "x string")
+    for r in df.select("x", parse_decimal("x").alias("d"), is_integer_text("x").alias("ok")).collect():
+        want = expected(r.x)
+        assert (None if r.d is None else int(r.d)) == want, repr(r.x)
+        assert r.ok == (want is not None), repr(r.x)
