@@ -96,13 +96,16 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
 
 
 def pairing_join(tx: DataFrame, listing: DataFrame, tx_key: str, list_key: str,
-                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Inner join of transactions with every matching list row (many to many).
 
     The list side is broadcast when its row count is proved small; above the
     limit the join is salted on the hot keys (see the module docstring).
+    ``bound`` may name the raw table the list is filtered, projected or
+    aggregated from: it has at least as many rows, and counting it needs no
+    shuffle.
     """
-    if fits_broadcast(listing, max_broadcast_rows):
+    if fits_broadcast(listing if bound is None else bound, max_broadcast_rows):
         right = F.broadcast(listing)
         return tx.join(right, tx[tx_key] == right[list_key], "inner")
     return salted_join(tx, listing, tx_key, list_key)

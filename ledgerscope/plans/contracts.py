@@ -97,7 +97,7 @@ def contract_payments(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         F.col("to_address").isNotNull())
     listing = contracts.filter(F.col("address").isNotNull()).select(
         "address", F.col("block_number").alias("deployed_block"))
-    paired = pairing_join(valid, listing, "to_address", "address")
+    paired = pairing_join(valid, listing, "to_address", "address", bound=contracts)
     return paired.select("hash", "to_address", "value", F.col("gas").try_cast("long").alias("gas"),
                          "block_time", "deployed_block")
 
@@ -135,7 +135,7 @@ def token_contract_activity_monthly(tx: DataFrame, contracts: DataFrame) -> Data
     """
     tokens = contracts.filter(F.col("is_erc20") & F.col("address").isNotNull()).select(
         F.col("address").alias("_token")).distinct()
-    if fits_broadcast(tokens):
+    if fits_broadcast(contracts):
         tokens = F.broadcast(tokens)
     valid = valid_transactions(tx, "value", "block_timestamp")
     to_tokens = valid.join(tokens, valid["to_address"] == tokens["_token"], "left_semi")

@@ -103,7 +103,7 @@ def monthly_top_contract_gas(rollup: DataFrame, contracts: DataFrame, k: int = 1
 def scam_pairs(rollup: DataFrame, scams: DataFrame) -> DataFrame:
     """(month, scam_id, category, value) per rollup group paired with scam rows, weighted by copies."""
     listing = address_copies(valid_scams(scams), "address", "scam_id", "category")
-    if fits_broadcast(listing):
+    if fits_broadcast(scams):
         listing = F.broadcast(listing)
     paired = rollup.filter(F.col("vg_rows") > 0).join(listing, rollup["to_address"] == listing["address"])
     return paired.select("month", "scam_id", "category",

@@ -34,7 +34,7 @@ def weighted_pairs(tx: DataFrame, scams: DataFrame, category: str | None = None)
     if category is not None:
         listing = listing.filter(F.col("category") == F.lit(category))
     listing = address_copies(listing, "address", "scam_id", "category")
-    paired = pairing_join(_paying(tx), listing, "to_address", "address")
+    paired = pairing_join(_paying(tx), listing, "to_address", "address", bound=scams)
     return paired.select("month", "scam_id", "category",
                          (F.col("value") * F.col("copies").cast(DEC)).cast(DEC).alias("_value"))
 
@@ -42,7 +42,7 @@ def weighted_pairs(tx: DataFrame, scams: DataFrame, category: str | None = None)
 def scam_payments(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Every (valid transaction, valid scams row) pair with the scam's id and category."""
     listing = valid_scams(scams).select("address", "scam_id", "category")
-    paired = pairing_join(_paying(tx), listing, "to_address", "address")
+    paired = pairing_join(_paying(tx), listing, "to_address", "address", bound=scams)
     return paired.select("hash", "to_address", "value", "block_time", "scam_id", "category")
 
 
@@ -87,7 +87,7 @@ def scam_category_month_matrix(tx: DataFrame, scams: DataFrame) -> DataFrame:
 def _distinct_payments(tx: DataFrame, scams: DataFrame, *attrs: str) -> DataFrame:
     """One row per distinct (hash, *attrs) payment, with the hash's sender, value and time."""
     listing = valid_scams(scams).select("address", *attrs).distinct()
-    paired = pairing_join(_paying(tx), listing, "to_address", "address")
+    paired = pairing_join(_paying(tx), listing, "to_address", "address", bound=scams)
     return paired.groupBy("hash", *attrs).agg(
         F.min(F.struct("value", "from_address", "to_address", "block_time")).alias("_t")).select(
         "hash", *attrs, "_t.*")
@@ -130,7 +130,7 @@ def scam_outflows(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Recipients of value sent from reported scam addresses (each hash once)."""
     sources = valid_scams(scams).select("address").distinct()
     valid = valid_transactions(tx, "value", "block_timestamp")
-    out = pairing_join(valid, sources, "from_address", "address")
+    out = pairing_join(valid, sources, "from_address", "address", bound=scams)
     per_hash = out.groupBy("hash").agg(F.min(F.struct("to_address", "from_address", "value")).alias("_t"))
     return per_hash.select("_t.*").groupBy("to_address").agg(
         F.count(F.lit(1)).alias("outflows"), F.countDistinct("from_address").alias("sources"),

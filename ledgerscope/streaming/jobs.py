@@ -112,7 +112,7 @@ def start_scam_alerts(tx: DataFrame, scams: DataFrame, out_path: str, checkpoint
 def _alerts(tx: DataFrame, scams: DataFrame) -> DataFrame:
     paying = valid_transactions(tx, "value", "gas", "block_timestamp").filter(F.col("to_address").isNotNull())
     listing = scam_alert_list(scams)
-    if fits_broadcast(listing):
+    if fits_broadcast(scams):
         listing = F.broadcast(listing)
     return paying.join(listing, paying["to_address"] == listing["address"]).select(*ALERT_COLUMNS)
 
