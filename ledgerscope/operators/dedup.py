@@ -27,12 +27,20 @@ def unique_blocks(blocks: DataFrame) -> DataFrame:
     return first_per_key(blocks.filter(F.col("number").isNotNull()), ["number"], ["hash"])
 
 
+def row_digest(df: DataFrame):
+    """SHA-256 of a row's JSON text: equal for equal rows (nulls equal), distinct otherwise."""
+    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
+
+
 def row_versions(df: DataFrame, key: str) -> DataFrame:
     """Per key: ``copies`` (rows) and ``versions`` (distinct rows, nulls equal).
 
-    Identical rows are combined first, on the map side, so repeated copies
-    are cheap; the second aggregate counts the distinct rows of each key.
+    Rows are compared through their SHA-256 digest, so the shuffle carries
+    32 bytes per distinct row instead of the row itself (transaction input
+    data can be thousands of characters).  Identical rows are combined on
+    the map side first, so repeated copies are cheap; the second aggregate
+    counts the distinct digests of each key.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = df.groupBy(key, row_digest(df).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
     return distinct_rows.groupBy(key).agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
