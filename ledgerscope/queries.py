@@ -273,7 +273,7 @@ def rejected_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_export_lines(spark: SparkSession, root: str) -> DataFrame:
     ledger = Ledger(spark, root)
-    return ingest.merge_export_lines(ingest.typed_transactions(ledger.transactions),
+    return ingest.merge_export_lines(ingest.typed_rows(ledger.transactions),
                                      ingest.parse_export_lines(ledger.tx_export_lines, keep_arrival=True))
 
 
