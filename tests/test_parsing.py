@@ -2,7 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
 
 from ledgerscope.functions.parsing import epoch_hour, epoch_month, is_integer_text, parse_decimal, parse_long
 
