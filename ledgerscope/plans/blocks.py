@@ -288,3 +288,30 @@ SELECT {month_of('timestamp')} AS month, count(*) AS blocks, avg(s) AS avg_size,
        CAST(sum(s) AS BIGINT) AS total_size
 FROM (SELECT timestamp, {big('size')} AS s FROM {_UNIQUE_BLOCKS}) WHERE s IS NOT NULL GROUP BY 1
 """
+
+
+def miner_monthly_size_share(blocks: DataFrame) -> DataFrame:
+    """Per UTC month and miner: bytes mined and share of the month's bytes, next to the block share.
+
+    Unique blocks with a valid size only.  The month totals are a window over
+    the (month, miner) aggregate, one row per miner and month.
+    """
+    b = valid_blocks_by_size(unique_blocks(blocks))
+    per_miner = b.groupBy(epoch_month("timestamp").alias("month"), "miner").agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("size").alias("total_size"))
+    month = Window.partitionBy("month")
+    return per_miner.select(
+        "month", "miner", "blocks", "total_size",
+        (F.col("total_size") / F.sum("total_size").over(month)).alias("size_share"),
+        (F.col("blocks") / F.sum("blocks").over(month)).alias("block_share"))
+
+
+MINER_MONTHLY_SIZE_SHARE_SQL = f"""
+WITH m AS (SELECT {month_of('timestamp')} AS month, miner, count(*) AS blocks, CAST(sum(s) AS BIGINT) AS total_size
+           FROM (SELECT timestamp, miner, {big('size')} AS s FROM {_UNIQUE_BLOCKS}) WHERE s IS NOT NULL
+           GROUP BY 1, 2)
+SELECT month, miner, blocks, total_size,
+       CAST(total_size AS DOUBLE) / sum(total_size) OVER (PARTITION BY month) AS size_share,
+       CAST(blocks AS DOUBLE) / sum(blocks) OVER (PARTITION BY month) AS block_share
+FROM m
+"""

@@ -480,3 +480,7 @@ def top_contract_gas_by_address(spark: SparkSession, root: str) -> DataFrame:
 def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Export lines read as comma-separated text: the fifteen named fields of each fifteen-field line."""
     return delimited.export_line_fields(Ledger(spark, root).tx_export_lines)
+
+
+def miner_monthly_size_share(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.miner_monthly_size_share(_blocks(spark, root))

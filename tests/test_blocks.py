@@ -22,6 +22,7 @@ CASES = [
     (queries.duplicate_block_rows, B.DUPLICATE_BLOCK_ROWS_SQL),
     (queries.chain_continuity_check, B.CHAIN_CONTINUITY_CHECK_SQL),
     (queries.block_size_monthly, B.BLOCK_SIZE_MONTHLY_SQL),
+    (queries.miner_monthly_size_share, B.MINER_MONTHLY_SIZE_SHARE_SQL),
 ]
 
 
