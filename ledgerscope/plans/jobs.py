@@ -16,6 +16,7 @@ marker closes the folder.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -64,6 +65,10 @@ class ReportSuite:
             self._rollup = spark.read.parquet(self._rollup_path)
         return self._rollup
 
+    def prepare(self) -> None:
+        """Build the shared inputs now (before reports are computed from several threads)."""
+        _ = self.scam_pairs
+
     def release(self) -> None:
         """Delete the rollup folder this suite wrote (once every report has been fetched)."""
         if self._rollup_path is not None:
@@ -263,6 +268,22 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
 
 # Whole runs ----------------------------------------------------------------------------------
 
+#: Reports computed at the same time; each is a small job once the shared rollup exists.
+PARALLEL_REPORTS = 4
+
+
+def _in_parallel(suite: ReportSuite, publish: Callable[[str], int]) -> list[tuple[str, int]]:
+    """Run ``publish`` for every standard report, several Spark jobs at a time.
+
+    The shared inputs are built first, so the threads only submit the small
+    per-report jobs; results keep the publication order.
+    """
+    suite.prepare()
+    names = list(STANDARD_REPORTS)
+    with ThreadPoolExecutor(max_workers=PARALLEL_REPORTS) as pool:
+        return list(zip(names, pool.map(publish, names)))
+
+
 def _unfinished_run(spark: SparkSession, out_root: str) -> str | None:
     fs, root = filesystem_of(spark, out_root)
     if not fs.exists(root):
@@ -285,14 +306,14 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
         run_folder = _unfinished_run(spark, out_root)
     folder = _run_folder(out_root, run_folder)
     suite = ReportSuite(Ledger(spark, root))
-    counts = []
-    for name in STANDARD_REPORTS:
+
+    def publish_missing(name: str) -> int:
         path = f"{folder}/{name}.txt"
         if file_exists(spark, path):
-            count = len(json.loads(read_text_file(spark, path)))
-        else:
-            count = publish_report(spark, folder, name, report_pairs(suite, name))
-        counts.append((name, count))
+            return len(json.loads(read_text_file(spark, path)))
+        return publish_report(spark, folder, name, report_pairs(suite, name))
+
+    counts = _in_parallel(suite, publish_missing)
     suite.release()
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(counts, "report string, rows_written long")
@@ -302,8 +323,8 @@ def json_report_export(spark: SparkSession, root: str, out_root: str) -> DataFra
     """Publish every standard report into a new run folder; one row per file written."""
     folder = _run_folder(out_root, None)
     suite = ReportSuite(Ledger(spark, root))
-    files = [(name, f"{name}.txt", publish_report(spark, folder, name, report_pairs(suite, name)))
-             for name in STANDARD_REPORTS]
+    counts = _in_parallel(suite, lambda name: publish_report(spark, folder, name, report_pairs(suite, name)))
+    files = [(name, f"{name}.txt", count) for name, count in counts]
     suite.release()
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(files, "report string, file_name string, pairs long")
