@@ -133,10 +133,12 @@ def field_overhead(blocks: DataFrame, name: str) -> DataFrame:
 
 
 def sha3_uncles_overhead(blocks: DataFrame) -> DataFrame:
+    """Hex characters (after the two-character prefix) and rows of the sha3_uncles field."""
     return field_overhead(blocks, "sha3_uncles")
 
 
 def logs_bloom_overhead(blocks: DataFrame) -> DataFrame:
+    """Hex characters (after the two-character prefix) and rows of the logs_bloom field."""
     return field_overhead(blocks, "logs_bloom")
 
 

@@ -67,14 +67,17 @@ def monthly_category_value(tx: DataFrame, scams: DataFrame, category: str) -> Da
 
 
 def monthly_scamming_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Value paid per UTC month to scams whose category is exactly 'Scamming'."""
     return monthly_category_value(tx, scams, "Scamming")
 
 
 def monthly_phishing_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Value paid per UTC month to scams whose category is exactly 'Phishing'."""
     return monthly_category_value(tx, scams, "Phishing")
 
 
 def monthly_fake_ico_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Value paid per UTC month to scams whose category is exactly 'Fake ICO'."""
     return monthly_category_value(tx, scams, "Fake ICO")
 
 
