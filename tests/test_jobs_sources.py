@@ -145,3 +145,12 @@ def test_shared_scan_reports_equal_direct_plans(spark, request, tables):
         direct = getattr(queries, name)(spark, root)
         assert sorted(spark_rows(jobs.STANDARD_REPORTS[name].build(suite)), key=repr) == sorted(
             spark_rows(direct), key=repr), name
+
+
+def test_command_line_report(spark, sf001, scratch):
+    from ledgerscope.__main__ import main, parser
+
+    assert "top_contracts" in parser()._actions[1].choices["report"]._actions[1].choices
+    out = os.path.join(scratch, "top")
+    main(["report", "top_contracts", sf001, out])
+    assert sorted(spark.read.parquet(out).collect()) == sorted(queries.top_contracts(spark, sf001).collect())
