@@ -154,3 +154,18 @@ def test_command_line_report(spark, sf001, scratch):
     out = os.path.join(scratch, "top")
     main(["report", "top_contracts", sf001, out])
     assert sorted(spark.read.parquet(out).collect()) == sorted(queries.top_contracts(spark, sf001).collect())
+
+
+def test_object_store_settings_reach_the_session(spark):
+    from ledgerscope.sources.object_store import configure_object_store
+
+    # Made-up endpoint and credentials for the test; nothing is contacted.
+    env = {"S3_ENDPOINT_URL": "store.example.test", "AWS_ACCESS_KEY_ID": "test-key",
+           "AWS_SECRET_ACCESS_KEY": "test-secret"}
+    applied = configure_object_store(spark, env)
+    try:
+        for key, value in applied.items():
+            assert spark.conf.get(key) == value
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
