@@ -29,11 +29,13 @@ SESSION_SETTINGS = {
 
 
 #: Additional settings for large clusters: many initial shuffle partitions that adaptive
-#: execution coalesces to about 256 MB each, larger scan splits, and skew splitting of any
-#: join partition five times the median and over 256 MB.
+#: execution coalesces to about 256 MB each (sized by bytes, not by the default parallelism),
+#: larger scan splits, and skew splitting of any join partition five times the median and
+#: over 256 MB.
 CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "8192",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
