@@ -45,3 +45,20 @@ def test_top_k_ties_and_groups(spark):
     assert [(r.rank, r.k) for r in top] == [(1, "c"), (2, "a")]
     per = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("k").asc()], 2, spread_key="k", spread=4)
     assert sorted((r.g, r.rank, r.k) for r in per.collect()) == [("g", 1, "c"), ("g", 2, "a"), ("h", 1, "z")]
+
+
+def test_top_k_per_group_against_sorting(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up groups with many ties, one group much larger than the others.
+    rows = [("big", f"k{i:04d}", rng.randint(0, 20)) for i in range(2000)]
+    rows += [(f"g{g}", f"k{i:03d}", rng.randint(0, 3)) for g in range(5) for i in range(rng.randint(1, 12))]
+    df = spark.createDataFrame(rows, "g string, k string, v int")
+    got = sorted((r.g, r.rank, r.k) for r in top_k_per_group(
+        df, ["g"], [F.col("v").desc(), F.col("k").asc()], 5, spread_key="k", spread=16).collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(members)]
+    assert got == sorted(want)
