@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerscope.llm import simhash
+from ledgerscope.llm import decontaminate, language_id, personal_data, pieces, simhash
 from ledgerscope.sources.tables import table_path
 
 
@@ -12,6 +15,37 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def held_out(id_col: str = "doc_id") -> F.Column:
+    """Documents that no language model may learn from: a quarter, by a checksum of the id."""
+    return F.crc32(F.col(id_col).cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, with the held-out ones marked."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_on_table(docs.filter(~held_out()))
+    return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "shares")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document (4-word shingles, 4 differing bits)."""
     return simhash.near_duplicates(_read(spark, root, "documents"), shingle_words=4, max_bits=4)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in a 13-word window shared with a benchmark item."""
+    return decontaminate.find_contamination(
+        _read(spark, root, "documents"), _read(spark, root, "benchmark"), window=13, max_share=0.05).select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, with a check that they decode to its text."""
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_documents(_read(spark, root, "documents"), model)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    return personal_data.find_personal_data(_read(spark, root, "documents")).drop("masked_text")
