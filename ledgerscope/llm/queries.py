@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import decontaminate, language_id, personal_data, pieces, simhash
+from ledgerscope.llm import (decontaminate, html_text, language_id, passages, personal_data, pieces, quality, sharding,
+                             simhash, token_files)
+from ledgerscope.session import scratch_root
 from ledgerscope.sources.tables import table_path
 
 
@@ -49,3 +51,32 @@ def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     return personal_data.find_personal_data(_read(spark, root, "documents")).drop("masked_text")
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to compressed files and list the documents read back from them."""
+    files = token_files.write_token_files(
+        _read(spark, root, "documents"), scratch_root(spark, "token-files"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(files)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_main_text(_read(spark, root, "pages"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a 13-word window of an earlier document."""
+    return passages.remove_repeated_passages(_read(spark, root, "documents"), window=13).drop("kept_text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document, its distance from the corpus languages, and the verdict."""
+    docs = _read(spark, root, "documents")
+    return quality.score_quality(docs, quality.language_references(docs))
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shuffle all documents into 16 equal shards and list where each one went."""
+    return sharding.shard_listing(_read(spark, root, "documents"), shards=16)

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -43,7 +44,7 @@ def test_random_access_and_damage(scratch):
     with open(path, "r+b") as file:
         file.seek(reader.entries[3][0] + reader.entries[3][1] - 2)
         file.write(b"\0\1")
-    with pytest.raises((ValueError, Exception)):
+    with pytest.raises((ValueError, zstandard.ZstdError)):
         list(tf.FrameReader(path))
 
 
