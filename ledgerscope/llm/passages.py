@@ -11,7 +11,7 @@ goes first:
    Each task counts the documents of its anchors in a sketch; the sketches are
    merged, cell by cell, into flags for "two or more".
 2. A window whose anchor is flagged in every row of the sketch may be repeated.
-   Only these windows are grouped, by a 128-bit hash of their words, which
+   Only these windows are grouped, by a 96-bit hash of their words, which
    gives the smallest document of each.  The sketch can only overestimate, so
    no repeated window is lost.
 3. Documents with such a window of a smaller document lose the words under it.
@@ -37,7 +37,7 @@ from ledgerscope.operators.components import with_key_value
 from ledgerscope.operators.rounds import saved
 
 #: Words of an anchor.
-ANCHOR_WORDS = 7
+ANCHOR_WORDS = 5
 #: Rows of the sketch, and the cells of each as a power of two (one bit per cell once merged).
 SKETCH_ROWS, SKETCH_BITS = 2, 28
 #: Cells that one merging step covers, as a power of two.
@@ -154,13 +154,14 @@ def _candidate_windows(docs: DataFrame, flags: np.ndarray, window: int) -> DataF
                     if chosen.any():
                         a, first = np.unique(_runs(hashes, window, _FACTORS[0])[chosen], return_index=True)
                         sides[0].append(a)
-                        sides[1].append(_runs(hashes, window, _FACTORS[1])[chosen][first])
+                        sides[1].append(_runs(hashes, window, _FACTORS[1])[chosen][first] >> np.uint64(32))
                         sides[2].append(np.full(len(a), key, np.int64))
                 if sides[0]:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side).view(np.int64)) for side in sides],
-                                                     names=["a", "b", "id"])
+                    a, b, keys = map(np.concatenate, sides)
+                    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.astype(np.uint32).view(np.int32)),
+                                                      pa.array(keys)], names=["a", "b", "id"])
 
-    return docs.select("id", "text").mapInArrow(run, "a bigint, b bigint, id bigint")
+    return docs.select("id", "text").mapInArrow(run, "a bigint, b int, id bigint")
 
 
 def _strip(text: str | None, repeated: list[int] | None, copy: bool, window: int) -> tuple[int, int, str]:
@@ -202,11 +203,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     originals = marked.filter(F.col("copy").isNull() & F.col("id").isNotNull())
     windows = saved(_candidate_windows(originals, _repeated_cells(originals, window), window), "repeated-windows")
     windows = windows.withColumn("key", F.struct("a", "b"))
-    owners = windows.groupBy("key").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")
-                                        ).filter(F.col("owner") < F.col("last")).drop("last")
+    owners = windows.groupBy("key").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     repeated = with_key_value(windows, owners, "key", "owner", windows.count()).filter("id > owner").groupBy("id").agg(
         F.collect_set("a").alias("repeated"))
-    rows = marked.join(repeated, "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    # Copies lose all their words anyway, so their texts stay where they are.
+    others = marked.filter(F.col("copy").isNotNull() | F.col("id").isNull())
+    rows = originals.join(repeated, "id", "left").unionByName(others, allowMissingColumns=True).withColumn(
+        "copy", F.coalesce("copy", F.lit(False)))
 
     def strip(ids, texts, windows_of, copied):
         out = [_strip(*row, window) for row in zip(texts, windows_of, copied)]
