@@ -37,9 +37,9 @@ from ledgerscope.operators.components import with_key_value
 from ledgerscope.operators.rounds import saved
 
 #: Words of an anchor.
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 7
 #: Rows of the sketch, and the cells of each as a power of two (one bit per cell once merged).
-SKETCH_ROWS, SKETCH_BITS = 2, 28
+SKETCH_ROWS, SKETCH_BITS = 2, 27
 #: Cells that one merging step covers, as a power of two.
 BLOCK_BITS = 21
 #: Largest number of copy ids that goes to every task; a longer list is joined.

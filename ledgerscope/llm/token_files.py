@@ -17,10 +17,12 @@ from __future__ import annotations
 import os
 import re
 import struct
+import tempfile
 import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 #: Token ids per data frame, at least.
 FRAME_IDS = 65_536
 #: Words whose ids a worker keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 
 _SKIPPABLE, _FOOTER = 0x184D2A5E, 0x8F92EAB1
 _ENTRY, _END = struct.Struct("<III"), struct.Struct("<IBI")
@@ -174,6 +176,15 @@ class WordTokenizer:
         return [b"".join(map(self.kept.__getitem__, words)) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(model: bytes, end_id: int) -> WordTokenizer:
+    """The tokenizer of this worker, which keeps its words from task to task."""
+    with tempfile.NamedTemporaryFile(suffix=".json") as copy:
+        copy.write(model)
+        copy.flush()
+        return WordTokenizer(copy.name, end_id)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Tokenise every text and write the documents in ascending id order.
@@ -189,12 +200,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         model = spark.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tempfile
-
-        with tempfile.NamedTemporaryFile(suffix=".json") as copy:
-            copy.write(model.value)
-            copy.flush()
-            encoder = WordTokenizer(copy.name, end_id)
+        encoder = _worker_tokenizer(model.value, end_id)
 
         def documents() -> Iterator[Document]:
             for batch in batches:
