@@ -22,9 +22,10 @@ def first_per_key(df: DataFrame, key: list[str], by: list[str]) -> DataFrame:
     return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in by + rest]).select(*df.columns)
 
 
-def unique_blocks(blocks: DataFrame) -> DataFrame:
-    """One blocks row per number, the one with the smallest hash text."""
-    return first_per_key(blocks.filter(F.col("number").isNotNull()), ["number"], ["hash"])
+def unique_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
+    """One row per block number, the one with the smallest hash text, with the named columns only."""
+    return first_per_key(blocks.filter(F.col("number").isNotNull()).select("number", "hash", *columns),
+                         ["number"], ["hash"])
 
 
 def row_digest(df: DataFrame):

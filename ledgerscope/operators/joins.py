@@ -28,10 +28,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stops early on a
-    large input.
+    The count is distributed: every task sends one number.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def address_copies(listing: DataFrame, address: str = "address", *extra: str) -> DataFrame:

@@ -52,11 +52,15 @@ def monthly_gas_price_quantiles_approx(tx: DataFrame, accuracy: int = 10000) ->
     n / ``accuracy`` of the exact rank.
     """
     valid = valid_transactions(tx, "gas_price", "block_timestamp")
+    names = ["p50", "p90", "p99"]
     q = valid.groupBy("month").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("gas_price", [0.5, 0.9, 0.99], accuracy).alias("_q"))
-    return q.select("month", "n", *[F.col("_q")[i].cast("decimal(38,0)").alias(name)
-                                    for i, name in enumerate(["p50", "p90", "p99"])])
+        F.percentile_approx(F.col("gas_price").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    # The sketch works on doubles; a second look at the month finds the price each one stands for.
+    near = valid.join(F.broadcast(q), "month").filter(F.array_contains("_q", F.col("gas_price").cast("double")))
+    return near.groupBy("month", "n").agg(*(
+        F.min(F.when(F.col("_q")[i] == F.col("gas_price").cast("double"), F.col("gas_price"))).alias(name)
+        for i, name in enumerate(names)))
 
 
 def heavy_hitter_recipients_approx(tx: DataFrame, min_share: float = 0.01,
@@ -76,11 +80,16 @@ def heavy_hitter_recipients_approx(tx: DataFrame, min_share: float = 0.01,
 
 
 def transactions_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample of valid transactions: each row kept with probability ``fraction``."""
-    valid = valid_transactions(tx, *ALL_FIELDS).select(
+    """Bernoulli sample of valid transactions: each row kept with probability ``fraction``.
+
+    A row is drawn by a seeded hash of its file and its place in it, so the
+    sample does not depend on how the files are split into tasks.  ``tx`` must
+    be read from Parquet files.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return valid_transactions(tx.filter(drawn < int(fraction * (1 << 40))), *ALL_FIELDS).select(
         "hash", "from_address", "to_address", "value", F.col("gas_long").alias("gas"), "gas_price",
         "block_time")
-    return valid.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 def gas_price_outliers(tx: DataFrame, z_limit: float = 5.0) -> DataFrame:

@@ -7,6 +7,8 @@ combined on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def miner_size_ranking(blocks: DataFrame) -> DataFrame:
 
 def miner_block_counts(blocks: DataFrame) -> DataFrame:
     """Per miner: blocks, transactions, gas used and the first and last block number."""
-    return unique_blocks(blocks).groupBy("miner").agg(
+    return unique_blocks(blocks, "miner", "transaction_count", "gas_used").groupBy("miner").agg(
         F.count(F.lit(1)).alias("blocks"), F.sum("transaction_count").alias("transactions"),
         F.sum("gas_used").alias("gas_used"), F.min("number").alias("first_block"),
         F.max("number").alias("last_block"))
@@ -55,7 +57,7 @@ def miner_block_counts(blocks: DataFrame) -> DataFrame:
 
 def monthly_miner_share(blocks: DataFrame) -> DataFrame:
     """Per UTC month and miner: blocks mined and share of the month's blocks."""
-    per_miner = unique_blocks(blocks).groupBy(epoch_month("timestamp").alias("month"), "miner").agg(
+    per_miner = unique_blocks(blocks, "miner", "timestamp").groupBy(epoch_month("timestamp").alias("month"), "miner").agg(
         F.count(F.lit(1)).alias("blocks"))
     month_total = F.sum("blocks").over(Window.partitionBy("month"))
     return per_miner.withColumn("share", F.col("blocks") / month_total)
@@ -63,7 +65,7 @@ def monthly_miner_share(blocks: DataFrame) -> DataFrame:
 
 def block_fullness_monthly(blocks: DataFrame) -> DataFrame:
     """Per UTC month: blocks, mean gas used / gas limit, mean transactions, empty blocks."""
-    b = unique_blocks(blocks).filter(F.col("gas_limit") != 0)
+    b = unique_blocks(blocks, "timestamp", "gas_limit", "gas_used", "transaction_count").filter(F.col("gas_limit") != 0)
     return b.groupBy(epoch_month("timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("blocks"),
         F.avg(F.col("gas_used") / F.col("gas_limit")).alias("avg_fullness"),
@@ -77,7 +79,7 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
     The previous block is found by an equi-join on ``number - 1`` rather than
     a window over the whole chain, so the work spreads over all tasks.
     """
-    b = unique_blocks(blocks).select("number", "timestamp")
+    b = unique_blocks(blocks, "timestamp").select("number", "timestamp")
     prev = b.select((F.col("number") + 1).alias("number"), F.col("timestamp").alias("_prev"))
     gaps = b.join(prev, "number").select(epoch_month("timestamp").alias("month"),
                                          (F.col("timestamp") - F.col("_prev")).alias("interval"))
@@ -89,20 +91,20 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
 def uncle_rate_by_miner(blocks: DataFrame) -> DataFrame:
     """Per miner: blocks, blocks including uncles, and their ratio."""
     with_uncles = F.coalesce(F.col("sha3_uncles") != F.lit(EMPTY_UNCLES_HASH), F.lit(False))
-    per_miner = unique_blocks(blocks).groupBy("miner").agg(
+    per_miner = unique_blocks(blocks, "miner", "sha3_uncles").groupBy("miner").agg(
         F.count(F.lit(1)).alias("blocks"), F.sum(with_uncles.cast("long")).alias("with_uncles"))
     return per_miner.withColumn("uncle_rate", F.col("with_uncles") / F.col("blocks"))
 
 
 def logs_bloom_fill_monthly(blocks: DataFrame) -> DataFrame:
     """Per UTC month: readable logs blooms, mean bits set, and all-zero blooms."""
-    b = unique_blocks(blocks).filter(is_full_bloom("logs_bloom")).select(
+    b = unique_blocks(blocks, "timestamp", "logs_bloom").filter(is_full_bloom("logs_bloom")).select(
         epoch_month("timestamp").alias("month"), bloom_bits_set("logs_bloom").alias("bits"))
     return b.groupBy("month").agg(F.count(F.lit(1)).alias("blooms"), F.avg("bits").alias("avg_bits_set"),
                                   F.sum((F.col("bits") == 0).cast("long")).alias("zero_blooms"))
 
 
-def overhead_bits(blocks: DataFrame) -> DataFrame:
+def overhead_bits(blocks: DataFrame, fields: Sequence[tuple[str, int]] = OVERHEAD_FIELDS) -> DataFrame:
     """Storage of the sha3_uncles and logs_bloom fields, from one pass over blocks.
 
     Per field: hex characters after the 2-character prefix, rows counted
@@ -110,16 +112,16 @@ def overhead_bits(blocks: DataFrame) -> DataFrame:
     field would take, and the rows whose width is not full.
     """
     aggs = []
-    for name, width in OVERHEAD_FIELDS:
+    for name, width in fields:
         aggs += [
             F.coalesce(F.sum(hex_payload_length(name)), F.lit(0)).cast("long").alias(f"{name}_chars"),
             F.count(name).alias(f"{name}_rows"),
             F.sum((F.length(name) != width + 2).cast("long")).alias(f"{name}_short"),
         ]
     totals = blocks.agg(*aggs)
-    parts = ", ".join(f"'{n}', {n}_chars, {n}_rows, {w}, coalesce({n}_short, 0)" for n, w in OVERHEAD_FIELDS)
+    parts = ", ".join(f"'{n}', {n}_chars, {n}_rows, {w}, coalesce({n}_short, 0)" for n, w in fields)
     rows = totals.selectExpr(
-        f"stack({len(OVERHEAD_FIELDS)}, {parts}) AS (column_name, hex_chars, block_rows, width, short_rows)")
+        f"stack({len(fields)}, {parts}) AS (column_name, hex_chars, block_rows, width, short_rows)")
     return rows.select(
         "column_name", "hex_chars", "block_rows", (F.col("hex_chars") * 4).alias("bits"),
         (F.col("block_rows") * F.col("width")).cast("long").alias("expected_chars"),
@@ -128,7 +130,7 @@ def overhead_bits(blocks: DataFrame) -> DataFrame:
 
 def field_overhead(blocks: DataFrame, name: str) -> DataFrame:
     """Hex characters and rows of one overhead field, as a one-row report."""
-    return overhead_bits(blocks).filter(F.col("column_name") == name).select(
+    return overhead_bits(blocks, [field for field in OVERHEAD_FIELDS if field[0] == name]).select(
         "column_name", "hex_chars", "block_rows")
 
 
@@ -279,7 +281,7 @@ def block_size_monthly(blocks: DataFrame) -> DataFrame:
     Blocks exported twice count once (the row with the smallest hash), so
     repeated exports do not inflate the month.
     """
-    b = valid_blocks_by_size(unique_blocks(blocks))
+    b = valid_blocks_by_size(unique_blocks(blocks, "timestamp", "miner", "size"))
     return b.groupBy(epoch_month("timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("blocks"), F.avg("size").alias("avg_size"),
         F.max("size").alias("max_size"), F.sum("size").alias("total_size"))
@@ -298,7 +300,7 @@ def miner_monthly_size_share(blocks: DataFrame) -> DataFrame:
     Unique blocks with a valid size only.  The month totals are a window over
     the (month, miner) aggregate, one row per miner and month.
     """
-    b = valid_blocks_by_size(unique_blocks(blocks))
+    b = valid_blocks_by_size(unique_blocks(blocks, "timestamp", "miner", "size"))
     per_miner = b.groupBy(epoch_month("timestamp").alias("month"), "miner").agg(
         F.count(F.lit(1)).alias("blocks"), F.sum("size").alias("total_size"))
     month = Window.partitionBy("month")

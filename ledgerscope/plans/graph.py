@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.components import connected_components, with_key_value
+from ledgerscope.operators.rounds import RoundStore, saved
 from ledgerscope.operators.validate import valid_transactions
-from ledgerscope.session import scratch_root, shared_folder
+from ledgerscope.session import shared_folder
 
 
 def payment_edges(tx: DataFrame, *fields: str) -> DataFrame:
@@ -40,26 +42,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class _RoundStore:
-    """Two folders in the shared scratch space that iteration rounds alternate between.
-
-    Writing a round's result as Parquet and reading it back cuts the plan and
-    the lineage with a single job, and the previous round's folder is free to
-    be replaced by the round after.
-    """
-
-    def __init__(self, spark, purpose: str):
-        self.spark = spark
-        self.root = scratch_root(spark, purpose)
-        self.turn = 0
-
-    def save(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/round-{self.turn % 2}"
-        self.turn += 1
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-
 def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
                      max_iter: int = 300) -> DataFrame:
     """PageRank of addresses in the distinct, unweighted payment graph.
@@ -74,7 +56,7 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     evenly; plans and lineage therefore stay one round long.
     """
     spark = tx.sparkSession
-    store = _RoundStore(spark, "pagerank")
+    store = RoundStore(spark, "pagerank")
     edges = _cut(payment_edges(tx, "value", "block_timestamp"))
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -104,41 +86,20 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     return ranks.select(F.col("node").alias("address"), "rank")
 
 
-def wallet_clusters(tx: DataFrame, max_iter: int = 100) -> DataFrame:
+def wallet_clusters(tx: DataFrame) -> DataFrame:
     """Connected components of addresses linked by valid transactions, direction ignored.
 
-    Min-label propagation with pointer jumping: every round each node takes
-    the smallest label among itself and its neighbours, then the label of
-    its label.  Stops when no label changes (counted on the round written to
-    the shared scratch folder).  The cluster id is the smallest
-    address of the component.
+    The cluster is the smallest address of the component; an address that
+    only pays itself is a cluster of its own.
     """
-    spark = tx.sparkSession
-    steps, rounds = _RoundStore(spark, "clusters-step"), _RoundStore(spark, "clusters-round")
-    edges = payment_edges(tx, "block_timestamp")
-    links = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).filter(
-        F.col("src") != F.col("dst")).distinct()
-    links = _cut(links)
-    labels = rounds.save(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-                         .distinct().withColumn("label", F.col("node")))
-    changed_rows = [F.sum((F.col("label") != F.col("_old")).cast("long")).alias("changed")]
-    for _ in range(max_iter):
-        neighbour_min = links.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_nl")),
-                                   "src").groupBy(F.col("dst").alias("node")).agg(F.min("_nl").alias("_nl"))
-        step = steps.save(labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"), F.col("label").alias("_old")))
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            F.col("a._old").alias("_old"))
-        saved = rounds.save(jumped)
-        changed = saved.agg(*changed_rows).first()["changed"]
-        labels = saved.drop("_old")
-        if not changed:
-            break
-    sizes = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, labels["label"] == sizes["cluster"]).select(
-        F.col("node").alias("address"), "cluster", "cluster_size")
+    edges = saved(payment_edges(tx, "block_timestamp"), "payment-edges")
+    components = connected_components(edges, "src", "dst")
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    labels = saved(nodes.join(components, "node", "left").select(
+        F.col("node").alias("address"), F.coalesce("component", "node").alias("cluster")), "clusters")
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).withColumn("cluster_size", F.col("n"))
+    return with_key_value(labels, sizes, "cluster", "cluster_size", labels.count()).select(
+        "address", "cluster", "cluster_size")
 
 
 # DuckDB statement of the degree report -------------------------------------------------------

@@ -28,6 +28,7 @@ from ledgerscope.functions.parsing import month_label
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.plans import activity, blocks, contracts, rollup, scams
 from ledgerscope.plans.sql_common import valid_tx
+from ledgerscope.sources.object_store import configure_object_store
 from ledgerscope.sources.json_report import (
     filesystem_of,
     file_exists,
@@ -268,6 +269,9 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
 
 # Whole runs ----------------------------------------------------------------------------------
 
+#: File of a run folder that names the tables the run reads.
+TABLES_FILE = "_TABLES"
+
 #: Reports computed at the same time; each is a small job once the shared rollup exists.
 PARALLEL_REPORTS = 4
 
@@ -284,13 +288,16 @@ def _in_parallel(suite: ReportSuite, publish: Callable[[str], int]) -> list[tupl
         return list(zip(names, pool.map(publish, names)))
 
 
-def _unfinished_run(spark: SparkSession, out_root: str) -> str | None:
+def _unfinished_run(spark: SparkSession, root: str, out_root: str) -> str | None:
+    """The latest run over the tables at ``root`` that was stopped before its end."""
     fs, root = filesystem_of(spark, out_root)
     if not fs.exists(root):
         return None
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     open_runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(root)
-                 if s.isDirectory() and not fs.exists(marker(s.getPath(), "_SUCCESS"))]
+                 if s.isDirectory() and not fs.exists(marker(s.getPath(), "_SUCCESS"))
+                 and fs.exists(marker(s.getPath(), TABLES_FILE))
+                 and read_text_file(spark, marker(s.getPath(), TABLES_FILE).toString()) == root]
     return max(open_runs)[1] if open_runs else None
 
 
@@ -298,13 +305,17 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
                     resume: bool = True) -> DataFrame:
     """Publish the fourteen standard reports into one run folder; resumable.
 
-    With ``resume`` an unfinished run folder under ``out_root`` (one without
-    ``_SUCCESS``) is completed instead of starting a new one.  Returns one
+    With ``resume`` an unfinished run over the same tables (a folder under
+    ``out_root`` that names them and has no ``_SUCCESS``) is completed instead
+    of starting a new one.  Returns one
     row per report with the number of pairs its file holds.
     """
+    configure_object_store(spark)
     if run_folder is None and resume:
-        run_folder = _unfinished_run(spark, out_root)
+        run_folder = _unfinished_run(spark, root, out_root)
     folder = _run_folder(out_root, run_folder)
+    if not file_exists(spark, f"{folder}/{TABLES_FILE}"):
+        write_text_file(spark, f"{folder}/{TABLES_FILE}", root)
     suite = ReportSuite(Ledger(spark, root))
 
     def publish_missing(name: str) -> int:
@@ -313,8 +324,10 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
             return len(json.loads(read_text_file(spark, path)))
         return publish_report(spark, folder, name, report_pairs(suite, name))
 
-    counts = _in_parallel(suite, publish_missing)
-    suite.release()
+    try:
+        counts = _in_parallel(suite, publish_missing)
+    finally:
+        suite.release()
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(counts, "report string, rows_written long")
 

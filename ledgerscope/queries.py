@@ -310,8 +310,13 @@ def scam_outflows(spark: SparkSession, root: str) -> DataFrame:
 # Ingestion and data quality ------------------------------------------------------------------
 
 def typed_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valid transactions: identical rows collapse to one; different rows sharing a hash stay."""
-    return ingest.typed_transactions(_tx(spark, root))
+    """Distinct valid transactions: identical rows collapse to one; different rows sharing a hash stay.
+
+    Writes the typed table by month and the rejected rows beside it, and
+    returns the written table.
+    """
+    out = scratch_root(spark, "typed-transactions")
+    return ingest.ingest_transactions(_tx(spark, root), f"{out}/table", f"{out}/rejected")
 
 
 def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -325,10 +330,10 @@ def rejected_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_export_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert parsed export lines into typed transactions by hash."""
-    ledger = Ledger(spark, root)
-    return ingest.merge_export_lines(ingest.typed_rows(ledger.transactions),
-                                     ingest.parse_export_lines(ledger.tx_export_lines, keep_arrival=True))
+    """Upsert parsed export lines into typed transactions by hash; writes and returns the merged table."""
+    ledger, out = Ledger(spark, root), scratch_root(spark, "merged-transactions")
+    return ingest.merge_export_job(ingest.typed_rows(ledger.transactions), ledger.tx_export_lines,
+                                   f"{out}/table", f"{out}/rejected")
 
 
 def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:

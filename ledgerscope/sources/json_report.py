@@ -26,10 +26,13 @@ def run_folder_name(start: dt.datetime | None = None) -> str:
 
 
 def filesystem_of(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path.
+
+    The session's own settings apply, such as an object store's endpoint.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    return hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hpath
 
 
 def _plain(value):
