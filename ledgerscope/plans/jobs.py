@@ -270,7 +270,7 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
 # Whole runs ----------------------------------------------------------------------------------
 
 #: File of a run folder that names the tables the run reads.
-TABLES_FILE = "_TABLES"
+TABLES_FILE = "TABLES"
 
 #: Reports computed at the same time; each is a small job once the shared rollup exists.
 PARALLEL_REPORTS = 4

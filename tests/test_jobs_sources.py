@@ -69,6 +69,8 @@ def test_all_reports_run_resumes_after_stop(spark, sf001, scratch, monkeypatch):
     with pytest.raises(Stop):
         jobs.all_reports_run(spark, sf001, os.path.join(scratch, "b"))
     monkeypatch.setattr(jobs, "report_pairs", real)
+    assert jobs._unfinished_run(spark, sf001, os.path.join(scratch, "b")) is not None
+    assert jobs._unfinished_run(spark, "/other/tables", os.path.join(scratch, "b")) is None
     resumed = jobs.all_reports_run(spark, sf001, os.path.join(scratch, "b"))
     runs = os.listdir(os.path.join(scratch, "b"))
     assert len(runs) == 1
