@@ -290,11 +290,11 @@ def _in_parallel(suite: ReportSuite, publish: Callable[[str], int]) -> list[tupl
 
 def _unfinished_run(spark: SparkSession, root: str, out_root: str) -> str | None:
     """The latest run over the tables at ``root`` that was stopped before its end."""
-    fs, root = filesystem_of(spark, out_root)
-    if not fs.exists(root):
+    fs, runs = filesystem_of(spark, out_root)
+    if not fs.exists(runs):
         return None
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    open_runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(root)
+    open_runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(runs)
                  if s.isDirectory() and not fs.exists(marker(s.getPath(), "_SUCCESS"))
                  and fs.exists(marker(s.getPath(), TABLES_FILE))
                  and read_text_file(spark, marker(s.getPath(), TABLES_FILE).toString()) == root]
