@@ -21,11 +21,12 @@ import tempfile
 import uuid
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -37,7 +38,6 @@ from pyspark.sql import functions as F
 FRAME_IDS = 65_536
 #: Words whose ids a worker keeps.
 KEPT_WORDS = 1_000_000
-
 _SKIPPABLE, _FOOTER = 0x184D2A5E, 0x8F92EAB1
 _ENTRY, _END = struct.Struct("<III"), struct.Struct("<IBI")
 
@@ -147,16 +147,18 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], "<u4").tobytes()
-        # A special token can't merge with its neighbours, so it can stand between words.
-        self.mark, self.mark_id = next(((t.content, number) for number, t in
-                                        self.tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
+        # Stands between words; no other character has its id.
+        self.mark, self.mark_id = "\x01", -1
+        ids = self._ids(f"{self.mark} {self.mark}")
+        if len(ids) == 2:
+            self.mark_id = ids[0]
         self.kept: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.mark and self.mark not in w]
+        plain = [w for w in words if self.mark not in w] if self.mark_id >= 0 else []
         for start in range(0, len(plain), 1000):
             part = plain[start:start + 1000]
             ids = self._ids(f" {self.mark} ".join(part))
@@ -166,14 +168,25 @@ class WordTokenizer:
         for word in set(words).difference(plain):
             self.kept[word] = self._ids(word).tobytes()
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Packed token ids of each text, with the end id."""
         if len(self.kept) > KEPT_WORDS:
             self.kept = {"": b""}
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words if word not in self.kept}
-        self._learn(list(new))
-        return [b"".join(map(self.kept.__getitem__, words)) + self.end for words in split]
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        known = list(map(self.kept.get, distinct))
+        if new := [word for word, ids in zip(distinct, known) if ids is None]:
+            self._learn(new)
+            known = list(map(self.kept.get, distinct))
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        pool, pool_starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        # Every word's ids are copied from the pool to where the word stands.
+        order = words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[order])))
+        ids = pool[np.repeat(pool_starts[order] - ends[:-1], sizes[order]) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [ids[low:high].tobytes() + self.end for low, high in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -205,8 +218,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         def documents() -> Iterator[Document]:
             for batch in batches:
                 for start in range(0, batch.num_rows, 512):
-                    keys, texts = (column.to_pylist() for column in batch.slice(start, 512).columns)
-                    yield from zip(keys, encoder.encode(texts))
+                    keys, texts = batch.slice(start, 512).columns
+                    yield from zip(keys.to_pylist(), encoder.encode(texts))
 
         part = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{part:06d}.zst"

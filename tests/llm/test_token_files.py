@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -29,7 +30,7 @@ def plain_ids(text):
 @given(st.lists(st.one_of(st.text(max_size=8), st.sampled_from([" ", "\n", "it's", "<|endoftext|>", "́", "É", "\r\n"])), max_size=8))
 def test_same_ids_as_the_tokenizer(tokenizer, parts):
     text = "".join(parts)
-    assert tokenizer.encode([text])[0] == plain_ids(text).tobytes()
+    assert tokenizer.encode(pa.array(["a b", text, None]))[1] == plain_ids(text).tobytes()
 
 
 def test_random_access_and_damage(scratch):
