@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.parsing import epoch_day
+from ledgerscope.operators.dedup import first_per_key
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.sql_common import day_of, valid_tx
@@ -159,6 +160,43 @@ def monthly_new_addresses(tx: DataFrame) -> DataFrame:
     return joined.withColumn("cumulative_addresses", F.sum("new_addresses").over(w))
 
 
+def sender_retention_cohorts(tx: DataFrame) -> DataFrame:
+    """Per first active month of a sender and later month: how many of those senders are active again.
+
+    Both windows run over months: those of one sender, and those of one cohort.
+    """
+    active = valid_transactions(tx, "value", "block_timestamp").filter(
+        F.col("from_address").isNotNull()).select("from_address", "month").distinct()
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("from_address"))).groupBy(
+        "cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("months_since", months.cast("int")).withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+def address_monthly_statements(tx: DataFrame) -> DataFrame:
+    """Per address and UTC month: value received and sent, payments each way, and the running balance.
+
+    Copies of a transaction count once.  An address has one row per month, so
+    the running balance never sorts more rows than there are months.
+    """
+    valid = valid_transactions(tx, "value", "block_timestamp").select(
+        "hash", "from_address", "to_address", "value", "month")
+    payments = first_per_key(valid, ["hash"], ["month"])
+    none, one = F.lit(0).cast("decimal(38,0)"), F.lit(1)
+    debit = F.struct(F.col("from_address").alias("address"), none.alias("received"), F.col("value").alias("sent"),
+                     F.lit(0).alias("in"), one.alias("out"))
+    credit = F.struct(F.col("to_address").alias("address"), F.col("value").alias("received"), none.alias("sent"),
+                      one.alias("in"), F.lit(0).alias("out"))
+    entries = payments.select("month", F.inline(F.array(debit, credit))).filter(F.col("address").isNotNull())
+    months = entries.groupBy("address", "month").agg(
+        F.sum("received").alias("received"), F.sum("sent").alias("sent"),
+        F.sum("in").alias("payments_in"), F.sum("out").alias("payments_out"))
+    so_far = Window.partitionBy("address").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("balance", (F.sum("received").over(so_far) - F.sum("sent").over(so_far)).cast("decimal(38,0)"))
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 MONTHLY_TX_COUNT_SQL = f"""
@@ -244,3 +282,21 @@ SELECT m.month, count(f.address) AS new_addresses,
        sum(count(f.address)) OVER (ORDER BY m.month) AS cumulative_addresses
 FROM m LEFT JOIN f ON f.month = m.month GROUP BY m.month
 """
+
+SENDER_RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT from_address, month FROM {valid_tx('v', 'epoch')} WHERE from_address IS NOT NULL),
+     c AS (SELECT from_address, min(month) AS cohort_month FROM a GROUP BY from_address),
+     s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS active, CAST(count(*) AS DOUBLE) / cohort_size AS retention
+FROM a JOIN c USING (from_address) JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
+ADDRESS_MONTHLY_STATEMENTS_SQL = f"""
+WITH t AS (SELECT DISTINCT hash, from_address, to_address, v, month FROM {valid_tx('v', 'epoch')}),
+     e AS (SELECT from_address AS address, month, 0 AS r, v AS s, 0 AS i, 1 AS o FROM t UNION ALL
+           SELECT to_address, month, v, 0, 1, 0 FROM t WHERE to_address IS NOT NULL),
+     m AS (SELECT address, month, sum(r) AS received, sum(s) AS sent, sum(i) AS payments_in, sum(o) AS payments_out
+           FROM e GROUP BY address, month)
+SELECT *, sum(received - sent) OVER (PARTITION BY address ORDER BY month) AS balance FROM m
+"""

@@ -195,6 +195,15 @@ def function_selector_popularity(contracts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("contracts"), F.sum(F.col("erc20").cast("long")).alias("erc20_contracts"))
 
 
+def contract_lifetime_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per contract address: first and last month with a payment to it, and the number of such months."""
+    months = valid_transactions(tx, "value", "block_timestamp").filter(F.col("to_address").isNotNull()).groupBy(
+        F.col("to_address").alias("address")).agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.countDistinct("month").alias("active_months"))
+    return contracts.select("address").distinct().join(months, "address", "left").fillna(0, ["active_months"])
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 _COPIES = "(SELECT address, count(*) AS copies FROM contracts WHERE address IS NOT NULL GROUP BY address)"
@@ -307,3 +316,9 @@ SELECT t.month, c.address, count(*) AS pairs, CAST(sum(t.g) AS DOUBLE) / count(*
 FROM {valid_tx('g', 'epoch')} t JOIN contracts c ON t.to_address = c.address
 WHERE t.to_address IN (SELECT address FROM top) GROUP BY t.month, c.address
 """
+
+CONTRACT_LIFETIME_ACTIVITY_SQL = f"""
+SELECT c.address, min(month) AS first_month, max(month) AS last_month, count(DISTINCT month) AS active_months
+FROM (SELECT DISTINCT address FROM contracts) c LEFT JOIN {valid_tx('v', 'epoch')} t ON t.to_address = c.address
+GROUP BY c.address
+"""

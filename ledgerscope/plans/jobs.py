@@ -16,11 +16,14 @@ marker closes the folder.
 from __future__ import annotations
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.hexdata import LOGS_BLOOM_WIDTH, SHA3_UNCLES_WIDTH
@@ -40,6 +43,8 @@ from ledgerscope.sources.json_report import (
 from ledgerscope.session import scratch_root
 from ledgerscope.sources.tables import Ledger
 
+T = TypeVar("T")
+
 LONG_MONTH = "MM yyyy"
 SHORT_MONTH = "MM yy"
 
@@ -136,18 +141,28 @@ STANDARD_REPORTS: dict[str, Published] = {
 }
 
 
+def report_rows(suite: ReportSuite, name: str) -> list[Row]:
+    """The rows of a standard report in publication order, with ``label`` and ``value`` of its pairs."""
+    spec = STANDARD_REPORTS[name]
+    return spec.build(suite).orderBy(*spec.order).select(
+        "*", spec.label().alias("label"), spec.value().alias("value")).collect()
+
+
 def report_pairs(suite: ReportSuite, name: str) -> list:
     """The [label, value] pairs of a standard report, in publication order."""
-    spec = STANDARD_REPORTS[name]
-    df = spec.build(suite)
-    rows = df.orderBy(*spec.order).select(spec.label().alias("label"), spec.value().alias("value")).collect()
-    return [[r["label"], r["value"]] for r in rows]
+    return _pairs_from(report_rows(suite, name), "label", "value")
 
 
 def _run_folder(out_root: str, run_folder: str | None) -> str:
     return f"{out_root.rstrip('/')}/{run_folder or run_folder_name()}"
 
 
+def _fetched(report: DataFrame) -> tuple[list[Row], DataFrame]:
+    """The rows of a bounded report, and a table of them that computes nothing again."""
+    rows = report.collect()
+    return rows, report.sparkSession.createDataFrame(rows, report.schema)
+
+
 def _pairs_from(rows, label: str, value: str) -> list:
     return [[r[label], r[value]] for r in rows]
 
@@ -159,7 +174,7 @@ def monthly_activity_job(spark: SparkSession, root: str, out_root: str, run_fold
     folder = _run_folder(out_root, run_folder)
     report = activity.monthly_value_and_count(Ledger(spark, root).transactions).select(
         "month", month_label("month", LONG_MONTH).alias("label"), "tx_count", "avg_value")
-    rows = report.orderBy("month").collect()
+    rows, report = _fetched(report.orderBy("month"))
     publish_report(spark, folder, "monthly_tx_count", _pairs_from(rows, "label", "tx_count"))
     publish_report(spark, folder, "monthly_avg_value", _pairs_from(rows, "label", "avg_value"))
     return report
@@ -169,16 +184,18 @@ def top_contracts_job(spark: SparkSession, root: str, out_root: str, run_folder:
     """The ten contracts receiving most value, published as [address, total] pairs."""
     ledger = Ledger(spark, root)
     report = contracts.top_contracts(ledger.transactions, ledger.contracts)
+    rows, report = _fetched(report)
     publish_report(spark, _run_folder(out_root, run_folder), "top_contracts",
-                   _pairs_from(report.collect(), "address", "total_value"))
+                   _pairs_from(rows, "address", "total_value"))
     return report
 
 
 def top_miners_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """The ten miners with the largest total block size, published as [miner, total] pairs."""
     report = blocks.top_miners(Ledger(spark, root).blocks)
+    rows, report = _fetched(report)
     publish_report(spark, _run_folder(out_root, run_folder), "top_miners",
-                   _pairs_from(report.collect(), "miner", "total_size"))
+                   _pairs_from(rows, "miner", "total_size"))
     return report
 
 
@@ -186,8 +203,9 @@ def gas_price_trend_job(spark: SparkSession, root: str, out_root: str, run_folde
     """Mean gas price per UTC month, published as ['MM yyyy', mean] pairs."""
     report = activity.monthly_avg_gas_price(Ledger(spark, root).transactions).select(
         "month", month_label("month", LONG_MONTH).alias("label"), "avg_gas_price")
+    rows, report = _fetched(report.orderBy("month"))
     publish_report(spark, _run_folder(out_root, run_folder), "monthly_avg_gas_price",
-                   _pairs_from(report.orderBy("month").collect(), "label", "avg_gas_price"))
+                   _pairs_from(rows, "label", "avg_gas_price"))
     return report
 
 
@@ -196,8 +214,9 @@ def contract_gas_trend_job(spark: SparkSession, root: str, out_root: str, run_fo
     ledger = Ledger(spark, root)
     report = contracts.monthly_contract_gas(ledger.transactions, ledger.contracts).select(
         "month", month_label("month", SHORT_MONTH).alias("label"), "avg_gas")
+    rows, report = _fetched(report.orderBy("month"))
     publish_report(spark, _run_folder(out_root, run_folder), "monthly_contract_gas",
-                   _pairs_from(report.orderBy("month").collect(), "label", "avg_gas"))
+                   _pairs_from(rows, "label", "avg_gas"))
     return report
 
 
@@ -207,8 +226,9 @@ def top_contract_gas_trend_job(spark: SparkSession, root: str, out_root: str, ru
     ledger = Ledger(spark, root)
     report = contracts.monthly_top_contract_gas(ledger.transactions, ledger.contracts, addresses).select(
         "month", month_label("month", SHORT_MONTH).alias("label"), "avg_gas")
+    rows, report = _fetched(report.orderBy("month"))
     publish_report(spark, _run_folder(out_root, run_folder), "monthly_top_contract_gas",
-                   _pairs_from(report.orderBy("month").collect(), "label", "avg_gas"))
+                   _pairs_from(rows, "label", "avg_gas"))
     return report
 
 
@@ -230,7 +250,7 @@ def scam_proceeds_job(spark: SparkSession, root: str, out_root: str, run_folder:
               .select(F.col("category").alias("report"), F.date_format("month", "yyyy-MM").alias("item"),
                       "total_value", F.unix_date("month").cast("long").alias("_order")))
     report = ids_part.unionByName(series)
-    rows = report.orderBy("report", "_order").collect()
+    rows, report = _fetched(report.orderBy("report", "_order"))
     folder = _run_folder(out_root, run_folder)
     publish_report(spark, folder, "top_scam_ids",
                    [[int(r["item"]), r["total_value"]] for r in rows if r["report"] == "ids"])
@@ -247,8 +267,9 @@ def scam_category_job(spark: SparkSession, root: str, out_root: str, run_folder:
     """The five scam categories receiving most value, published as [category, total] pairs."""
     ledger = Ledger(spark, root)
     report = scams.top_scam_categories(ledger.transactions, ledger.scams)
+    rows, report = _fetched(report)
     publish_report(spark, _run_folder(out_root, run_folder), "top_scam_categories",
-                   _pairs_from(report.collect(), "category", "total_value"))
+                   _pairs_from(rows, "category", "total_value"))
     return report
 
 
@@ -259,7 +280,7 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
     report = blocks.overhead_bits(Ledger(spark, root).blocks).select(
         "column_name", "hex_chars", "block_rows", "bits",
         (F.col("hex_chars") == F.col("block_rows") * width).alias("full_width"))
-    rows = report.collect()
+    rows, report = _fetched(report)
     folder = _run_folder(out_root, run_folder)
     for r in rows:
         publish_report(spark, folder, f"{r['column_name']}_overhead",
@@ -276,7 +297,7 @@ TABLES_FILE = "TABLES"
 PARALLEL_REPORTS = 4
 
 
-def _in_parallel(suite: ReportSuite, publish: Callable[[str], int]) -> list[tuple[str, int]]:
+def _in_parallel(suite: ReportSuite, publish: Callable[[str], T]) -> list[tuple[str, T]]:
     """Run ``publish`` for every standard report, several Spark jobs at a time.
 
     The shared inputs are built first, so the threads only submit the small
@@ -336,13 +357,51 @@ def json_report_export(spark: SparkSession, root: str, out_root: str) -> DataFra
     """Publish every standard report into a new run folder; one row per file written."""
     folder = _run_folder(out_root, None)
     suite = ReportSuite(Ledger(spark, root))
-    counts = _in_parallel(suite, lambda name: publish_report(spark, folder, name, report_pairs(suite, name)))
+    try:
+        counts = _in_parallel(suite, lambda name: publish_report(spark, folder, name, report_pairs(suite, name)))
+    finally:
+        suite.release()
     files = [(name, f"{name}.txt", count) for name, count in counts]
-    suite.release()
     write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(files, "report string, file_name string, pairs long")
 
 
+def _first_of(row: Row, *names: str):
+    return next((row[name] for name in names if name in row), None)
+
+
+def delimited_reports_run(spark: SparkSession, root: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Publish the standard reports over comma-separated tables into a new run folder, and return all their rows.
+
+    The folders default to the environment's ``LEDGER_TABLES`` and
+    ``LEDGER_REPORTS``; the object store's endpoint and keys come from there
+    too.  Each report has a row per month or a fixed number of rows.
+    """
+    configure_object_store(spark)
+    folder = _run_folder(out_root or os.environ["LEDGER_REPORTS"], None)
+    suite = ReportSuite(Ledger(spark, root or os.environ["LEDGER_TABLES"], delimited=True))
+
+    def publish(name: str) -> list[Row]:
+        rows = report_rows(suite, name)
+        publish_report(spark, folder, name, _pairs_from(rows, "label", "value"))
+        return rows
+
+    try:
+        reports = _in_parallel(suite, publish)
+    finally:
+        suite.release()
+    write_text_file(spark, f"{folder}/_SUCCESS", "")
+    listing = []
+    for name, rows in reports:
+        for row in rows:
+            total = _first_of(row, "tx_count", "total_value", "total_size", "hex_chars")
+            item = f"{row.month:%Y-%m}" if "month" in row else str(row.label)
+            listing.append((name, item, None if total is None else Decimal(total),
+                            _first_of(row, "avg_value", "avg_gas_price", "avg_gas"), _first_of(row, "block_rows")))
+    return spark.createDataFrame(listing, "report string, item string, total decimal(38,0), mean double, "
+                                          "block_rows bigint")
+
+
 # DuckDB statements of the job results --------------------------------------------------------
 
 MONTHLY_ACTIVITY_JOB_SQL = f"""

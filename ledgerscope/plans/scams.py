@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.parsing import epoch_day, parse_decimal
 from ledgerscope.operators.joins import address_copies, pairing_join
 from ledgerscope.operators.ranking import top_k
 from ledgerscope.operators.validate import valid_scams, valid_transactions
-from ledgerscope.plans.sql_common import VALID_SCAMS, valid_tx
+from ledgerscope.plans.sql_common import VALID_SCAMS, day_of, dec, valid_tx
 
 DEC = "decimal(38,0)"
 
@@ -140,6 +141,21 @@ def scam_outflows(tx: DataFrame, scams: DataFrame) -> DataFrame:
         F.sum("value").alias("total_value"))
 
 
+def scam_first_payment_lag(tx: DataFrame, scams: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per scam id with a payment and a report date: days from its first payment to its first report.
+
+    Ids are compared as integers, so padded ids match.
+    """
+    scam_id = parse_decimal("id").alias("scam_id")
+    listing = scams.select("address", scam_id).filter(F.col("scam_id").isNotNull()).distinct()
+    first = pairing_join(_paying(tx), listing, "to_address", "address", bound=scams).groupBy("scam_id").agg(
+        epoch_day(F.min("epoch")).alias("first_paid"))
+    reported = reports.select(scam_id, "reported_on").filter(
+        F.col("scam_id").isNotNull() & F.col("reported_on").isNotNull()).groupBy("scam_id").agg(
+        F.min("reported_on").alias("reported_on"))
+    return first.join(reported, "scam_id").withColumn("lag_days", F.datediff("reported_on", "first_paid"))
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 _PAIRS = f"""(SELECT t.hash, t.from_address, t.to_address, t.v AS value, t.block_time, t.month,
@@ -207,3 +223,13 @@ WITH o AS (SELECT DISTINCT t.hash, t.to_address, t.from_address, t.v AS value
 SELECT to_address, count(*) AS outflows, count(DISTINCT from_address) AS sources, sum(value) AS total_value
 FROM o GROUP BY to_address
 """
+
+SCAM_FIRST_PAYMENT_LAG_SQL = f"""
+WITH s AS (SELECT DISTINCT address, {dec('id')} AS scam_id FROM scams),
+     p AS (SELECT scam_id, min(epoch) AS epoch FROM {valid_tx('v', 'g', 'epoch')} t JOIN s ON t.to_address = s.address
+           WHERE scam_id IS NOT NULL GROUP BY scam_id),
+     r AS (SELECT {dec('id')} AS scam_id, min(reported_on) AS reported_on FROM scam_reports GROUP BY 1)
+SELECT scam_id, {day_of('epoch')} AS first_paid, reported_on,
+       CAST(date_diff('day', {day_of('epoch')}, reported_on) AS INTEGER) AS lag_days
+FROM p JOIN r USING (scam_id) WHERE reported_on IS NOT NULL
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
-from ledgerscope.plans import activity, approx, blocks, contracts, graph, ingest, jobs, quality, scams
+from ledgerscope.plans import (activity, approx, blocks, contracts, graph, ingest, jobs, quality, refresh, scams,
+                               trace)
 from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import delimited, object_store
 from ledgerscope.sources.tables import Ledger
@@ -580,3 +581,37 @@ def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
 def miner_monthly_size_share(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC month and miner: bytes mined and share of the month's bytes, next to the block share."""
     return blocks.miner_monthly_size_share(_blocks(spark, root))
+
+
+def sender_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per first active month of a sender and later month: how many of those senders are active again."""
+    return activity.sender_retention_cohorts(_tx(spark, root))
+
+
+def address_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per address and UTC month: value received and sent, payments each way, and the running balance."""
+    return activity.address_monthly_statements(_tx(spark, root))
+
+
+def contract_lifetime_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract address: first and last month with a payment to it, and the number of such months."""
+    return contracts.contract_lifetime_activity(*_tx_contracts(spark, root))
+
+
+def scam_first_payment_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per scam id: days from its first payment to its first report."""
+    return scams.scam_first_payment_lag(*_tx_scams(spark, root), Ledger(spark, root).table("scam_reports"))
+
+
+def scam_money_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses whose money ended at reported scam addresses, and those that money from there reached."""
+    return trace.scam_money_trace(*_tx_scams(spark, root))
+
+
+def monthly_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly figures, merge the late export lines, and refresh the months that they touch."""
+    ledger, out = Ledger(spark, root), scratch_root(spark, "monthly-figures")
+    typed = ingest.ingest_transactions(ledger.transactions, f"{out}/before", f"{out}/rejected")
+    refresh.publish_figures(typed, f"{out}/figures")
+    merged = ingest.merge_export_job(typed, ledger.tx_export_lines, f"{out}/after", f"{out}/rejected-lines")
+    return refresh.refresh_figures(f"{out}/figures", typed, merged, ledger.tx_export_lines)

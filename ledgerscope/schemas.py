@@ -44,6 +44,10 @@ SCAMS = T.StructType([
     T.StructField("address", S), T.StructField("status", S),
 ])
 
+SCAM_REPORTS = T.StructType([
+    T.StructField("id", S), T.StructField("address", S), T.StructField("reported_on", T.DateType()),
+])
+
 TX_EXPORT_LINES = T.StructType([
     T.StructField("file_name", S), T.StructField("line_no", L), T.StructField("line", S),
     T.StructField("received_at", T.TimestampType()),
@@ -63,5 +67,6 @@ TABLES = {
     "transactions": TRANSACTIONS,
     "contracts": CONTRACTS,
     "scams": SCAMS,
+    "scam_reports": SCAM_REPORTS,
     "tx_export_lines": TX_EXPORT_LINES,
 }

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgerscope.schemas import TRANSACTION_FIELDS
 
@@ -33,10 +34,23 @@ def read_delimited(spark: SparkSession, path: str, fields: Sequence[str] = TRANS
     return split_lines(spark.read.text(path), fields)
 
 
+def read_delimited_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read comma-separated text files that start with a header line into the columns of ``schema``.
+
+    List elements are parted by spaces.  A field that is no value of its
+    column's type becomes null.
+    """
+    lines = spark.read.text(path).filter(F.col("value") != ",".join(schema.names))
+    return split_lines(lines, schema.names).select(*[
+        (F.split(field.name, " ") if isinstance(field.dataType, ArrayType)
+         else F.col(field.name).try_cast(field.dataType)).alias(field.name) for field in schema])
+
+
 def to_lines(df: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS) -> DataFrame:
-    """Rows as export lines: fields joined by commas, nulls as empty text."""
-    return df.select(F.concat_ws(",", *[F.coalesce(F.col(f).cast("string"), F.lit("")) for f in fields])
-                     .alias("value"))
+    """Rows as export lines: fields joined by commas, nulls as empty text, list elements joined by spaces."""
+    texts = [F.concat_ws(" ", f) if isinstance(df.schema[f].dataType, ArrayType) else F.col(f).cast("string")
+             for f in fields]
+    return df.select(F.concat_ws(",", *[F.coalesce(text, F.lit("")) for text in texts]).alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, fields: Sequence[str] = TRANSACTION_FIELDS) -> None:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.schemas import TABLES
+from ledgerscope.sources.delimited import read_delimited_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,15 +26,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class Ledger:
-    """The ledger tables under one root folder, read lazily on first use."""
+    """The ledger tables under one root folder, read lazily on first use.
+
+    With ``delimited`` they are comma-separated text, ``<root>/<name>.csv``.
+    """
 
     spark: SparkSession
     root: str
+    delimited: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            if self.delimited:
+                path = f"{self.root.rstrip('/')}/{name}.csv"
+                self._cache[name] = read_delimited_table(self.spark, path, TABLES[name])
+            else:
+                self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     @property

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-LEDGER_TABLES = ("transactions", "blocks", "contracts", "scams", "tx_export_lines")
+LEDGER_TABLES = ("transactions", "blocks", "contracts", "scams", "scam_reports", "tx_export_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
