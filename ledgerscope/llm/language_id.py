@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import map_rows
@@ -208,12 +208,15 @@ def fit(texts: Sequence[str], labels: Sequence[str], chains: int = 1500, length:
 
 def fit_on_table(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                  per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on up to ``per_language`` documents of each language, drawn by a hash of their ids."""
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    sample = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        id_col, lang_col).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
-    rows = labelled.select(id_col, text_col, lang_col).join(
-        F.broadcast(sample.select(id_col)), id_col, "left_semi").orderBy(id_col).collect()
+    """Fit on about ``per_language`` documents of each language, or all where it has fewer.
+
+    A hash of the id draws them, so no language is ever sorted or gathered.
+    """
+    known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        id_col, text_col, lang_col)
+    sizes = known.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_n"))
+    draw = F.pmod(F.xxhash64(id_col), F.lit(10**9)) / 10**9
+    rows = known.join(F.broadcast(sizes), lang_col).filter(draw * F.col("_n") < per_language).orderBy(id_col).collect()
     return fit([row[text_col] or "" for row in rows], [row[lang_col] or "" for row in rows])
 
 
