@@ -38,6 +38,8 @@ from pyspark.sql import functions as F
 FRAME_IDS = 65_536
 #: Words whose ids a worker keeps.
 KEPT_WORDS = 1_000_000
+#: Texts that are tokenised together.
+CHUNK_ROWS = 2048
 _SKIPPABLE, _FOOTER = 0x184D2A5E, 0x8F92EAB1
 _ENTRY, _END = struct.Struct("<III"), struct.Struct("<IBI")
 
@@ -153,28 +155,58 @@ class WordTokenizer:
         if len(ids) == 2:
             self.mark_id = ids[0]
         self.kept: dict[str, bytes] = {"": b""}
+        # A tokenizer that marks the last token of a word needs nothing between plain words.
+        self.last = np.array(sorted(number for token, number in self.tokenizer.get_vocab().items()
+                                    if token.endswith("</w>")), "<u4")
+        self.folds_case = bool(len(self.last)) and self._ids("AbÀ").tolist() == self._ids("abà").tolist()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.mark not in w] if self.mark_id >= 0 else []
+        """Keep the ids of new words; a plain word is looked up in lower case and apart from a comma or stop after it."""
+        parts, stems, others = [], set(), []
+        for word in words:
+            end = word[-1:] if word[-1:] in (",", ".") else ""
+            stem = word[:len(word) - len(end)].lower()
+            # Latin letters only: others may change their kind when they are normalised.
+            if self.folds_case and stem.isalpha() and max(stem) < "\u0250":
+                parts.append((word, stem, end))
+                stems.add(stem)
+                if end:
+                    stems.add(end)
+            else:
+                others.append(word)
+        new = [stem for stem in stems if stem not in self.kept]
+        for start in range(0, len(new), 1000):
+            part = new[start:start + 1000]
+            ids = self._ids(" ".join(part))
+            self._keep(part, ids, np.flatnonzero(np.isin(ids, self.last)) + 1, 0)
+        for word, stem, end in parts:
+            self.kept[word] = self.kept[stem] + self.kept[end]
+        plain = [w for w in others if self.mark not in w] if self.mark_id >= 0 else []
         for start in range(0, len(plain), 1000):
             part = plain[start:start + 1000]
-            ids = self._ids(f" {self.mark} ".join(part))
-            cuts = np.flatnonzero(ids == self.mark_id)
-            for word, low, high in zip(part, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True):
-                self.kept[word] = ids[low:high].tobytes()
-        for word in set(words).difference(plain):
+            ids = self._ids(f" {self.mark} ".join([*part, ""]))
+            self._keep(part, ids, np.flatnonzero(ids == self.mark_id) + 1, 1)
+        for word in set(others).difference(plain):
             self.kept[word] = self._ids(word).tobytes()
 
+    def _keep(self, words: list[str], ids: np.ndarray, cuts: np.ndarray, between: int) -> None:
+        """Each word's ids end ``between`` ids before its cut."""
+        packed, ends = ids.tobytes(), (4 * cuts).tolist()
+        for word, low, high in zip(words, [0, *ends[:-1]], ends, strict=True):
+            self.kept[word] = packed[low:high - 4 * between]
+
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Packed token ids of each text, with the end id."""
         if len(self.kept) > KEPT_WORDS:
             self.kept = {"": b""}
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        # No word holds a space, so one joined string is the quickest way to all of them.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")
+        distinct = joined[0].as_py().split(" ")
         known = list(map(self.kept.get, distinct))
         if new := [word for word, ids in zip(distinct, known) if ids is None]:
             self._learn(new)
@@ -217,8 +249,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
         def documents() -> Iterator[Document]:
             for batch in batches:
-                for start in range(0, batch.num_rows, 512):
-                    keys, texts = batch.slice(start, 512).columns
+                for start in range(0, batch.num_rows, CHUNK_ROWS):
+                    keys, texts = batch.slice(start, CHUNK_ROWS).columns
                     yield from zip(keys.to_pylist(), encoder.encode(texts))
 
         part = TaskContext.get().partitionId()
