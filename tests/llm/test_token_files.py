@@ -33,6 +33,12 @@ def test_same_ids_as_the_tokenizer(tokenizer, parts):
     assert tokenizer.encode(pa.array(["a b", text, None]))[1] == plain_ids(text).tobytes()
 
 
+def test_every_latin_letter_in_a_word(tokenizer):
+    letters = [chr(code) for code in range(0x21, 0x2B0)]
+    texts = [form for c in letters for form in (c, f"a{c}", f"{c}b,", f"Xa{c}b.", c + c)]
+    assert tokenizer.encode(pa.array(texts)) == [plain_ids(text).tobytes() for text in texts]
+
+
 def test_random_access_and_damage(scratch):
     path = f"{scratch}/a.zst"
     documents = [(i // 2 * 2, np.arange(i % 7 * 10, dtype="<u4").tobytes()) for i in range(200)]
