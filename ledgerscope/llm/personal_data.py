@@ -7,7 +7,8 @@ code).  Stretches that could hold such a spelling are cut by a semi-Markov
 conditional random field: every candidate segment is scored as a whole, by its
 digit groups, separators, check digit and neighbours, and a dynamic programme
 over segments of bounded length picks boundaries and kinds together.  Its
-spans are added where no pattern matched; pattern matches always stay.
+spans are added where no pattern matched; pattern matches always stay, and what
+lies between them is scored on its own.
 
 The field is fitted by conditional likelihood on spellings made up from rules,
 with dates, amounts, versions and order numbers as counter-examples.
@@ -38,7 +39,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Longest segment of the field, in tokens.
 MAX_TOKENS = 24
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
-_NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[^A-Za-z0-9\n]{0,3}[0-9]){6,60}")
+_NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[^A-Za-z0-9\n]{0,3}[0-9]){6,}+")
 _AT = re.compile(r" ?(?:@|[(\[]at[)\]]) ?", re.IGNORECASE)
 _BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]{1,64}$")
 _AFTER_AT = re.compile(r"[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,5}", re.IGNORECASE)
@@ -93,6 +94,25 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
                 yield before.start(), after.end()
 
 
+def _open_stretches(text: str, taken: Sequence[Span]) -> Iterator[tuple[int, int]]:
+    """The candidates without the spans ``taken``, which are in order; candidates that overlap are one stretch."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted(_candidates(text)):
+        if stretches and start < stretches[-1][1]:
+            start, end = stretches[-1][0], max(end, stretches.pop()[1])
+        stretches.append((start, end))
+    at = n = 0
+    for start, end in stretches:
+        at = max(at, start)
+        while n < len(taken) and taken[n][0] < end:
+            if at < taken[n][0]:
+                yield at, taken[n][0]
+            at = max(at, taken[n][1])
+            n += 1
+        if at < end:
+            yield at, end
+
+
 def _features(text: str, start: int, end: int) -> list[str]:
     """What a segment looks like as a whole, with the characters around it."""
     part = text[start:end]
@@ -111,13 +131,12 @@ def _features(text: str, start: int, end: int) -> list[str]:
     return out
 
 
-def _segments(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int, list[str]]]]:
+def _segments(text: str, start: int, end: int) -> tuple[list[int], Iterator[tuple[int, int, list[str]]]]:
     """Token edges of a stretch, and its candidate segments as edge numbers with features."""
     edges = [start + m.start() for m in _TOKEN.finditer(text[start:end])] + [end]
-    opens = [i for i in range(len(edges) - 1) if text[edges[i]].isalnum() or text[edges[i]] in "+("]
-    closes = [i for i in range(1, len(edges)) if text[edges[i] - 1].isalnum()]
-    return edges, [(i, j, _features(text, edges[i], edges[j])) for i in opens for j in closes
-                   if i < j <= i + MAX_TOKENS]
+    opens = (i for i in range(len(edges) - 1) if text[edges[i]].isalnum() or text[edges[i]] in "+(")
+    return edges, ((i, j, _features(text, edges[i], edges[j])) for i in opens
+                   for j in range(i + 1, min(i + MAX_TOKENS + 1, len(edges))) if text[edges[j] - 1].isalnum())
 
 
 class SpanModel:
@@ -133,19 +152,23 @@ class SpanModel:
     def best_spans(self, text: str, start: int, end: int) -> list[Span]:
         """The highest-scoring segmentation of one stretch."""
         edges, segments = _segments(text, start, end)
-        closing = defaultdict(list)
+        # Segments come by their start, so a start's best score is final when its first segment arrives.
+        best, came, done = [0.0] + [-math.inf] * (len(edges) - 1), [None] * len(edges), 0
+
+        def settle(last: int) -> None:
+            nonlocal done
+            while done < last:
+                done += 1
+                if best[done - 1] >= best[done]:
+                    best[done], came[done] = best[done - 1], None
+
         for i, j, features in segments:
+            settle(i)
             scores = self._scores(features)
             kind = max(range(len(KINDS)), key=scores.__getitem__)
-            closing[j].append((scores[kind], i, kind))
-        best, came = [0.0], [None]
-        for j in range(1, len(edges)):
-            score, step = best[j - 1], None
-            for gain, i, kind in closing[j]:
-                if best[i] + gain > score:
-                    score, step = best[i] + gain, (i, kind)
-            best.append(score)
-            came.append(step)
+            if best[i] + scores[kind] > best[j]:
+                best[j], came[j] = best[i] + scores[kind], (i, kind)
+        settle(len(edges) - 1)
         found, j = [], len(edges) - 1
         while j > 0:
             if came[j] is None:
@@ -162,6 +185,7 @@ class SpanModel:
         prepared = []
         for text, stretch, truth in examples:
             edges, segments = _segments(text, *stretch)
+            segments = list(segments)
             prepared.append((len(edges), segments, truth and [
                 n for n, (i, j, _) in enumerate(segments) if (edges[i], edges[j]) == truth[:2]], truth))
         squares: dict[str, list[float]] = {}
@@ -250,13 +274,9 @@ def fitted_model() -> SpanModel:
 def find_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and all spans with those the field adds, both in order."""
     base = pattern_spans(text or "")
-    found, last = list(base), -1
-    for start, end in sorted(_candidates(text or "")):
-        if start < last or any(a < end and start < b for a, b, _ in base):
-            continue
-        added = model.best_spans(text, start, end)
-        found += added
-        last = end if added else last
+    found = list(base)
+    for start, end in _open_stretches(text or "", base):
+        found += model.best_spans(text, start, end)
     return base, sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

@@ -49,6 +49,17 @@ def test_field_finds_loose_spellings_and_leaves_other_numbers():
     assert right > 0.93 * len(fresh), right
 
 
+def test_loose_spellings_beside_matches_and_in_long_lists():
+    model = pd.fitted_model()
+    # The addresses and numbers are made up for the test.
+    for text, spans in [("call (555) 123-4567, +1 (555) 010-0199", "phone:5:19,phone:21:38"),
+                        ("+1 (555) 010-0199, (555) 123-4567", "phone:0:17,phone:19:33"),
+                        ("555-123-4567, 10.0.0.1, 555-123-4568", "phone:0:12,ip:14:22,phone:24:36")]:
+        assert pd.listed(pd.find_spans(text, model)[1]) == spans
+    numbers = ", ".join([f"({i}55) 123-456{i}" for i in range(1, 10)] * 5)
+    assert pd.masked(numbers, pd.find_spans(numbers, model)[1]) == ", ".join(["<PHONE>"] * 45)
+
+
 def test_table(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "é a@b.cd or jo (at) mail (dot) org!", 1), (4, "1" * 200_000, 1),
                                   (4, "a" * 200_000 + "@", 1)], "doc_id bigint, text string, spans int")
