@@ -3,10 +3,10 @@
 A page is read into a tree of elements.  What is never main text goes by its
 tag or by the words of its class and id (menus, adverts, notices, reader
 comments and the like).  What a site repeats on its pages goes by counting:
-every container's subtree is hashed, Spark counts the pages of a host that
-hold it, and subtrees found on many of them are deleted from all.  Headings
-and paragraphs that stand directly in an article are text, not template, so
-copied articles keep theirs.
+every container's subtree is hashed, Spark counts the distinct articles of a
+host that stand beside it, and subtrees found with many of them are deleted
+from all pages.  Pages with the same article text count once, so an article
+that a site publishes many times keeps its text.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ledgerscope.llm.batches import map_rows
 from ledgerscope.operators.components import with_key_value
 from ledgerscope.operators.rounds import saved
 
-#: A subtree is a template when it is on this many pages of its host, and on this share of them.
+#: A subtree is a template when it is on pages with this many distinct articles of its host, and on this share of them.
 MIN_PAGES, MIN_SHARE = 5, 0.2
 #: Elements nested deeper than this count as text of the element at this depth.
 MAX_DEPTH = 250
@@ -113,12 +113,13 @@ def _hash(element: Element, seen: dict[int, int]) -> int:
     return value
 
 
-def container_hashes(page: str | None) -> list[int]:
-    """Hashes of the containers that hold text and aren't already left out by rule."""
+def article_and_containers(page: str | None) -> tuple[int, list[int]]:
+    """Hash of the main text, and those of the containers that hold text and aren't already left out by rule."""
     root = parse(page)
     seen: dict[int, int] = {}
     _hash(root, seen)
-    return sorted({seen[id(e)] for e in _text_elements(root, False) if id(e) in seen})
+    article = xxhash.xxh64_intdigest(_text_of(root, {}, frozenset()).encode("utf-8", "surrogatepass"))
+    return article - (1 << 63), sorted({seen[id(e)] for e in _text_elements(root, False) if id(e) in seen})
 
 
 def _left_out(element: Element, in_article: bool) -> bool:
@@ -142,6 +143,10 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
     seen: dict[int, int] = {}
     if templates:
         _hash(root, seen)
+    return _text_of(root, seen, templates)
+
+
+def _text_of(root: Element, seen: dict[int, int], templates: frozenset[int]) -> str:
     elements = list(_text_elements(root, False))
     tops = next((found for tag in ("article", "main") if (found := [e for e in elements if e.tag == tag])), [root])
     within = {id(inner) for top in tops for inner in _text_elements(top, True)}
@@ -174,24 +179,25 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                       min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
-    Templates are counted per host over all pages; pages without a readable
-    host share one.  Null pages and pages without main text have empty text.
+    Templates are counted per host over its distinct article texts; pages
+    without a readable host share one.  Null pages and pages without main text have empty text.
     Rows that share an id lose the templates of both; rows without an id lose
     none.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1), F.lit("")))
     kind = pages.schema[id_col].dataType.simpleString()
     found = saved(map_rows(pages.select(F.col(id_col).alias("id"), host.alias("host"), html_col), ["id", "host", html_col],
-                           f"id {kind}, host string, hashes array<bigint>", lambda ids, hosts, texts: (
-                               ids, hosts, [container_hashes(text) for text in texts])), "page-subtrees")
-    sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages)
-    subtrees = found.filter(F.col("id").isNotNull()).select("id", "host", F.explode("hashes").alias("hash")).select(
-        "id", F.struct("host", "hash").alias("subtree"))
-    counted = subtrees.groupBy("subtree").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
+                           f"id {kind}, host string, article bigint, hashes array<bigint>", lambda ids, hosts, texts: (
+                               ids, hosts, *zip(*map(article_and_containers, texts)))), "page-subtrees")
+    sizes = found.groupBy("host").agg(F.count_distinct("article").alias("pages")).filter(F.col("pages") >= min_pages)
+    subtrees = found.filter(F.col("id").isNotNull()).select("id", "host", "article", F.explode("hashes").alias("hash")).select(
+        "id", "article", F.struct("host", "hash").alias("subtree"))
+    counted = subtrees.groupBy("subtree").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("article").alias("articles")
+                                              ).filter(F.col("articles") >= min_pages)
     templates = saved(counted.join(sizes, counted["subtree.host"] == sizes["host"]).filter(
-        F.col("n") >= F.col("pages") * min_share).select("subtree", "n", F.lit(True).alias("template")), "site-templates")
+        F.col("articles") >= F.col("pages") * min_share).select("subtree", "n", F.lit(True).alias("template")), "site-templates")
     total = templates.agg(F.sum("n")).first()[0] or 0
-    of_page = with_key_value(subtrees, templates, "subtree", "template", total).groupBy("id").agg(
+    of_page = with_key_value(subtrees.drop("article"), templates, "subtree", "template", total).groupBy("id").agg(
         F.collect_set("subtree.hash").alias("templates"))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
 

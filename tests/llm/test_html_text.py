@@ -39,6 +39,15 @@ def test_templates(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_copied_articles_keep_their_text(spark):
+    copied = "<article><h1>Head</h1><div><p>body</p><table><tr><td>cell</table></div></article>"
+    rows = [(i, f"http://a.example/{i}", f"<div>page {i}</div>{copied}") for i in range(30)]
+    rows += [(100 + i, f"http://a.example/{i}", f"<article><p>text {i}</p><div>rules</div></article>") for i in range(10)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Head\n\nbody\n\ncell" for i in range(30)} | {
+        100 + i: f"text {i}" for i in range(10)}
+
+
 def test_whole_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     for row in extract_main_text(pages).join(pages.select("page_id", "html"), "page_id").collect():
