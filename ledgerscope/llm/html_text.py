@@ -24,8 +24,9 @@ from ledgerscope.llm.batches import map_rows
 from ledgerscope.operators.components import with_key_value
 from ledgerscope.operators.rounds import saved
 
-#: A subtree is a template when it is on pages with this many distinct articles of its host, and on this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.2
+#: A subtree is a template when it is beside this many distinct articles of its host, and beside the square root of
+#: their number: chance repeats need more on a large host, but what one section of it repeats still goes.
+MIN_PAGES = 5
 #: Elements nested deeper than this count as text of the element at this depth.
 MAX_DEPTH = 250
 
@@ -176,7 +177,7 @@ def _text_of(root: Element, seen: dict[int, int], templates: frozenset[int]) ->
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+                      min_pages: int = MIN_PAGES) -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
     Templates are counted per host over its distinct article texts; pages
@@ -195,7 +196,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     counted = subtrees.groupBy("subtree").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("article").alias("articles")
                                               ).filter(F.col("articles") >= min_pages)
     templates = saved(counted.join(sizes, counted["subtree.host"] == sizes["host"]).filter(
-        F.col("articles") >= F.col("pages") * min_share).select("subtree", "n", F.lit(True).alias("template")), "site-templates")
+        F.col("articles") >= F.sqrt("pages")).select("subtree", "n", F.lit(True).alias("template")), "site-templates")
     total = templates.agg(F.sum("n")).first()[0] or 0
     of_page = with_key_value(subtrees.drop("article"), templates, "subtree", "template", total).groupBy("id").agg(
         F.collect_set("subtree.hash").alias("templates"))

@@ -48,6 +48,13 @@ def test_copied_articles_keep_their_text(spark):
         100 + i: f"text {i}" for i in range(10)}
 
 
+def test_template_of_one_section_of_a_large_host(spark):
+    rows = [(i, "http://a.example", f"<article><p>text {i}</p>{'<div>rules</div>' * (i < 60)}{'<div>thanks</div>' * (i % 100 == 0)}"
+             "</article>") for i in range(1000)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"text {i}" + "\n\nthanks" * (i % 100 == 0) for i in range(1000)}
+
+
 def test_whole_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     for row in extract_main_text(pages).join(pages.select("page_id", "html"), "page_id").collect():
