@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import decontaminate, language_id, personal_data, pieces, simhash
+from ledgerscope.operators.components import with_key_value
 from ledgerscope.operators.rounds import saved
 from ledgerscope.sources.tables import table_path
 
@@ -30,10 +31,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate class."""
-    copies = simhash.near_duplicates(docs, shingle_words=4, max_bits=4).filter(
-        F.col("component_id") != F.col("doc_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate class, the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may repeat or be null.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(rows.select("_row", "text"), "_row", shingle_words=4, max_bits=4)
+    members = saved(found.join(rows.select("_row", "doc_id"), "_row").select("_row", "doc_id", "component_id"),
+                    "near-duplicate-classes")
+    kept = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("kept"),
+        F.count(F.lit(1)).alias("n")).filter("n > 1")
+    total = kept.agg(F.sum("n")).first()[0] or 0
+    copies = with_key_value(members, kept, "component_id", "kept", total).filter(F.col("_row") != F.col("kept"))
+    return rows.join(copies.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, sf001, scratch
             kept = table.filter("doc_id = 1000000004").first()
             assert kept.text == "Write to the man of that house: <EMAIL> and be there" and kept.n_chars == len(kept.text)
     assert table.filter("not exact").count() == 0 and table.count() > 200
+
+
+def test_one_row_of_each_class_stays(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(80)) for word in ("red", "sea", "oak"))
+    rows = [(None, one), (7, one), (7, one), (5, two), (5, three), (6, two), (None, "a b c d e"), (None, "a b c d e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, one), (5, two), (5, three), (None, "a b c d e")], key=str)
