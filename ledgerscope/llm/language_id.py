@@ -30,10 +30,10 @@ from ledgerscope.llm.batches import map_rows
 SAMPLE_PER_LANGUAGE = 300
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
-_BUCKETS = 1 << 18
-#: Letters of a word that features see; longer words keep their first 16 and last 8.
+#: Letters of a word; a longer run, as in scripts without spaces, is read as several words.
 _LETTERS = 24
+_WORD = re.compile(rf"[^\W\d_]{{1,{_LETTERS}}}")
+_BUCKETS = 1 << 18
 _BLOCK = 128
 #: Words whose scores a worker keeps.
 _KEPT_WORDS = 500_000
@@ -49,8 +49,7 @@ def has_letter(text: str | None) -> bool:
 
 def _features(words: Sequence[str]) -> np.ndarray:
     """Hashed features of each word, one row per word; bucket 0 pads."""
-    short = [w if len(w) <= _LETTERS else w[:16] + w[-8:] for w in words]
-    letters = np.array(short, f"U{_LETTERS}").view(np.uint32).reshape(len(words), _LETTERS).astype(np.uint64)
+    letters = np.array(words, f"U{_LETTERS}").view(np.uint32).reshape(len(words), _LETTERS).astype(np.uint64)
     sizes = (letters > 0).sum(1)
     marked = np.zeros((len(words), _LETTERS + 2), np.uint64)
     marked[:, 0] = 1

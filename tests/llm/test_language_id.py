@@ -27,6 +27,14 @@ def test_marginals_equal_the_sum_over_all_labellings(block, monkeypatch):
         at += length
 
 
+def test_every_letter_of_a_long_run_is_labelled():
+    model = li.fit(["abab baba abba " * 20, "xyxy yxyx xyyx " * 20], ["a", "x"])
+    run = "abba" * 10 + "xyyx" * 60 + "abba" * 10
+    labels = model.label_words(run)
+    assert "".join(word for word, _ in labels) == run
+    assert model.shares([run])[0].argmax() == model.languages.index("x")
+
+
 def test_held_out_documents_and_odd_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
