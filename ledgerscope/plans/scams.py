@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.parsing import epoch_day, parse_decimal
+from ledgerscope.operators.asof import join_latest_before
+from ledgerscope.operators.dedup import first_per_key
 from ledgerscope.operators.joins import address_copies, pairing_join
 from ledgerscope.operators.ranking import top_k
+from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_scams, valid_transactions
 from ledgerscope.plans.sql_common import VALID_SCAMS, day_of, dec, valid_tx
 
@@ -156,6 +159,25 @@ def scam_first_payment_lag(tx: DataFrame, scams: DataFrame, reports: DataFrame)
     return first.join(reported, "scam_id").withColumn("lag_days", F.datediff("reported_on", "first_paid"))
 
 
+def payments_after_report(tx: DataFrame, scams: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every payment to a scam address with the latest report of that address on an earlier day.
+
+    One row per transaction hash.  The report's day, scam id and age in days
+    are null for payments that no report had warned of.
+    """
+    def valid_id(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("scam_id", parse_decimal("id")).filter(F.col("scam_id").isNotNull())
+
+    listed = valid_id(scams).select("address").distinct()
+    paid = pairing_join(_paying(tx), listed, "to_address", "address", bound=scams).select(
+        "hash", "from_address", "to_address", "value", "block_time", epoch_day("epoch").alias("day"))
+    payments = saved(first_per_key(paid, ["hash"], ["block_time"]), "scam-payments")
+    events = valid_id(reports).select(F.col("address").alias("to_address"), F.col("reported_on").alias("day"), "scam_id")
+    return join_latest_before(payments, events, "to_address", "day", ["scam_id"]).select(
+        "hash", "from_address", "to_address", "value", "block_time", F.col("event_step").alias("reported_on"), "scam_id",
+        F.datediff("day", "event_step").alias("days_since"))
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 _PAIRS = f"""(SELECT t.hash, t.from_address, t.to_address, t.v AS value, t.block_time, t.month,
@@ -233,3 +255,14 @@ SELECT scam_id, {day_of('epoch')} AS first_paid, reported_on,
        CAST(date_diff('day', {day_of('epoch')}, reported_on) AS INTEGER) AS lag_days
 FROM p JOIN r USING (scam_id) WHERE reported_on IS NOT NULL
 """
+
+PAYMENTS_AFTER_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (hash) hash, from_address, to_address, v AS value, block_time, {day_of('epoch')} AS day
+           FROM {valid_tx('v', 'g', 'epoch')} t
+           WHERE to_address IN (SELECT address FROM scams WHERE {dec('id')} IS NOT NULL) ORDER BY hash, block_time),
+     r AS (SELECT address, reported_on, min({dec('id')}) AS scam_id FROM scam_reports
+           WHERE {dec('id')} IS NOT NULL AND reported_on IS NOT NULL GROUP BY 1, 2)
+SELECT hash, from_address, to_address, value, block_time, reported_on, scam_id,
+       CAST(day - reported_on AS INTEGER) AS days_since
+FROM p ASOF LEFT JOIN r ON p.to_address = r.address AND p.day > r.reported_on
+"""

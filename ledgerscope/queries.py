@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
-from ledgerscope.plans import (activity, approx, blocks, contracts, graph, ingest, jobs, quality, refresh, scams,
+from ledgerscope.plans import (activity, approx, blocks, clones, contracts, graph, ingest, jobs, quality, refresh, scams,
                                trace)
 from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import delimited, object_store
 from ledgerscope.sources.tables import Ledger
+from ledgerscope.streaming import bursts
 from ledgerscope.streaming import jobs as sjobs
 from ledgerscope.streaming.sources import stream_table
 
@@ -615,3 +616,20 @@ def monthly_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
     refresh.publish_figures(typed, f"{out}/figures")
     merged = ingest.merge_export_job(typed, ledger.tx_export_lines, f"{out}/after", f"{out}/rejected-lines")
     return refresh.refresh_figures(f"{out}/figures", typed, merged, ledger.tx_export_lines)
+
+
+def payments_after_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment to a scam address: the latest report of the address before it, if any had warned."""
+    return scams.payments_after_report(*_tx_scams(spark, root), Ledger(spark, root).table("scam_reports"))
+
+
+def sender_session_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender: runs of payments at most a day apart, kept up to date over streamed transactions."""
+    out, checkpoint = _stream_folders(spark, "sender-bursts")
+    bursts.start_sender_bursts(stream_table(spark, root, "transactions"), out, checkpoint, available_now=True).awaitTermination()
+    return bursts.read_sender_bursts(spark, out)
+
+
+def bytecode_near_clones(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract with nearly equal bytecode elsewhere: its family and the family's size."""
+    return clones.bytecode_near_clones(Ledger(spark, root).contracts)

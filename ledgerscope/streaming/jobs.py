@@ -24,7 +24,7 @@ from ledgerscope.operators.validate import valid_scams, valid_transactions
 from ledgerscope.plans.activity import MONTHLY_TX_COUNT_SQL
 from ledgerscope.plans.ingest import PARSE_EXPORT_LINES_SQL, parse_export_lines, rejected_export_lines
 from ledgerscope.schemas import TABLES
-from ledgerscope.streaming.sinks import appended_rows, batch_writer, latest_rows
+from ledgerscope.streaming.sinks import appended_rows, batch_writer, latest_rows, run_stream
 
 PARSED_COLUMNS = ["file_name", "line_no", "hash", "nonce", "block_number", "transaction_index", "from_address",
                   "to_address", "value", "gas", "gas_price", "block_time", "month"]
@@ -32,12 +32,6 @@ REJECTED_COLUMNS = ["file_name", "line_no", "reason", "field_count"]
 ALERT_COLUMNS = ["hash", "scam_id", "to_address", "value", "block_time", "category"]
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 def start_export_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
     """Parse streamed export lines; append transactions and quarantined lines per batch.
@@ -55,7 +49,7 @@ def start_export_ingest(lines: DataFrame, table_path: str, quarantine_path: str,
         finally:
             batch.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def _empty_schema(spark: SparkSession, build, *tables: str):
@@ -76,7 +70,7 @@ def start_monthly_tx_count(tx: DataFrame, out_path: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
     """Monthly counts of valid transactions (value and time), updated as rows arrive."""
     counts = _monthly_counts(tx)
-    return _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)),
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)),
                 checkpoint, available_now)
 
 
@@ -105,7 +99,7 @@ def start_scam_alerts(tx: DataFrame, scams: DataFrame, out_path: str, checkpoint
     check; the de-duplication state holds one key per alert emitted.
     """
     unique = _alerts(tx, scams).dropDuplicates(["hash", "scam_id"])
-    return _run(unique.writeStream.outputMode("append").foreachBatch(batch_writer(out_path)),
+    return run_stream(unique.writeStream.outputMode("append").foreachBatch(batch_writer(out_path)),
                 checkpoint, available_now)
 
 
@@ -125,7 +119,7 @@ def start_miner_hourly_blocks(blocks: DataFrame, out_path: str, checkpoint: str,
                               available_now: bool = False) -> StreamingQuery:
     """Distinct blocks and gas used per miner and UTC hour, updated as blocks arrive."""
     hourly = _hourly(blocks.filter(F.col("number").isNotNull()).dropDuplicates(["number"]))
-    return _run(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)),
+    return run_stream(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)),
                 checkpoint, available_now)
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerscope.sources.json_report import filesystem_of
@@ -51,11 +52,20 @@ def appended_rows(spark: SparkSession, path: str, columns: Sequence[str], schema
 
 
 def latest_rows(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str],
-                schema: StructType) -> DataFrame:
-    """Per key, the row from the latest batch of an update-mode stream."""
+                schema: StructType, before: int | None = None) -> DataFrame:
+    """Per key, the row from the latest batch of an update-mode stream, or the latest one ``before`` a batch."""
     if not _written(spark, path):
         return spark.createDataFrame([], schema).select(*columns)
     log = _read_log(spark, path, schema)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
     values = [c for c in columns if c not in key]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
+
+
+def run_stream(stream_writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start the stream: over what is there now, or every 30 seconds."""
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

@@ -19,6 +19,7 @@ CASES = [
     (queries.scam_status_proceeds, S.SCAM_STATUS_PROCEEDS_SQL),
     (queries.shared_scam_addresses, S.SHARED_SCAM_ADDRESSES_SQL),
     (queries.scam_outflows, S.SCAM_OUTFLOWS_SQL),
+    (queries.payments_after_report, S.PAYMENTS_AFTER_REPORT_SQL),
 ]
 
 
