@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
-from ledgerscope.plans import (activity, approx, blocks, clones, contracts, graph, ingest, jobs, quality, refresh, scams,
-                               trace)
+from ledgerscope.plans import (activity, approx, blocks, clones, contracts, graph, ingest, jobs, network, quality,
+                               refresh, scams, trace)
 from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import delimited, object_store
 from ledgerscope.sources.tables import Ledger
@@ -633,3 +633,13 @@ def sender_session_bursts(spark: SparkSession, root: str) -> DataFrame:
 def bytecode_near_clones(spark: SparkSession, root: str) -> DataFrame:
     """Per contract with nearly equal bytecode elsewhere: its family and the family's size."""
     return clones.bytecode_near_clones(Ledger(spark, root).contracts)
+
+
+def address_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: distinct counterparties and the depth (k-core) at which it sits in the payment network."""
+    return network.address_core_numbers(_tx(spark, root))
+
+
+def payment_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: circles of payments over three addresses that it takes part in."""
+    return network.payment_triangles(_tx(spark, root))
