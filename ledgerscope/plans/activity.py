@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.parsing import epoch_day
 from ledgerscope.operators.dedup import first_per_key
+from ledgerscope.operators.medians import exact_medians
 from ledgerscope.operators.ranking import top_k
+from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.sql_common import day_of, valid_tx
 
@@ -197,6 +199,19 @@ def address_monthly_statements(tx: DataFrame) -> DataFrame:
     return months.withColumn("balance", (F.sum("received").over(so_far) - F.sum("sent").over(so_far)).cast("decimal(38,0)"))
 
 
+def monthly_exact_medians(tx: DataFrame) -> DataFrame:
+    """Exact median value and gas price per UTC month, each over its own valid numbers.
+
+    With an even number of rows, the lower one of the two in the middle.
+    """
+    measures = ("value", "gas_price")
+    numbers = valid_transactions(tx, "block_timestamp").select("month", F.inline(F.array(*(
+        F.struct(F.lit(name).alias("measure"), F.col(name).alias("number")) for name in measures))))
+    found = exact_medians(saved(numbers.filter("number is not null"), "monthly-numbers"), ["month", "measure"], "number")
+    return found.groupBy("month").agg(*(
+        F.max(F.when(F.col("measure") == name, F.col("number"))).alias(f"median_{name}") for name in measures))
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 MONTHLY_TX_COUNT_SQL = f"""
@@ -300,3 +315,10 @@ WITH t AS (SELECT DISTINCT hash, from_address, to_address, v, month FROM {valid_
            FROM e GROUP BY address, month)
 SELECT *, sum(received - sent) OVER (PARTITION BY address ORDER BY month) AS balance FROM m
 """
+
+MONTHLY_EXACT_MEDIANS_SQL = f"""
+WITH t AS (SELECT month, v, gp FROM {valid_tx('epoch')})
+SELECT month, list_sort(list(v) FILTER (v IS NOT NULL))[(count(v) + 1) // 2] AS median_value,
+       list_sort(list(gp) FILTER (gp IS NOT NULL))[(count(gp) + 1) // 2] AS median_gas_price
+FROM t GROUP BY month HAVING count(v) + count(gp) > 0
+"""

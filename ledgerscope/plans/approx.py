@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.joins import frequent_items
+from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.activity import ALL_FIELDS
 from ledgerscope.plans.sql_common import valid_tx
@@ -20,6 +21,9 @@ from ledgerscope.plans.sql_common import valid_tx
 #: log2 of the HyperLogLog register count (relative error about 1.6%).
 HLL_LG_K = 12
 
+#: log2 of the theta sketches' entries (error about 0.3% of the senders compared).
+SHARED_LG_ENTRIES = 17
+
 #: Estimates below this are replaced by exact counts.
 EXACT_BELOW = 2000
 
@@ -45,6 +49,26 @@ def monthly_distinct_senders_approx(tx: DataFrame) -> DataFrame:
         F.coalesce("_re", "_r").cast("double").alias("receivers_est"))
 
 
+def returning_senders_matrix(tx: DataFrame, lg_entries: int = SHARED_LG_ENTRIES) -> DataFrame:
+    """Estimated number of senders that any two months have in common.
+
+    Every month gets one theta sketch, and each pair of sketches is
+    intersected.  The error is about the number of senders in either month,
+    divided by the square root of the sketch's entries; months with fewer
+    senders than entries are exact.  Sketches are first built over disjoint
+    parts of the addresses, so no task merges all partial sketches of a month.
+    """
+    valid = valid_transactions(tx, "value", "block_timestamp")
+    parts = valid.groupBy("month", F.pmod(F.xxhash64("from_address"), F.lit(64)).alias("_part")).agg(
+        F.theta_sketch_agg("from_address", lg_entries).alias("_sketch"))
+    months = saved(parts.groupBy("month").agg(F.theta_union_agg("_sketch", lg_entries).alias("_sketch")), "sender-sketches")
+    earlier = months.select(F.col("month").alias("month_a"), F.col("_sketch").alias("_a"))
+    # As many rows as there are calendar months, of at most 16 bytes an entry.
+    later = F.broadcast(months.select(F.col("month").alias("month_b"), F.col("_sketch").alias("_b")))
+    return earlier.join(later, F.col("month_a") < F.col("month_b")).select(
+        "month_a", "month_b", F.theta_sketch_estimate(F.theta_intersection("_a", "_b")).cast("bigint").alias("shared_senders"))
+
+
 def monthly_gas_price_quantiles_approx(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of gas price per UTC month.
 
@@ -114,3 +138,13 @@ WITH t AS (SELECT hash, month, gp, CAST(gp AS DOUBLE) AS x FROM {valid_tx('gp',
 SELECT t.hash, t.month, t.gp AS gas_price, (t.x - s.m) / s.sd AS z
 FROM t JOIN s ON t.month = s.month WHERE s.sd > 0 AND (t.x - s.m) / s.sd > 5
 """
+
+#: Exact figures, which the estimates meet while months have few senders.
+RETURNING_SENDERS_MATRIX_SQL = f"""
+WITH s AS (SELECT DISTINCT month, from_address FROM {valid_tx('v', 'epoch')}),
+     m AS (SELECT DISTINCT month FROM s),
+     p AS (SELECT a.month AS month_a, b.month AS month_b, count(*) AS n
+           FROM s a JOIN s b ON a.from_address = b.from_address AND a.month < b.month GROUP BY 1, 2)
+SELECT a.month AS month_a, b.month AS month_b, coalesce(n, 0) AS shared_senders
+FROM m a JOIN m b ON a.month < b.month LEFT JOIN p ON p.month_a = a.month AND p.month_b = b.month
+"""

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.parsing import epoch_month
 from ledgerscope.operators.joins import address_copies, fits_broadcast, pairing_join
 from ledgerscope.operators.ranking import top_k, top_k_per_group
+from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.sql_common import month_of, valid_tx
 
@@ -204,6 +206,47 @@ def contract_lifetime_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame
     return contracts.select("address").distinct().join(months, "address", "left").fillna(0, ["active_months"])
 
 
+def activity_cube(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Rows and value by month, kind of recipient and ERC20 flag, with every subtotal.
+
+    A null stands for all values of its column.  Transactions are first
+    totalled per recipient and month, so the contracts meet one row for each.
+    """
+    flags = contracts.filter(F.col("address").isNotNull()).groupBy("address").agg(
+        F.coalesce(F.bool_or("is_erc20"), F.lit(False)).alias("_token"))
+    totals = valid_transactions(tx, "value", "block_timestamp").groupBy("month", "to_address").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("value").alias("_value"))
+    kind = F.when(F.col("to_address").isNull(), "creation").when(F.col("_token").isNotNull(), "contract").otherwise("transfer")
+    marked = totals.join(flags, totals["to_address"] == flags["address"], "left").select(
+        "month", kind.alias("kind"), F.coalesce("_token", F.lit(False)).alias("is_token"), "_rows", "_value")
+    return marked.cube("month", "kind", "is_token").agg(
+        F.sum("_rows").alias("tx_count"), F.sum("_value").cast(DEC).alias("total_value"))
+
+
+def contracts_used_together(tx: DataFrame, contracts: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Sets of two or more contracts that at least ``min_percent`` percent of contract users all use.
+
+    Columns: ``contracts`` (ascending), ``senders`` and ``share``.  Contracts
+    that too few senders use can be in no such set and are dropped first, so
+    a sender that uses everything has a short list all the same.
+    """
+    pairs = valid_transactions(tx, "value", "block_timestamp").filter(
+        F.col("from_address").isNotNull() & F.col("to_address").isNotNull()).select("from_address", "to_address").distinct()
+    used = saved(pairing_join(pairs, contracts.select("address").distinct(), "to_address", "address", bound=contracts).select(
+        "from_address", "address"), "contract-users")
+    users = used.agg(F.count_distinct("from_address")).first()[0]
+    popular = used.groupBy("address").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") * 100 >= users * min_percent)
+    baskets = saved(used.join(popular.select("address"), "address").groupBy("from_address").agg(
+        F.collect_set("address").alias("items")).filter(F.size("items") > 1).select("items"), "contract-sets")
+    rows, needed = baskets.count(), -(-users * min_percent // 100)
+    if rows < max(needed, 1):
+        return tx.sparkSession.createDataFrame([], "contracts array<string>, senders bigint, share double")
+    # Half a row below the limit, so that rounding can't raise it.
+    sets = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / rows).fit(baskets).freqItemsets
+    return sets.filter(F.size("items") > 1).select(
+        F.array_sort("items").alias("contracts"), F.col("freq").alias("senders"), (F.col("freq") / users).alias("share"))
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 _COPIES = "(SELECT address, count(*) AS copies FROM contracts WHERE address IS NOT NULL GROUP BY address)"
@@ -322,3 +365,11 @@ SELECT c.address, min(month) AS first_month, max(month) AS last_month, count(DIS
 FROM (SELECT DISTINCT address FROM contracts) c LEFT JOIN {valid_tx('v', 'epoch')} t ON t.to_address = c.address
 GROUP BY c.address
 """
+
+ACTIVITY_CUBE_SQL = f"""
+WITH c AS (SELECT address, coalesce(bool_or(is_erc20), FALSE) AS token FROM contracts GROUP BY address),
+     t AS (SELECT month, CASE WHEN to_address IS NULL THEN 'creation' WHEN address IS NULL THEN 'transfer' ELSE 'contract' END
+                  AS kind, coalesce(token, FALSE) AS is_token, v
+           FROM {valid_tx('v', 'epoch')} x LEFT JOIN c ON x.to_address = c.address)
+SELECT month, kind, is_token, count(*) AS tx_count, sum(v) AS total_value FROM t GROUP BY CUBE (month, kind, is_token)
+"""

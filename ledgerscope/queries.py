@@ -643,3 +643,23 @@ def address_core_numbers(spark: SparkSession, root: str) -> DataFrame:
 def payment_triangles(spark: SparkSession, root: str) -> DataFrame:
     """Per address: circles of payments over three addresses that it takes part in."""
     return network.payment_triangles(_tx(spark, root))
+
+
+def monthly_exact_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median value and gas price per UTC month."""
+    return activity.monthly_exact_medians(_tx(spark, root))
+
+
+def returning_senders_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of senders that any two months have in common."""
+    return approx.returning_senders_matrix(_tx(spark, root))
+
+
+def activity_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and value by month, kind of recipient and token flag, with every subtotal."""
+    return contracts.activity_cube(*_tx_contracts(spark, root))
+
+
+def contracts_used_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of contracts that at least one percent of all contract users use together."""
+    return contracts.contracts_used_together(*_tx_contracts(spark, root))
