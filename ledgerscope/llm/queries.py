@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import (decontaminate, hard_negatives, html_text, language_id, licenses, passages, personal_data,
+from ledgerscope.llm import (decontaminate, html_text, language_id, licenses, passages, personal_data,
                              pieces, quality, sharding, simhash, token_files, whitening)
 from ledgerscope.session import scratch_root
 from ledgerscope.sources.tables import table_path
@@ -87,13 +87,6 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return licenses.find_licenses(_read(spark, root, "documents"))
 
 
-def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Hard negatives of every hundredth vector.  Every seventh label is moved on by one, as wrongly labelled data."""
-    vectors = _read(spark, root, "embeddings").withColumn(
-        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
-    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
-
-
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every vector on the first 32 principal components, scaled to unit variance; one row per component."""
     rows = whitening.whiten(_read(spark, root, "embeddings"), components=32)
