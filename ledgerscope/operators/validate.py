@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.parsing import (
     epoch_month,
     epoch_time,
+    is_integer_text,
     parse_decimal,
     parse_epoch,
     parse_long,
@@ -31,7 +32,8 @@ def typed(tx: DataFrame) -> DataFrame:
     value, gas and gas_price become decimal(38,0) (null when not integer
     text), gas_long the gas when it also fits 64 bits, epoch the
     block_timestamp in seconds, block_time its timestamp and month the first
-    day of its UTC month.
+    day of its UTC month.  All three are null for times outside the calendar,
+    such as milliseconds; timed is only null where the text is no integer.
     """
     epoch = parse_epoch("block_timestamp")
     parsed = {
@@ -41,13 +43,15 @@ def typed(tx: DataFrame) -> DataFrame:
     }
     columns = [parsed[c].alias(c) if c in parsed else F.col(c) for c in tx.columns]
     return tx.select(*columns, epoch.alias("epoch"), parse_long("gas").alias("gas_long"),
-                     epoch_time(epoch).alias("block_time"), epoch_month(epoch).alias("month"))
+                     epoch_time(epoch).alias("block_time"), epoch_month(epoch).alias("month"),
+                     F.when(is_integer_text("block_timestamp"), True).alias("timed"))
 
 
 def require(df: DataFrame, *fields: str) -> DataFrame:
     """Keep rows whose parsed fields are all present.
 
-    ``block_timestamp`` stands for its parsed form ``epoch``.
+    ``block_timestamp`` stands for its parsed form ``epoch``.  Reports that
+    need no month name ``timed`` instead, and so keep rows with any integer time.
     """
     cond = F.lit(True)
     for name in fields:

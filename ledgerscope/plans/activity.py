@@ -19,6 +19,8 @@ from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.sql_common import day_of, valid_tx
 
 ALL_FIELDS = ("value", "gas", "gas_price", "block_timestamp")
+#: The same for reports that need no month.
+UNDATED_FIELDS = ("value", "gas", "gas_price", "timed")
 
 
 def monthly_value_and_count(tx: DataFrame) -> DataFrame:
@@ -91,8 +93,11 @@ def rolling_30day_tx_count(tx: DataFrame) -> DataFrame:
 
 
 def whale_transfers(tx: DataFrame, threshold_wei: int = 10**21) -> DataFrame:
-    """Valid transactions moving at least ``threshold_wei`` (default 1,000 ether)."""
-    valid = valid_transactions(tx, *ALL_FIELDS)
+    """Valid transactions moving at least ``threshold_wei`` (default 1,000 ether).
+
+    ``block_time`` is null for times outside the calendar.
+    """
+    valid = valid_transactions(tx, *UNDATED_FIELDS)
     return valid.filter(F.col("value") >= F.lit(str(threshold_wei)).cast("decimal(38,0)")).select(
         "hash", "from_address", "to_address", "value", "block_time")
 
@@ -106,7 +111,7 @@ def monthly_distinct_senders(tx: DataFrame) -> DataFrame:
 
 def top_senders_by_value(tx: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` senders moving the most value, ties by address."""
-    valid = valid_transactions(tx, *ALL_FIELDS)
+    valid = valid_transactions(tx, *UNDATED_FIELDS)
     totals = valid.groupBy("from_address").agg(F.sum("value").alias("total_value"),
                                                F.count(F.lit(1)).alias("tx_count"))
     ranked = top_k(totals, k, [F.col("total_value").desc(), F.col("from_address").asc()])
@@ -119,7 +124,7 @@ def top_recipients_by_count(tx: DataFrame, k: int = 20) -> DataFrame:
     Contract creations (null recipient) count in the total only.  The total
     is a scalar subquery, evaluated once and inlined into the projection.
     """
-    valid = valid_transactions(tx, *ALL_FIELDS)
+    valid = valid_transactions(tx, *UNDATED_FIELDS)
     total = valid.agg(F.count(F.lit(1))).scalar()
     counts = valid.filter(F.col("to_address").isNotNull()).groupBy("to_address").agg(
         F.count(F.lit(1)).alias("tx_count"))

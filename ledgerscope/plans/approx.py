@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerscope.operators.joins import frequent_items
 from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_transactions
-from ledgerscope.plans.activity import ALL_FIELDS
+from ledgerscope.plans.activity import ALL_FIELDS, UNDATED_FIELDS
 from ledgerscope.plans.sql_common import valid_tx
 
 #: log2 of the HyperLogLog register count (relative error about 1.6%).
@@ -97,7 +97,7 @@ def heavy_hitter_recipients_approx(tx: DataFrame, min_share: float = 0.01,
     threshold and none far below it.  Rows without a recipient count in the
     total only.
     """
-    valid = valid_transactions(tx, *ALL_FIELDS).select("to_address")
+    valid = valid_transactions(tx, *UNDATED_FIELDS).select("to_address")
     items = frequent_items(valid, "to_address", 0.95 * min_share, tracked)
     return items.select(F.col("item").alias("to_address"), F.col("estimate").cast("double").alias("tx_count_est"),
                         (F.col("estimate") / F.col("total")).alias("share_est"))
@@ -106,12 +106,13 @@ def heavy_hitter_recipients_approx(tx: DataFrame, min_share: float = 0.01,
 def transactions_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample of valid transactions: each row kept with probability ``fraction``.
 
-    A row is drawn by a seeded hash of its file and its place in it, so the
-    sample does not depend on how the files are split into tasks.  ``tx`` must
-    be read from Parquet files.
+    A row is drawn by a seeded hash of its file, partition folders included, and
+    its place in it, so the sample does not depend on how the files are split
+    into tasks.  ``tx`` must be read from Parquet files.
     """
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
-    return valid_transactions(tx.filter(drawn < int(fraction * (1 << 40))), *ALL_FIELDS).select(
+    file = F.regexp_extract("_metadata.file_path", "([^/]+=[^/]+/)*[^/]+$", 0)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), file, "_metadata.row_index"), F.lit(1 << 40))
+    return valid_transactions(tx.filter(drawn < int(fraction * (1 << 40))), *UNDATED_FIELDS).select(
         "hash", "from_address", "to_address", "value", F.col("gas_long").alias("gas"), "gas_price",
         "block_time")
 

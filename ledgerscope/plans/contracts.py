@@ -27,7 +27,8 @@ DEC = "decimal(38,0)"
 
 
 def _value_by_recipient(tx: DataFrame, *group: str) -> DataFrame:
-    valid = valid_transactions(tx, "value", "block_timestamp").filter(F.col("to_address").isNotNull())
+    time = "block_timestamp" if group else "timed"
+    valid = valid_transactions(tx, "value", time).filter(F.col("to_address").isNotNull())
     return valid.groupBy("to_address", *group).agg(F.sum("value").alias("_value"),
                                                    F.count(F.lit(1)).alias("_rows"))
 
@@ -95,7 +96,7 @@ def listed_address_transactions(tx: DataFrame, addresses: Sequence[str]) -> Data
 
 def contract_payments(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every (valid transaction, matching contracts row) pair, one row per pair."""
-    valid = valid_transactions(tx, "value", "gas", "block_timestamp").filter(
+    valid = valid_transactions(tx, "value", "gas", "timed").filter(
         F.col("to_address").isNotNull())
     listing = contracts.filter(F.col("address").isNotNull()).select(
         "address", F.col("block_number").alias("deployed_block"))

@@ -28,7 +28,7 @@ def payment_edges(tx: DataFrame, *fields: str) -> DataFrame:
 
 def address_degree_distribution(tx: DataFrame) -> DataFrame:
     """How many addresses have each number of distinct recipients ('out') or senders ('in')."""
-    edges = payment_edges(tx, "block_timestamp")
+    edges = payment_edges(tx, "timed")
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).groupBy("degree").agg(
         F.count(F.lit(1)).alias("addresses")).withColumn("direction", F.lit("out"))
     inn = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("degree")).groupBy("degree").agg(
@@ -57,7 +57,7 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     """
     spark = tx.sparkSession
     store = RoundStore(spark, "pagerank")
-    edges = _cut(payment_edges(tx, "value", "block_timestamp"))
+    edges = _cut(payment_edges(tx, "value", "timed"))
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = _cut(nodes.join(out_deg, "node", "left").fillna(0, ["outdeg"]))
@@ -92,7 +92,7 @@ def wallet_clusters(tx: DataFrame) -> DataFrame:
     The cluster is the smallest address of the component; an address that
     only pays itself is a cluster of its own.
     """
-    edges = saved(payment_edges(tx, "block_timestamp"), "payment-edges")
+    edges = saved(payment_edges(tx, "timed"), "payment-edges")
     components = connected_components(edges, "src", "dst")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     labels = saved(nodes.join(components, "node", "left").select(

@@ -15,6 +15,7 @@ marker closes the folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -35,13 +36,13 @@ from ledgerscope.sources.object_store import configure_object_store
 from ledgerscope.sources.json_report import (
     filesystem_of,
     file_exists,
+    new_run_folder,
     publish_report,
     read_text_file,
-    run_folder_name,
     write_text_file,
 )
 from ledgerscope.session import scratch_root
-from ledgerscope.sources.tables import Ledger
+from ledgerscope.sources.tables import Ledger, table_path
 
 T = TypeVar("T")
 
@@ -153,8 +154,15 @@ def report_pairs(suite: ReportSuite, name: str) -> list:
     return _pairs_from(report_rows(suite, name), "label", "value")
 
 
-def _run_folder(out_root: str, run_folder: str | None) -> str:
-    return f"{out_root.rstrip('/')}/{run_folder or run_folder_name()}"
+def _ledger(spark: SparkSession, root: str, delimited: bool = False) -> Ledger:
+    """The tables of a job, with the object store's endpoint and keys from the environment."""
+    configure_object_store(spark)
+    return Ledger(spark, root, delimited)
+
+
+def _run_folder(spark: SparkSession, out_root: str, run_folder: str | None) -> str:
+    """The named run folder, or a new one that no other run has."""
+    return f"{out_root.rstrip('/')}/{run_folder or new_run_folder(spark, out_root)}"
 
 
 def _fetched(report: DataFrame) -> tuple[list[Row], DataFrame]:
@@ -171,8 +179,8 @@ def _pairs_from(rows, label: str, value: str) -> list:
 
 def monthly_activity_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """Monthly transaction counts and mean values, published as two reports in one folder."""
-    folder = _run_folder(out_root, run_folder)
-    report = activity.monthly_value_and_count(Ledger(spark, root).transactions).select(
+    folder = _run_folder(spark, out_root, run_folder)
+    report = activity.monthly_value_and_count(_ledger(spark, root).transactions).select(
         "month", month_label("month", LONG_MONTH).alias("label"), "tx_count", "avg_value")
     rows, report = _fetched(report.orderBy("month"))
     publish_report(spark, folder, "monthly_tx_count", _pairs_from(rows, "label", "tx_count"))
@@ -182,40 +190,40 @@ def monthly_activity_job(spark: SparkSession, root: str, out_root: str, run_fold
 
 def top_contracts_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """The ten contracts receiving most value, published as [address, total] pairs."""
-    ledger = Ledger(spark, root)
+    ledger = _ledger(spark, root)
     report = contracts.top_contracts(ledger.transactions, ledger.contracts)
     rows, report = _fetched(report)
-    publish_report(spark, _run_folder(out_root, run_folder), "top_contracts",
+    publish_report(spark, _run_folder(spark, out_root, run_folder), "top_contracts",
                    _pairs_from(rows, "address", "total_value"))
     return report
 
 
 def top_miners_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """The ten miners with the largest total block size, published as [miner, total] pairs."""
-    report = blocks.top_miners(Ledger(spark, root).blocks)
+    report = blocks.top_miners(_ledger(spark, root).blocks)
     rows, report = _fetched(report)
-    publish_report(spark, _run_folder(out_root, run_folder), "top_miners",
+    publish_report(spark, _run_folder(spark, out_root, run_folder), "top_miners",
                    _pairs_from(rows, "miner", "total_size"))
     return report
 
 
 def gas_price_trend_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """Mean gas price per UTC month, published as ['MM yyyy', mean] pairs."""
-    report = activity.monthly_avg_gas_price(Ledger(spark, root).transactions).select(
+    report = activity.monthly_avg_gas_price(_ledger(spark, root).transactions).select(
         "month", month_label("month", LONG_MONTH).alias("label"), "avg_gas_price")
     rows, report = _fetched(report.orderBy("month"))
-    publish_report(spark, _run_folder(out_root, run_folder), "monthly_avg_gas_price",
+    publish_report(spark, _run_folder(spark, out_root, run_folder), "monthly_avg_gas_price",
                    _pairs_from(rows, "label", "avg_gas_price"))
     return report
 
 
 def contract_gas_trend_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """Mean gas of transactions to contracts per UTC month, published as ['MM yy', mean] pairs."""
-    ledger = Ledger(spark, root)
+    ledger = _ledger(spark, root)
     report = contracts.monthly_contract_gas(ledger.transactions, ledger.contracts).select(
         "month", month_label("month", SHORT_MONTH).alias("label"), "avg_gas")
     rows, report = _fetched(report.orderBy("month"))
-    publish_report(spark, _run_folder(out_root, run_folder), "monthly_contract_gas",
+    publish_report(spark, _run_folder(spark, out_root, run_folder), "monthly_contract_gas",
                    _pairs_from(rows, "label", "avg_gas"))
     return report
 
@@ -223,11 +231,11 @@ def contract_gas_trend_job(spark: SparkSession, root: str, out_root: str, run_fo
 def top_contract_gas_trend_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None,
                                addresses: Sequence[str] | None = None) -> DataFrame:
     """Mean gas per UTC month to the ten top-value contracts (or ``addresses``), one pooled series."""
-    ledger = Ledger(spark, root)
+    ledger = _ledger(spark, root)
     report = contracts.monthly_top_contract_gas(ledger.transactions, ledger.contracts, addresses).select(
         "month", month_label("month", SHORT_MONTH).alias("label"), "avg_gas")
     rows, report = _fetched(report.orderBy("month"))
-    publish_report(spark, _run_folder(out_root, run_folder), "monthly_top_contract_gas",
+    publish_report(spark, _run_folder(spark, out_root, run_folder), "monthly_top_contract_gas",
                    _pairs_from(rows, "label", "avg_gas"))
     return report
 
@@ -238,20 +246,20 @@ def scam_proceeds_job(spark: SparkSession, root: str, out_root: str, run_folder:
     The transaction/scam pairing is aggregated once per (scam id, category,
     month); the four reports are read off that small table.
     """
-    ledger = Ledger(spark, root)
+    ledger = _ledger(spark, root)
     pairs = scams.weighted_pairs(ledger.transactions, ledger.scams).groupBy(
         "scam_id", "category", "month").agg(F.sum("_value").alias("_value"))
     ids = top_k(pairs.groupBy("scam_id").agg(F.sum("_value").alias("total_value")), 5,
                       [F.col("total_value").desc(), F.col("scam_id").asc()])
     ids_part = ids.select(F.lit("ids").alias("report"), F.col("scam_id").cast("string").alias("item"),
                           "total_value", F.col("rank").cast("long").alias("_order"))
-    series = (pairs.filter(F.col("category").isin(*scams.SERIES_CATEGORIES))
+    series = (pairs.filter(F.col("category").isin(*scams.SERIES_CATEGORIES) & F.col("month").isNotNull())
               .groupBy("category", "month").agg(F.sum("_value").alias("total_value"))
               .select(F.col("category").alias("report"), F.date_format("month", "yyyy-MM").alias("item"),
                       "total_value", F.unix_date("month").cast("long").alias("_order")))
     report = ids_part.unionByName(series)
     rows, report = _fetched(report.orderBy("report", "_order"))
-    folder = _run_folder(out_root, run_folder)
+    folder = _run_folder(spark, out_root, run_folder)
     publish_report(spark, folder, "top_scam_ids",
                    [[int(r["item"]), r["total_value"]] for r in rows if r["report"] == "ids"])
     files = {"Scamming": "monthly_scamming_value", "Phishing": "monthly_phishing_value",
@@ -265,10 +273,10 @@ def scam_proceeds_job(spark: SparkSession, root: str, out_root: str, run_folder:
 
 def scam_category_job(spark: SparkSession, root: str, out_root: str, run_folder: str | None = None) -> DataFrame:
     """The five scam categories receiving most value, published as [category, total] pairs."""
-    ledger = Ledger(spark, root)
+    ledger = _ledger(spark, root)
     report = scams.top_scam_categories(ledger.transactions, ledger.scams)
     rows, report = _fetched(report)
-    publish_report(spark, _run_folder(out_root, run_folder), "top_scam_categories",
+    publish_report(spark, _run_folder(spark, out_root, run_folder), "top_scam_categories",
                    _pairs_from(rows, "category", "total_value"))
     return report
 
@@ -277,11 +285,11 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
     """Storage of sha3_uncles and logs_bloom from one pass, published as two reports."""
     widths = {"sha3_uncles": SHA3_UNCLES_WIDTH, "logs_bloom": LOGS_BLOOM_WIDTH}
     width = F.when(F.col("column_name") == "sha3_uncles", widths["sha3_uncles"]).otherwise(widths["logs_bloom"])
-    report = blocks.overhead_bits(Ledger(spark, root).blocks).select(
+    report = blocks.overhead_bits(_ledger(spark, root).blocks).select(
         "column_name", "hex_chars", "block_rows", "bits",
         (F.col("hex_chars") == F.col("block_rows") * width).alias("full_width"))
     rows, report = _fetched(report)
-    folder = _run_folder(out_root, run_folder)
+    folder = _run_folder(spark, out_root, run_folder)
     for r in rows:
         publish_report(spark, folder, f"{r['column_name']}_overhead",
                        [[r["column_name"], [r["hex_chars"], r["block_rows"]]]])
@@ -290,7 +298,7 @@ def block_overhead_job(spark: SparkSession, root: str, out_root: str, run_folder
 
 # Whole runs ----------------------------------------------------------------------------------
 
-#: File of a run folder that names the tables the run reads.
+#: File of a run folder that names the tables the run reads, with a line for each of their files.
 TABLES_FILE = "TABLES"
 
 #: Reports computed at the same time; each is a small job once the shared rollup exists.
@@ -309,8 +317,20 @@ def _in_parallel(suite: ReportSuite, publish: Callable[[str], T]) -> list[tuple[
         return list(zip(names, pool.map(publish, names)))
 
 
-def _unfinished_run(spark: SparkSession, root: str, out_root: str) -> str | None:
-    """The latest run over the tables at ``root`` that was stopped before its end."""
+def _table_files(ledger: Ledger) -> str:
+    """The tables' folder and a checksum of their files' names, sizes and times: changes when a table does."""
+    marks = []
+    for name in ("transactions", "contracts", "blocks", "scams"):
+        fs, path = filesystem_of(ledger.spark, table_path(ledger.root, name))
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            marks.append(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+    return f"{ledger.root}\n{hashlib.sha256(chr(10).join(sorted(marks)).encode()).hexdigest()}"
+
+
+def _unfinished_run(spark: SparkSession, tables: str, out_root: str) -> str | None:
+    """The latest run over the same ``tables`` that was stopped before its end."""
     fs, runs = filesystem_of(spark, out_root)
     if not fs.exists(runs):
         return None
@@ -318,7 +338,7 @@ def _unfinished_run(spark: SparkSession, root: str, out_root: str) -> str | None
     open_runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(runs)
                  if s.isDirectory() and not fs.exists(marker(s.getPath(), "_SUCCESS"))
                  and fs.exists(marker(s.getPath(), TABLES_FILE))
-                 and read_text_file(spark, marker(s.getPath(), TABLES_FILE).toString()) == root]
+                 and read_text_file(spark, marker(s.getPath(), TABLES_FILE).toString()) == tables]
     return max(open_runs)[1] if open_runs else None
 
 
@@ -326,18 +346,19 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
                     resume: bool = True) -> DataFrame:
     """Publish the fourteen standard reports into one run folder; resumable.
 
-    With ``resume`` an unfinished run over the same tables (a folder under
-    ``out_root`` that names them and has no ``_SUCCESS``) is completed instead
-    of starting a new one.  Returns one
+    With ``resume`` an unfinished run over the same, unchanged tables (a folder
+    under ``out_root`` that names them and has no ``_SUCCESS``) is completed
+    instead of starting a new one.  Returns one
     row per report with the number of pairs its file holds.
     """
-    configure_object_store(spark)
+    ledger = _ledger(spark, root)
+    tables = _table_files(ledger)
     if run_folder is None and resume:
-        run_folder = _unfinished_run(spark, root, out_root)
-    folder = _run_folder(out_root, run_folder)
+        run_folder = _unfinished_run(spark, tables, out_root)
+    folder = _run_folder(spark, out_root, run_folder)
     if not file_exists(spark, f"{folder}/{TABLES_FILE}"):
-        write_text_file(spark, f"{folder}/{TABLES_FILE}", root)
-    suite = ReportSuite(Ledger(spark, root))
+        write_text_file(spark, f"{folder}/{TABLES_FILE}", tables)
+    suite = ReportSuite(ledger)
 
     def publish_missing(name: str) -> int:
         path = f"{folder}/{name}.txt"
@@ -355,8 +376,8 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
 
 def json_report_export(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Publish every standard report into a new run folder; one row per file written."""
-    folder = _run_folder(out_root, None)
-    suite = ReportSuite(Ledger(spark, root))
+    folder = _run_folder(spark, out_root, None)
+    suite = ReportSuite(_ledger(spark, root))
     try:
         counts = _in_parallel(suite, lambda name: publish_report(spark, folder, name, report_pairs(suite, name)))
     finally:
@@ -377,9 +398,8 @@ def delimited_reports_run(spark: SparkSession, root: str | None = None, out_root
     ``LEDGER_REPORTS``; the object store's endpoint and keys come from there
     too.  Each report has a row per month or a fixed number of rows.
     """
-    configure_object_store(spark)
-    folder = _run_folder(out_root or os.environ["LEDGER_REPORTS"], None)
-    suite = ReportSuite(Ledger(spark, root or os.environ["LEDGER_TABLES"], delimited=True))
+    folder = _run_folder(spark, out_root or os.environ["LEDGER_REPORTS"], None)
+    suite = ReportSuite(_ledger(spark, root or os.environ["LEDGER_TABLES"], delimited=True))
 
     def publish(name: str) -> list[Row]:
         rows = report_rows(suite, name)

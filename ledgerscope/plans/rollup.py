@@ -27,13 +27,15 @@ DEC = "decimal(38,0)"
 
 
 def recipient_month_rollup(tx: DataFrame) -> DataFrame:
-    """Per (to_address, month) of rows with a valid time: conditional counts and exact sums.
+    """Per (to_address, month) of rows with an integer time: conditional counts and exact sums.
+
+    Times outside the calendar count under a null month.
 
     ``v_*`` cover rows whose value parses, ``gp_*`` rows whose gas price
     parses, ``g_*`` rows whose gas parses and ``vg_*`` rows whose value and
     gas both parse.  The null recipient is kept as its own group.
     """
-    rows = typed(tx).filter(F.col("epoch").isNotNull())
+    rows = typed(tx).filter("timed")
     value_and_gas = F.col("value").isNotNull() & F.col("gas").isNotNull()
     return rows.groupBy("to_address", "month").agg(
         F.count("value").alias("v_rows"), F.sum("value").alias("v_sum"),
@@ -43,8 +45,12 @@ def recipient_month_rollup(tx: DataFrame) -> DataFrame:
         F.sum(F.when(value_and_gas, F.col("value"))).alias("vg_sum"))
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("month").isNotNull())
+
+
 def monthly_value_and_count(rollup: DataFrame) -> DataFrame:
-    by_month = rollup.groupBy("month").agg(F.sum("v_rows").alias("tx_count"),
+    by_month = _dated(rollup).groupBy("month").agg(F.sum("v_rows").alias("tx_count"),
                                            F.sum("v_sum").cast(DEC).alias("total_value"))
     return by_month.filter(F.col("tx_count") > 0).withColumn(
         "avg_value", F.col("total_value").cast("double") / F.col("tx_count"))
@@ -59,7 +65,7 @@ def monthly_avg_value(rollup: DataFrame) -> DataFrame:
 
 
 def monthly_avg_gas_price(rollup: DataFrame) -> DataFrame:
-    by_month = rollup.groupBy("month").agg(F.sum("gp_rows").alias("_n"), F.sum("gp_sum").alias("_s"))
+    by_month = _dated(rollup).groupBy("month").agg(F.sum("gp_rows").alias("_n"), F.sum("gp_sum").alias("_s"))
     return by_month.filter(F.col("_n") > 0).select(
         "month", (F.col("_s").cast("double") / F.col("_n")).alias("avg_gas_price"))
 
@@ -83,7 +89,7 @@ def top_contracts(rollup: DataFrame, contracts: DataFrame, k: int = 10) -> DataF
 
 
 def _gas_by_month(paired: DataFrame) -> DataFrame:
-    by_month = paired.groupBy("month").agg(
+    by_month = _dated(paired).groupBy("month").agg(
         F.sum(F.col("g_rows") * F.col("copies")).alias("_n"),
         F.sum(F.col("g_sum") * F.col("copies").cast(DEC)).alias("_s"))
     return by_month.filter(F.col("_n") > 0).select(
@@ -123,5 +129,5 @@ def top_scam_categories(pairs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def monthly_category_value(pairs: DataFrame, category: str) -> DataFrame:
-    return (pairs.filter(F.col("category") == F.lit(category)).groupBy("month")
+    return (_dated(pairs).filter(F.col("category") == F.lit(category)).groupBy("month")
             .agg(F.sum("_value").alias("total_value")).orderBy("month"))

@@ -28,12 +28,12 @@ DEC = "decimal(38,0)"
 SERIES_CATEGORIES = ("Scamming", "Phishing", "Fake ICO")
 
 
-def _paying(tx: DataFrame) -> DataFrame:
-    return valid_transactions(tx, "value", "gas", "block_timestamp").filter(F.col("to_address").isNotNull())
+def _paying(tx: DataFrame, time: str = "timed") -> DataFrame:
+    return valid_transactions(tx, "value", "gas", time).filter(F.col("to_address").isNotNull())
 
 
 def weighted_pairs(tx: DataFrame, scams: DataFrame, category: str | None = None) -> DataFrame:
-    """(month, scam_id, category, weighted value) for every transaction/scam-row pair."""
+    """(month, scam_id, category, weighted value) for every transaction/scam-row pair; no month outside the calendar."""
     listing = valid_scams(scams)
     if category is not None:
         listing = listing.filter(F.col("category") == F.lit(category))
@@ -66,7 +66,7 @@ def top_scam_categories(tx: DataFrame, scams: DataFrame, k: int = 5) -> DataFram
 
 def monthly_category_value(tx: DataFrame, scams: DataFrame, category: str) -> DataFrame:
     """Value paid per UTC month to scams whose category is exactly ``category``."""
-    pairs = weighted_pairs(tx, scams, category)
+    pairs = weighted_pairs(tx, scams, category).filter(F.col("month").isNotNull())
     return pairs.groupBy("month").agg(F.sum("_value").alias("total_value")).orderBy("month")
 
 
@@ -87,7 +87,7 @@ def monthly_fake_ico_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
 
 def scam_category_month_matrix(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Value paid per category text and UTC month, every category at once."""
-    return weighted_pairs(tx, scams).groupBy("category", "month").agg(
+    return weighted_pairs(tx, scams).filter(F.col("month").isNotNull()).groupBy("category", "month").agg(
         F.sum("_value").alias("total_value"))
 
 
@@ -136,7 +136,7 @@ def shared_scam_addresses(scams: DataFrame) -> DataFrame:
 def scam_outflows(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Recipients of value sent from reported scam addresses (each hash once)."""
     sources = valid_scams(scams).select("address").distinct()
-    valid = valid_transactions(tx, "value", "block_timestamp")
+    valid = valid_transactions(tx, "value", "timed")
     out = pairing_join(valid, sources, "from_address", "address", bound=scams)
     per_hash = out.groupBy("hash").agg(F.min(F.struct("to_address", "from_address", "value")).alias("_t"))
     return per_hash.select("_t.*").groupBy("to_address").agg(
@@ -151,7 +151,7 @@ def scam_first_payment_lag(tx: DataFrame, scams: DataFrame, reports: DataFrame)
     """
     scam_id = parse_decimal("id").alias("scam_id")
     listing = scams.select("address", scam_id).filter(F.col("scam_id").isNotNull()).distinct()
-    first = pairing_join(_paying(tx), listing, "to_address", "address", bound=scams).groupBy("scam_id").agg(
+    first = pairing_join(_paying(tx, "block_timestamp"), listing, "to_address", "address", bound=scams).groupBy("scam_id").agg(
         epoch_day(F.min("epoch")).alias("first_paid"))
     reported = reports.select(scam_id, "reported_on").filter(
         F.col("scam_id").isNotNull() & F.col("reported_on").isNotNull()).groupBy("scam_id").agg(
@@ -169,7 +169,7 @@ def payments_after_report(tx: DataFrame, scams: DataFrame, reports: DataFrame) -
         return rows.withColumn("scam_id", parse_decimal("id")).filter(F.col("scam_id").isNotNull())
 
     listed = valid_id(scams).select("address").distinct()
-    paid = pairing_join(_paying(tx), listed, "to_address", "address", bound=scams).select(
+    paid = pairing_join(_paying(tx, "block_timestamp"), listed, "to_address", "address", bound=scams).select(
         "hash", "from_address", "to_address", "value", "block_time", epoch_day("epoch").alias("day"))
     payments = saved(first_per_key(paid, ["hash"], ["block_time"]), "scam-payments")
     events = valid_id(reports).select(F.col("address").alias("to_address"), F.col("reported_on").alias("day"), "scam_id")

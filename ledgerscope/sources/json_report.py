@@ -15,16 +15,41 @@ import json
 import uuid
 from decimal import Decimal
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 #: strftime pattern of run folder names, e.g. '10-01-2027_04:43:29'.
 RUN_FOLDER_FORMAT = "%d-%m-%Y_%H:%M:%S"
 
+#: Empty file that marks a run folder as taken.
+CLAIM_FILE = "_STARTED"
+
 
 def run_folder_name(start: dt.datetime | None = None) -> str:
     return (start or dt.datetime.now()).strftime(RUN_FOLDER_FORMAT)
 
 
+def new_run_folder(spark: SparkSession, out_root: str) -> str:
+    """Create a run folder below ``out_root`` and return its name.
+
+    Runs started within one second get names of the following seconds.
+    """
+    start = dt.datetime.now()
+    while True:
+        name = run_folder_name(start)
+        claim = f"{out_root.rstrip('/')}/{name}/{CLAIM_FILE}"
+        fs, path = filesystem_of(spark, claim)
+        if not fs.exists(path.getParent()):
+            try:
+                fs.create(path, False).close()
+                return name
+            except Py4JJavaError:
+                # Another run was faster, unless the folder can't be written at all.
+                if not fs.exists(path):
+                    raise
+        start += dt.timedelta(seconds=1)
+
+
 def filesystem_of(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path``, and the path as a Hadoop path.
 

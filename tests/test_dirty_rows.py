@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerscope.plans import activity, blocks, contracts, scams
+from ledgerscope.plans import activity, blocks, contracts, graph, ingest, jobs, quality, scams
 from ledgerscope.schemas import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
 from ledgerscope.sources.delimited import EXPORT_LINE_FIELDS_SQL, export_line_fields
+from ledgerscope.sources.tables import Ledger
 from tests.compare import assert_same, duck
 
 A, B, C = "0x" + "a" * 40, "0x" + "b" * 40, "0x" + "c" * 40
@@ -120,3 +121,30 @@ def test_top_miners_sizes(spark):
 def test_export_line_fields_matches_sql(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/tx_export_lines.parquet")
     assert_same(export_line_fields(lines), duck(sf001), EXPORT_LINE_FIELDS_SQL)
+
+
+def test_every_row_is_typed_or_rejected(spark, scratch):
+    # Times in milliseconds and beyond 64 bits are integers, but lie in no calendar month.
+    late = [_tx(101, B, "50", ts="1546300800000"), _tx(102, B, "60", ts="9" * 30), _tx(103, B, "70", ts="-99999999999999")]
+    table = [*ROWS[:-1], *late]
+    tx, con, sc = (spark.createDataFrame(rows, schema) for rows, schema in (
+        (table, TRANSACTIONS), (CONTRACT_ROWS, CONTRACTS), (SCAM_ROWS, SCAMS)))
+    typed_hashes = {r.hash for r in ingest.typed_transactions(tx).collect()}
+    rejected = {r.hash for r in quality.rejected_transactions(tx).collect()}
+    assert typed_hashes | rejected == {r["hash"] for r in table} and not typed_hashes & rejected
+    assert {r["hash"] for r in late} <= rejected
+    # Their value counts wherever no month is needed, in single reports and in those from the shared rollup alike.
+    totals = {r.address: int(r.total_value) for r in contracts.top_contracts(tx, con).collect()}
+    assert totals[B] == 5 + 5 + 3 + 50 + 60 + 70
+    assert sum(r.tx_count for r in activity.monthly_tx_count(tx).collect()) == len(_valid_value_rows()) - 1
+    assert {("0x" + "c" * 40, B)} <= {tuple(r) for r in graph.payment_edges(tx, "timed").collect()}
+    tables = {"transactions": tx, "contracts": con, "scams": sc, "blocks": spark.createDataFrame([], BLOCKS)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    suite = jobs.ReportSuite(Ledger(spark, scratch))
+    assert dict(jobs.report_pairs(suite, "top_contracts"))[B] == totals[B]
+    direct = {r.scam_id: r.total_value for r in scams.top_scam_ids(tx, sc).collect()}
+    assert dict(jobs.report_pairs(suite, "top_scam_ids")) == direct and direct[13] == 5 + 3 + 180
+    for name, report in [("monthly_tx_count", activity.monthly_tx_count(tx)), ("monthly_contract_gas", contracts.monthly_contract_gas(tx, con)),
+                         ("monthly_phishing_value", scams.monthly_phishing_value(tx, sc))]:
+        assert [value for _, value in jobs.report_pairs(suite, name)] == [r[1] for r in report.orderBy("month").collect()]

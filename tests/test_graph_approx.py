@@ -5,10 +5,12 @@ import collections
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscope import queries
 from ledgerscope.plans import approx as AP
 from ledgerscope.plans import graph as G
+from ledgerscope.schemas import TRANSACTIONS
 from tests.compare import assert_same, duck
 
 INT = r"^\s*([+-]?[0-9]{1,38})\s*$"
@@ -139,3 +141,12 @@ def test_sample_is_stable_and_sized(spark, sf001):
     assert first == again
     p = 0.01
     assert abs(len(first) - p * valid) <= 5 * (valid * p * (1 - p)) ** 0.5
+
+
+def test_sample_of_a_table_with_equal_file_names(spark, scratch):
+    # Spark names the files of all month folders alike.
+    rows = [{"hash": f"{i}-{m}", "value": "1", "gas": "1", "gas_price": "1", "block_timestamp": "1"} for m in range(40) for i in range(100)]
+    table = spark.createDataFrame([tuple(r.get(n) for n in TRANSACTIONS.names) for r in rows], TRANSACTIONS)
+    table.withColumn("part", F.split("hash", "-")[1]).coalesce(1).sortWithinPartitions("part", "hash").write.partitionBy("part").parquet(scratch + "/t")
+    drawn = [r.hash.split("-")[0] for r in AP.transactions_sample(spark.read.parquet(scratch + "/t"), 0.1).collect()]
+    assert abs(len(drawn) - 400) < 100 and len(set(drawn)) > 90

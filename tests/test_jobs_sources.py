@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerscope import queries
 from ledgerscope.plans import jobs
 from ledgerscope.schemas import TRANSACTION_FIELDS
 from ledgerscope.sources.delimited import read_delimited, write_delimited
+from ledgerscope.sources.json_report import new_run_folder
 from ledgerscope.sources.object_store import object_store_settings
 from ledgerscope.sources.tables import Ledger
 from tests.compare import assert_same, duck, spark_rows
@@ -69,7 +71,8 @@ def test_all_reports_run_resumes_after_stop(spark, sf001, scratch, monkeypatch):
     with pytest.raises(Stop):
         jobs.all_reports_run(spark, sf001, os.path.join(scratch, "b"))
     monkeypatch.setattr(jobs, "report_pairs", real)
-    assert jobs._unfinished_run(spark, sf001, os.path.join(scratch, "b")) is not None
+    tables = jobs._table_files(Ledger(spark, sf001))
+    assert jobs._unfinished_run(spark, tables, os.path.join(scratch, "b")) is not None
     assert jobs._unfinished_run(spark, "/other/tables", os.path.join(scratch, "b")) is None
     resumed = jobs.all_reports_run(spark, sf001, os.path.join(scratch, "b"))
     runs = os.listdir(os.path.join(scratch, "b"))
@@ -171,3 +174,51 @@ def test_object_store_settings_reach_the_session(spark):
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+JOBS = [jobs.monthly_activity_job, jobs.top_contracts_job, jobs.top_miners_job, jobs.gas_price_trend_job, jobs.contract_gas_trend_job,
+        jobs.top_contract_gas_trend_job, jobs.scam_proceeds_job, jobs.scam_category_job, jobs.block_overhead_job,
+        jobs.all_reports_run, jobs.json_report_export, jobs.delimited_reports_run]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_take_the_object_store_from_the_environment(spark, scratch, monkeypatch, job):
+    # A made-up endpoint; the job stops at its missing tables, after the settings were applied.
+    monkeypatch.setenv("S3_ENDPOINT_URL", f"{job.__name__}.example.test")
+    try:
+        with pytest.raises(Exception):
+            job(spark, os.path.join(scratch, "none"), os.path.join(scratch, "out"))
+        assert spark.conf.get("fs.s3a.endpoint") == f"{job.__name__}.example.test"
+    finally:
+        for key in object_store_settings():
+            spark.conf.unset(key)
+
+
+def test_run_folders_are_not_shared(spark, scratch):
+    names = [new_run_folder(spark, scratch) for _ in range(4)]
+    assert len(set(names)) == 4
+
+
+def test_stopped_run_over_changed_tables_is_left(spark, sf001, scratch, monkeypatch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    os.makedirs(tables)
+    for name in ("transactions", "contracts", "blocks", "scams"):
+        shutil.copy(f"{sf001}/{name}.parquet", tables)
+    publish, done = jobs.publish_report, []
+
+    def stops(spark, folder, name, pairs):
+        if len(done) > 3:
+            raise RuntimeError("stopped")
+        done.append(name)
+        return publish(spark, folder, name, pairs)
+
+    monkeypatch.setattr(jobs, "publish_report", stops)
+    with pytest.raises(RuntimeError):
+        jobs.all_reports_run(spark, tables, out)
+    monkeypatch.setattr(jobs, "publish_report", publish)
+    shutil.copy(f"{sf001}/../sf0.001/transactions.parquet", tables)
+    jobs.all_reports_run(spark, tables, out)
+    finished = [run for run in os.listdir(out) if os.path.exists(os.path.join(out, run, "_SUCCESS"))]
+    assert len(os.listdir(out)) == 2 and len(finished) == 1
+    with open(os.path.join(out, finished[0], "monthly_tx_count.txt")) as file:
+        assert sum(n for _, n in json.load(file)) == sum(r.tx_count for r in queries.monthly_tx_count(spark, tables).collect())
