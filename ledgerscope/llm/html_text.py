@@ -1,8 +1,8 @@
 """Main text of web pages, with each site's templates removed.
 
 A page is read into a tree of elements.  What is never main text goes by its
-tag or by the words of its class and id (menus, adverts, notices, reader
-comments and the like).  What a site repeats on its pages goes by counting:
+tag or by what its class and id call it (menus, adverts, notices, reader
+comments and the like), unless it holds most of the page and its headline.  What a site repeats on its pages goes by counting:
 every container's subtree is hashed, Spark counts the distinct articles of a
 host that stand beside it, and subtrees found with many of them are deleted
 from all pages.  Pages with the same article text count once, so an article
@@ -30,7 +30,9 @@ MIN_PAGES = 5
 #: Elements nested deeper than this count as text of the element at this depth.
 MAX_DEPTH = 250
 
-_PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
+#: Comments, declarations and tags; the second form is for pages with a stray quote, where no quote counts.
+_PIECE, _PLAIN_PIECE = (re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)({rest})>", re.DOTALL)
+                        for rest in (r"""(?:[^>"']|"[^"]*"|'[^']*')*+""", "[^>]*+"))
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -43,6 +45,11 @@ _NEVER_TEXT = frozenset("aside button canvas dialog footer form head iframe menu
 _MARKED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
                     "disqus footer header menu modal nav navbar navigation newsletter notice popup promo related search "
                     "share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words beside which they describe the element or its page instead ("with-sidebar", "category-social").
+_DESCRIBING = frozenset("cat category closed disabled enabled format has layout no open tag type with without".split())
+#: Words whose header is the headline's.
+_STORY = frozenset("article entry post story".split())
+_COMMENTS = frozenset("comment comments disqus".split())
 #: An opening tag that ends an open element of the same group.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"},
            "dd": {"dt", "dd"}, "option": {"option"}}
@@ -51,8 +58,14 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"
 @dataclass
 class Element:
     tag: str
-    names: frozenset[str] = frozenset()
+    #: What class, id and role call the element, by the words of ``_MARKED``.
+    marks: frozenset[str] = frozenset()
     inside: list[Element | str] = field(default_factory=list)
+    #: Characters of text inside, and the tags among h1, article and main.
+    length: int = 0
+    holds: frozenset[str] = frozenset()
+    #: Whether the element holds most of the page's text.
+    large: bool = False
 
 
 def parse(page: str | None) -> Element:
@@ -60,10 +73,20 @@ def parse(page: str | None) -> Element:
     page = page or ""
     root = Element("html")
     stack, at, too_deep = [root], 0, 0
-    while match := _PIECE.search(page, at):
-        if match.start() > at:
-            stack[-1].inside.append(html.unescape(page[at:match.start()]))
+    start, last, piece = page.find("<"), page.rfind(">"), _PIECE
+    while 0 <= start < last or page.startswith("<!--", start) and start >= 0:
+        match = piece.match(page, start)
+        if not match:
+            if piece is _PIECE and re.match("</?[A-Za-z]", page[start:start + 3]):
+                # Quotes that never close would make every later tag look for its end over the whole page.
+                piece = _PLAIN_PIECE
+            else:
+                start = page.find("<", start + 1)
+            continue
+        if start > at:
+            stack[-1].inside.append(html.unescape(page[at:start]))
         at = match.end()
+        start = page.find("<", at)
         closing, tag, rest = match[1], (match[2] or "").lower(), match[3] or ""
         if not tag:
             continue
@@ -78,6 +101,7 @@ def parse(page: str | None) -> Element:
         if tag in _RAW and not rest.endswith("/"):
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
+            start = page.find("<", at)
             continue
         if tag not in _INLINE and tag not in _VOID:
             # A block ends an open paragraph, and an item the item before it, with what is open inside.
@@ -89,7 +113,7 @@ def parse(page: str | None) -> Element:
                 if stack[depth].tag not in _INLINE:
                     break
         names = " ".join(filter(None, (part for found in _NAMES.findall(rest) for part in found))).lower() if rest else ""
-        element = Element(tag, frozenset(re.split(r"[^a-z0-9]+", names)) if names else frozenset())
+        element = Element(tag, _marks(names) if names else frozenset())
         stack[-1].inside.append(element)
         if tag not in _VOID and not rest.endswith("/"):
             if len(stack) < MAX_DEPTH:
@@ -97,9 +121,41 @@ def parse(page: str | None) -> Element:
             else:
                 too_deep += 1
     stack[-1].inside.append(html.unescape(page[at:]))
+    _measure(root)
+    _find_large(root, root.length)
     return root
 
 
+def _marks(names: str) -> frozenset[str]:
+    """Marking words of the names, without those that only describe."""
+    found = set()
+    for name in names.split():
+        words = set(re.split(r"[^a-z0-9]+", name))
+        if marked := words & _MARKED:
+            if words.isdisjoint(_DESCRIBING) and not (marked == {"header"} and words & _STORY):
+                found |= marked
+    return frozenset(found)
+
+
+def _measure(element: Element) -> None:
+    holds = {element.tag} & {"h1", "article", "main"}
+    for part in element.inside:
+        if isinstance(part, str):
+            element.length += len(part)
+        elif part.tag not in _NEVER_TEXT:
+            _measure(part)
+            element.length += part.length
+            holds |= part.holds
+    element.holds = frozenset(holds)
+
+
+def _find_large(element: Element, total: int) -> None:
+    """Marks the chain of elements that hold more than half of the page's text."""
+    while element:
+        element.large = True
+        element = next((part for part in element.inside if isinstance(part, Element) and 2 * part.length > total), None)
+
+
 def _hash(element: Element, seen: dict[int, int]) -> int:
     """Hash of a subtree's tags and words; ``seen`` collects those of containers by object."""
     state = xxhash.xxh64(element.tag)
@@ -119,13 +175,17 @@ def article_and_containers(page: str | None) -> tuple[int, list[int]]:
     root = parse(page)
     seen: dict[int, int] = {}
     _hash(root, seen)
-    article = xxhash.xxh64_intdigest(_text_of(root, {}, frozenset()).encode("utf-8", "surrogatepass"))
+    article = xxhash.xxh64_intdigest(_text_of(root, {}, frozenset(), compare=False).encode("utf-8", "surrogatepass"))
     return article - (1 << 63), sorted({seen[id(e)] for e in _text_elements(root, False) if id(e) in seen})
 
 
 def _left_out(element: Element, in_article: bool) -> bool:
-    return (element.tag in _NEVER_TEXT or element.tag == "header" and not in_article
-            or not _MARKED.isdisjoint(element.names) and element.tag not in ("html", "body", "main"))
+    if element.tag in _NEVER_TEXT or element.tag == "header" and not in_article:
+        return True
+    marks = element.marks - {"header"} if in_article else element.marks
+    # Long reader comments can outweigh the article, and be articles themselves, but have no headline.
+    wraps_page = element.large and ("h1" in element.holds or element.holds and marks.isdisjoint(_COMMENTS))
+    return bool(marks) and not wraps_page and element.tag not in ("html", "body", "main")
 
 
 def _text_elements(element: Element, in_article: bool) -> Iterator[Element]:
@@ -138,7 +198,9 @@ def _text_elements(element: Element, in_article: bool) -> Iterator[Element]:
 def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
     """Blocks of the main text, two line ends apart.
 
-    If the page has articles (else a ``main`` element), only they count.
+    If the page has a ``main`` element, only its inside counts.  If there are
+    articles, only they count, unless they lack a headline and the text beside
+    them is longer: then they are teasers of other pages.
     """
     root = parse(page)
     seen: dict[int, int] = {}
@@ -147,33 +209,48 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
     return _text_of(root, seen, templates)
 
 
-def _text_of(root: Element, seen: dict[int, int], templates: frozenset[int]) -> str:
-    elements = list(_text_elements(root, False))
-    tops = next((found for tag in ("article", "main") if (found := [e for e in elements if e.tag == tag])), [root])
-    within = {id(inner) for top in tops for inner in _text_elements(top, True)}
-    blocks: list[list[str]] = [[]]
-
-    def read(element: Element, in_article: bool) -> None:
-        for part in element.inside:
-            if isinstance(part, str):
-                blocks[-1].append(part)
-            elif part.tag == "br":
-                blocks[-1].append(" ")
-            elif part.tag not in _VOID and not _left_out(part, in_article) and seen.get(id(part)) not in templates:
-                inline = part.tag in _INLINE
-                if not inline:
-                    blocks.append([])
-                read(part, in_article)
-                if not inline:
+def _text_of(root: Element, seen: dict[int, int], templates: frozenset[int], compare: bool = True) -> str:
+    def read(tops: list[Element], skipped: frozenset[int]) -> str:
+        blocks: list[list[str]] = [[]]
+
+        def add(element: Element, in_article: bool) -> None:
+            for part in element.inside:
+                if isinstance(part, str):
+                    blocks[-1].append(part)
+                elif part.tag == "br":
+                    blocks[-1].append(" ")
+                elif part.tag in _VOID:
+                    if part.tag != "img":
+                        blocks.append([])
+                elif not _left_out(part, in_article) and id(part) not in skipped and seen.get(id(part)) not in templates:
+                    inline = part.tag in _INLINE
+                    if not inline:
+                        blocks.append([])
+                    add(part, in_article or part.tag in ("article", "main"))
+                    if not inline:
+                        blocks.append([])
+                elif part.tag not in _INLINE:
                     blocks.append([])
-            elif part.tag not in _INLINE and part.tag != "img":
-                blocks.append([])
 
-    for top in tops:
-        if id(top) not in within:
+        for top in tops:
             blocks.append([])
-            read(top, top is not root)
-    return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+            add(top, top is not root)
+        return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+
+    def outermost(tops: list[Element], tag: str) -> list[Element]:
+        elements = [e for top in tops for e in _text_elements(top, top is not root) if e.tag == tag]
+        nested = {id(inner) for e in elements for inner in _text_elements(e, True)}
+        return [e for e in elements if id(e) not in nested]
+
+    tops = outermost([root], "main") or [root]
+    articles = outermost(tops, "article")
+    if not articles:
+        return read(tops, frozenset())
+    text = read(articles, frozenset())
+    if not compare or any("h1" in article.holds for article in articles):
+        return text
+    beside = read(tops, frozenset(id(article) for article in articles))
+    return beside if len(beside) > len(text) else text
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",

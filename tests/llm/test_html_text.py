@@ -22,6 +22,33 @@ def test_pages(page, text):
     assert main_text(page) == text.replace("a </p", main_text("<p>a</p"))
 
 
+STORY = "<p>" + "story " * 30 + "</p>"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><header class='entry-header'><h1>Head</h1></header>STORY</article>", "Head\n\nSTORY"),
+    ("<article class='post category-social'><h1>Head</h1>STORY<div class='social'>x</div></article>", "Head\n\nSTORY"),
+    ("<div class='with-sidebar'><h1>Head</h1>STORY<div class='sidebar'>x</div></div>", "Head\n\nSTORY"),
+    ("<body class='no-sidebar'><div id='widget'><article>STORY</article><div id='ad'>x</div></div>", "STORY"),
+    ("<article class='card'>other story</article><div><h1>Head</h1>STORY</div>", "Head\n\nSTORY"),
+    ("<article class='card'>other</article><div>STORY</div><article class='card'>another</article>", "STORY"),
+    ("<article><p>word</p></article><div class='ad'>STORY</div><div class='related'><article>STORY</article></div>", "word"),
+    ("<article><h1>Head</h1><p>word</p></article><section id='comments'><article class='comment'>STORY</article></section>",
+     "Head\n\nword"),
+    ("<p title=\"a>b\">x</p><p title=\"odd>y</p><p>z", "x\n\ny\n\nz"),
+])
+def test_layouts(page, text):
+    assert main_text(page.replace("STORY", STORY)) == text.replace("STORY", ("story " * 30).strip())
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<a \"'>", "<!", "<!-", "</", "< ", "<a b='>", "<script", "<p><b>", "<!-- <p>"])
+def test_broken_pages_take_linear_time(piece):
+    begin = time.time()
+    main_text("<p>text</p>" + piece * (10**6 // len(piece)))
+    main_text("<p>text</p>" + piece * (10**6 // len(piece)) + ">")
+    assert time.time() - begin < 20
+
+
 def test_long_page_takes_linear_time():
     begin = time.time()
     assert len(main_text("<article>" + "<p>word < \"word" * 50_000)) > 100_000
