@@ -2,10 +2,12 @@
 
 A document is compared with every language through two histograms: the share
 of each character class among its word characters, and the share of each of
-the language's most common short words among its words.  The distance is the
-square root of the Jensen-Shannon divergence in bits, between 0 and 1, and the
-nearest language counts.  Short texts have noisy histograms, so below a minimum
-length only the count rules apply.
+the language's most common words among its words.  The distance is the square
+root of the Jensen-Shannon divergence in bits, between 0 and 1, and the nearest
+language counts.  Two values bound the distance of words: a text of the language
+strays by chance, the less the longer it is, and a text without any common word
+has a fixed distance.  The limit lies halfway between them.  Short texts have
+noisy histograms, so each comparison has a minimum length.
 
 Everything is a column expression; the per-document work stays in arrays, so
 no text is exploded into rows for the verdict.
@@ -13,19 +15,21 @@ no text is exploded into rows for the verdict.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 #: Character classes, each taken out of what the ones before left over; the rest is punctuation.
 CLASSES = {"lower": "[a-z]+", "upper": "[A-Z]+", "digit": "[0-9]+", "beyond_ascii": r"[^\x00-\x7F]+"}
-#: Common words have at most this many letters, and each language keeps so many of them.
-SHORT_WORD = 3
+#: Common words kept of each language, and words tracked to find them.
 COMMON_WORDS = 20
+TRACKED_WORDS = 4096
 
 
 @dataclass(frozen=True)
@@ -55,18 +59,19 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     """Both histograms of every language label, counted over all its documents.
 
     Documents without a label are left out.  The result has ``common_words``
-    words for each language.
+    words for each language, found by a frequent-items sketch; their shares are
+    exact to a thousandth.  Symbols and numbers are no words here.
     """
     known = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), _words(F.col(text_col)).alias("words"))
     names = [*CLASSES, "punctuation"]
     totals = _with_classes(known).groupBy("lang").agg(
         F.sum(F.size("words")).alias("n"), *(F.sum(name).alias(name) for name in names)).filter("n > 0").collect()
-    short = known.select("lang", F.explode(F.filter("words", lambda w: F.length(w) <= SHORT_WORD)).alias("word"))
-    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    common = short.groupBy("lang", "word").count().withColumn("_n", F.row_number().over(order)).filter(
-        F.col("_n") <= common_words).collect()
+    frequent = known.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(
+        F.expr(f"approx_top_k(word, {4 * common_words}, {TRACKED_WORDS})").alias("top")).collect()
+    common = {row.lang: sorted(((-t["count"], t["item"]) for t in row.top if re.search(r"[^\W\d_]", t["item"])))[:common_words]
+              for row in frequent}
     return [Language(t.lang, tuple(t[name] / max(1, sum(t[n] for n in names)) for name in names),
-                     {c.word: c["count"] / t.n for c in common if c.lang == t.lang})
+                     {word: -count / t.n for count, word in common[t.lang]})
             for t in sorted(totals, key=lambda t: t.lang)]
 
 
@@ -101,6 +106,21 @@ def _word_distance(language: Language) -> Column:
                             + _divergence(1 - a["p"], F.lit(1 - sum(language.words.values())))))
 
 
+def _wordless_distance(language: Language) -> float:
+    """Word distance of a text that has none of the common words."""
+    rest = 1 - sum(language.words.values())
+    return math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0)) / 2)
+
+
+def _word_limit(language: Language) -> Column:
+    """Largest word distance of a text of ``n_words`` words that still counts as the language's.
+
+    The squared distance of n words drawn from k shares is k / (8 n ln 2) on average, and hardly ever 2.5 times that.
+    """
+    chance = 2.5 * len(language.words) / (8 * math.log(2))
+    return F.sqrt((F.lit(_wordless_distance(language) ** 2) + F.lit(chance) / F.col("n_words")) / 2)
+
+
 def _covered(positions: Column) -> Column:
     """Words covered by three-word windows that start at the ascending ``positions``."""
     start = F.struct(F.lit(0).alias("covered"), F.lit(-3).alias("last"))
@@ -129,8 +149,8 @@ def _repeat_words() -> Column:
 
 
 def score_quality(docs: DataFrame, references: Sequence[Language], id_col: str = "doc_id", text_col: str = "text",
-                  min_words: int = 50, max_repeat_percent: int = 50, min_compared_words: int = 50,
-                  max_class_distance: float = 0.25, max_word_distance: float = 0.45) -> DataFrame:
+                  min_words: int = 50, max_repeat_percent: int = 50, min_class_words: int = 50, min_common_words: int = 100,
+                  max_class_distance: float = 0.25) -> DataFrame:
     """Counts, distances and verdict for every row.
 
     Columns: ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -138,9 +158,12 @@ def score_quality(docs: DataFrame, references: Sequence[Language], id_col: str =
     ``n_repeat_words`` (words in three-word windows found twice or more),
     ``base_failed`` (fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them repeated), ``class_distance`` and
-    ``word_distance`` to the nearest language (null below
-    ``min_compared_words`` words or without references), and ``kept``.  Null
-    texts have no words and fail.  Repeated rows stay repeated.
+    ``word_distance`` to the nearest language (null below ``min_class_words``
+    and ``min_common_words`` words or without references), and ``kept``: false
+    if a base rule fails, if ``class_distance`` is over ``max_class_distance``,
+    or if ``word_distance`` is closer to that of a text without common words
+    than to that of a text of the language.  Null texts have no words and fail.
+    Repeated rows stay repeated.
     """
     text = F.coalesce(text_col, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -161,19 +184,26 @@ def score_quality(docs: DataFrame, references: Sequence[Language], id_col: str =
     df = df.withColumn("_common", F.transform(F.array_distinct("_short"), lambda w: F.struct(
         w.alias("word"), (F.size(F.filter("_short", lambda x: x == w)) / F.col("n_words")).alias("share"))))
     df = _with_classes(df.drop("_windows", "_sorted", "_twice", "_short"))
-    compared = F.col("n_words") >= min_compared_words
 
-    def nearest(distances: list[Column]) -> Column:
-        return F.when(compared, F.array_min(F.array(*distances))) if distances else F.lit(None).cast("double")
+    def nearest(distances: list[Column], least_words: int) -> Column:
+        if not distances:
+            return F.lit(None).cast("struct<distance:double,limit:double>")
+        return F.when(F.col("n_words") >= least_words, F.array_min(F.array(*distances)))
+
+    by_class = [F.struct(_class_distance(language).alias("distance"), F.lit(max_class_distance).alias("limit"))
+                for language in references]
+    by_words = [F.struct(_word_distance(language).alias("distance"), _word_limit(language).alias("limit"))
+                for language in references if language.words]
 
     measured = F.struct(
         F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
          ).alias("base_failed"),
-        nearest([_class_distance(language) for language in references]).alias("class_distance"),
-        nearest([_word_distance(language) for language in references if language.words]).alias("word_distance"))
+        nearest(by_class, min_class_words).alias("_class"), nearest(by_words, min_common_words).alias("_word"))
     # As the output of a generator, the measures are computed once: a later filter on them can't be moved below.
     df = df.select(F.inline(F.array(measured)))
-    near = (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
-    return df.withColumn("kept", ~F.col("base_failed") & near)
+    near = F.lit(True)
+    for compared in ("_class", "_word"):
+        near = near & F.coalesce(F.col(f"{compared}.distance") <= F.col(f"{compared}.limit"), F.lit(True))
+    return df.withColumns({"class_distance": F.col("_class.distance"), "word_distance": F.col("_word.distance"),
+                           "kept": ~F.col("base_failed") & near}).drop("_class", "_word")

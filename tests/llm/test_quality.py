@@ -56,3 +56,19 @@ def test_junk_goes_and_prose_stays(spark, sf001):
     assert scored.filter("kept and n_symbols > n_words").count() == 0
     prose = scored.filter("not base_failed and n_symbols = 0")
     assert prose.filter("not kept").count() == 0 and prose.count() > 500
+
+
+def test_letters_without_words_go(spark, sf001):
+    random.seed(4)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    letters = "etaoinshrdlucm" * 3 + "wfgypbvk"
+    made_up = [(i, " ".join("".join(random.choices(letters, k=random.randrange(2, 9))) for _ in range(random.randrange(100, 400))), None, None)
+               for i in range(300)]
+    scored = quality.score_quality(spark.createDataFrame(made_up, SCHEMA), quality.language_references(docs))
+    assert scored.filter("base_failed").count() == 0 and scored.filter("kept").count() < 3
+
+
+def test_distance_of_a_text_without_common_words(spark):
+    language = quality.Language("en", (0.8, 0.1, 0.0, 0.0, 0.1), {"the": 0.2, "of": 0.1})
+    row = quality.score_quality(spark.createDataFrame([(1, "word " * 200, None, None)], SCHEMA), [language]).first()
+    assert row.word_distance == pytest.approx(quality._wordless_distance(language))
