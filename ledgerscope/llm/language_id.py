@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import map_rows
 
+#: Bytes of text labelled at once; a word takes about 50 times its size in probabilities.
+CHUNK_BYTES = 2**21
 #: Labelled documents per language that the model is fitted on.
 SAMPLE_PER_LANGUAGE = 300
 UNDETERMINED = "und"
@@ -225,7 +227,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     ``score`` is the predicted language's mean probability over all words,
     between 0 and 1.  Null texts and texts without a letter get ``und`` and
-    score 0.  Repeated rows stay repeated.
+    score 0.  Repeated rows stay repeated.  Very long texts are labelled a few
+    at a time, each of them whole.
     ``with_row`` adds the input row as the struct ``row``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -240,4 +243,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 np.minimum(score, 1.0), [dict(zip(names, row)) for row in shares.tolist()])
 
     return map_rows(docs, [id_col, text_col], f"id {kind}, lang_pred string, score double, shares map<string,double>",
-                    predict, with_row).withColumnRenamed("id", id_col)
+                    predict, with_row, chunk_bytes=CHUNK_BYTES).withColumnRenamed("id", id_col)

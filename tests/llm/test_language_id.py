@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import language_id as li
+from ledgerscope.llm.batches import map_rows
 
 
 @pytest.mark.parametrize("block", [3, 128])
@@ -52,3 +53,13 @@ def test_held_out_documents_and_odd_rows(spark, sf001):
     labels = [lang for _, lang in model.label_words(mixed)]
     assert labels[:20].count("de") > 15 and labels[-18:].count("en") > 14
     assert li.identify_languages(odd, li.fit_on_table(docs.limit(0))).filter("lang_pred != 'und'").count() == 0
+
+
+def test_long_texts_are_labelled_a_few_at_a_time(spark):
+    texts = [f"the cat {i} and the dog sat on the mat " * 2500 for i in range(60)]
+    model = li.fit(["the cat and the dog sat", "der Hund und die Katze"] * 5, ["en", "de"] * 5, chains=20, rounds=3)
+    held = map_rows(spark.createDataFrame([(t,) for t in texts[:40]], "text string").coalesce(1), ["text"], "n int",
+                    lambda part: ([len(part)] * len(part),), chunk_bytes=2**20).agg({"n": "max"}).first()[0]
+    assert 1 < held <= 20
+    got = li.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model)
+    assert got.filter("lang_pred = 'en'").count() == 60
