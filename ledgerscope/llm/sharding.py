@@ -1,13 +1,13 @@
 """Shuffling a corpus into shards of equal row counts, as a two-pass external shuffle.
 
 The first pass scatters the rows uniformly into buckets by a seeded hash of
-their id; there are as many buckets as keep each one within a task's memory.
+their id and text; there are as many buckets as keep each one within a task's memory.
 The second pass puts a bucket's rows into one array, runs a seeded
 Fisher-Yates shuffle over it and writes the rows in that order.  Buckets
 follow one another, so a row's place in the whole is its bucket's offset plus
 its place in the bucket, and each shard takes one stretch of places.
 
-The order depends on ids, seed and bucket count only: a task that runs again
+The order depends on ids, texts, seed and bucket count only: a task that runs again
 writes the same rows in the same order.
 """
 
@@ -28,13 +28,13 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     Shards are numbered from 0 and differ by one row at most; the slots of a
     shard are 0, 1, 2 and so on.  Input columns of these names are replaced.
-    Rows with null ids or texts are kept like any other.  Repeated ids share
-    a bucket, so ids should be mostly distinct.
+    Rows with null ids or texts are kept like any other.  Only rows equal in
+    both id and text share a bucket.
     """
     kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("shard", "slot")]
     size, rows = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64), F.count(F.lit(1))).first()
     buckets = int((size or 0) // bucket_bytes) + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(buckets)).cast("int")
     # One row per bucket: as many as there are tasks in the second pass.
     offsets = docs.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows")).select(
         "_bucket", (F.sum("_rows").over(Window.orderBy("_bucket")) - F.col("_rows")).alias("_offset"))

@@ -2,6 +2,8 @@
 
 import zlib
 
+from pyspark.sql import functions as F
+
 from ledgerscope.llm import sharding
 
 SCHEMA = "doc_id bigint, text string, slot string"
@@ -31,3 +33,10 @@ def test_order_depends_on_the_seed_alone(spark):
     assert sorted(first) == list(range(400))
     neighbours = sum(abs(a - b) == 1 for a, b in zip(first, first[1:]))
     assert neighbours < 12
+
+
+def test_rows_without_ids_are_spread(spark):
+    docs = spark.createDataFrame([(None if i % 3 == 0 else i, f"text {i}", None) for i in range(3000)], SCHEMA)
+    rows = sharding.shuffled_shards(docs, 4, bucket_bytes=4000)
+    sizes = [r.n for r in rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) < 3000 / 5 and sum(sizes) == rows.select("text").distinct().count() == 3000
