@@ -10,8 +10,9 @@ over segments of bounded length picks boundaries and kinds together.  Its
 spans are added where no pattern matched; pattern matches always stay, and what
 lies between them is scored on its own.
 
-The field is fitted by conditional likelihood on spellings made up from rules,
-with dates, amounts, versions and order numbers as counter-examples.
+The field is fitted by conditional likelihood on spellings made up from rules.
+Counter-examples are dates, times, years, amounts, versions, order numbers, page
+ranges, coordinates and columns of numbers.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MAX_TOKENS = 24
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 _NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[^A-Za-z0-9\n]{0,3}[0-9]){6,}+")
-_AT = re.compile(r" ?(?:@|[(\[]at[)\]]) ?", re.IGNORECASE)
+_AT = re.compile(r" ?(?:@|[(\[](?i:at)[)\]]) ?| AT ")
 _BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]{1,64}$")
-_AFTER_AT = re.compile(r"[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,5}", re.IGNORECASE)
+_AFTER_AT = re.compile(r"[A-Za-z0-9-]{1,63}(?:(?: ?(?:\.|[(\[](?i:dot)[)\]]) ?| DOT )[A-Za-z0-9-]{1,63}){1,5}")
 
 Span = tuple[int, int, str]
 
@@ -86,7 +87,7 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """Stretches that could hold a loosely written entity."""
     for match in _NUMBERS.finditer(text):
         yield match.span()
-    if "@" in text or "at)" in text.lower() or "at]" in text.lower():
+    if "@" in text or " AT " in text or "at)" in text.lower() or "at]" in text.lower():
         for match in _AT.finditer(text):
             before = _BEFORE_AT.search(text, max(0, match.start() - 64), match.start())
             after = _AFTER_AT.match(text, match.end())
@@ -123,9 +124,11 @@ def _features(text: str, start: int, end: int) -> list[str]:
     out = ["any", f"digits {min(len(digits), 20)}", f"marks {marks}", f"before {around[0]}", f"after {around[1]}",
            f"groups {'-'.join(str(len(g)) for g in groups[:6])}", f"first {'0' if part[0].isdigit() else 'a' if part[0].isalpha() else part[0]}"]
     if re.search("[A-Za-z]", part):
-        out.append("letters" + " and at" * bool(_AT.search(part)) + " and dot" * bool(re.search(r"\.|dot", part)))
+        out.append("letters" + " and at" * bool(_AT.search(part)) + " and dot" * bool(re.search(r"\.|dot|DOT", part)))
     elif 12 <= len(digits) <= 19:
         out.append(f"check digit {passes_luhn(digits)}")
+    if groups:
+        out.append(f"digits from {'0' if digits[0] == '0' else '1'} to {'0' if all(g[-1] == '0' for g in groups) else '9'}")
     if len(groups) == 4 and max(map(len, groups)) <= 3:
         out.append(f"four bytes {all(int(g) <= 255 for g in groups)}")
     return out
@@ -220,7 +223,7 @@ def _log_sum(values: Sequence[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values)) if top > -math.inf else top
 
 
-def spelling_examples(count: int = 500, seed: int = 11) -> list[tuple[str, tuple[int, int], Span | None]]:
+def spelling_examples(count: int = 1000, seed: int = 11) -> list[tuple[str, tuple[int, int], Span | None]]:
     """Made-up sentences, each with one stretch and the entity it holds, or none."""
     pick = random.Random(seed)
 
@@ -235,6 +238,9 @@ def spelling_examples(count: int = 500, seed: int = 11) -> list[tuple[str, tuple
     def grouped(digits: str, mark: str) -> str:
         return mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
 
+    def between(first: int, most: int, mark: str) -> str:
+        return f"{first}{mark}{first + pick.randrange(1, most)}"
+
     def name() -> str:
         return "".join(pick.choice("abcdefghiklmnoprstuv") for _ in range(pick.randrange(3, 9)))
 
@@ -243,10 +249,15 @@ def spelling_examples(count: int = 500, seed: int = 11) -> list[tuple[str, tuple
         ("phone", lambda: f"{number(3)}-{number(3)}-{number(4)}"),
         ("phone", lambda: f"({number(3)}) {number(3)} {number(4)}"),
         ("phone", lambda: f"00{number(2)} {number(2)} {number(3)} {number(4)}"),
+        ("phone", lambda: f"{number(3)}.{number(3)}.{number(4)}"),
+        ("phone", lambda: f"0{number(2)} {number(4)} {number(4)}"),
+        ("phone", lambda: f"0{number(3)}{pick.choice(' /-')}{number(pick.randrange(6, 8))}"),
+        ("phone", lambda: f"0{number(1)} {' '.join(number(2) for _ in range(4))}"),
         ("card", lambda: grouped(card(True), pick.choice("./_"))),
         ("email", lambda: f"{name()} (at) {name()} (dot) {pick.choice(['org', 'com'])}"),
         ("email", lambda: f"{name()}.{name()}[at]{name()}.{pick.choice(['org', 'com'])}"),
         ("email", lambda: f"{name()} @ {name()} . {pick.choice(['org', 'com'])}"),
+        ("email", lambda: f"{name()} AT {name()} DOT {pick.choice(['org', 'com'])}"),
         ("ip", lambda: " . ".join(str(pick.randrange(256)) for _ in range(4))),
         (None, lambda: f"20{number(2)}-{pick.randrange(10, 13)}-{pick.randrange(10, 29)} 1{number(1)}:{number(2)}:{number(2)}"),
         (None, lambda: f"{number(3)},{number(3)},{number(3)}.{number(2)}"),
@@ -255,6 +266,15 @@ def spelling_examples(count: int = 500, seed: int = 11) -> list[tuple[str, tuple
         (None, lambda: f"{number(1)}.{number(2)}.{number(2)}.{number(3)}.{number(2)}"),
         (None, lambda: " ".join(number(pick.randrange(1, 6)) for _ in range(pick.randrange(4, 9)))),
         (None, lambda: f"{number(3)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}"),
+        (None, lambda: ", ".join(between(pick.randrange(1, 900), 60, "-") for _ in range(pick.randrange(2, 5)))),
+        (None, lambda: ", ".join(f"{pick.choice(['', '-'])}{number(pick.randrange(1, 3))}.{number(pick.randrange(3, 7))}" for _ in "xy")),
+        (None, lambda: pick.choice([", ", " "]).join(str(pick.randrange(1900, 2030)) for _ in range(pick.randrange(2, 7)))),
+        (None, lambda: pick.choice([" ", "  ", ", ", "; "]).join(f"{number(pick.randrange(1, 4))}.{number(pick.randrange(1, 3))}"
+                                                          for _ in range(pick.randrange(3, 9)))),
+        (None, lambda: " ".join(str(pick.randrange(1, 60) * 100) for _ in range(pick.randrange(3, 6)))),
+        (None, lambda: pick.choice([" ", ", "]).join(number(2) for _ in range(pick.randrange(4, 9)))),
+        (None, lambda: pick.choice([", ", " "]).join(between(pick.randrange(1900, 2020), 9, "-") for _ in range(2))),
+        (None, lambda: f"{pick.randrange(10, 24)}:{number(2)}-{pick.randrange(10, 24)}:{number(2)}"),
     ]
     examples = []
     for n in range(count):

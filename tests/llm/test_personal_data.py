@@ -49,6 +49,33 @@ def test_field_finds_loose_spellings_and_leaves_other_numbers():
     assert right > 0.93 * len(fresh), right
 
 
+def test_spellings_of_other_sources():
+    # Made up for the test, and not by the rules that the field was fitted on.
+    personal = ["Ring me on 555.123.4567 tonight", "Tel. 030 1234 5678 (office)", "write to jo AT mail DOT org please",
+                "fax: (212) 664-7665.", "mobile 0171 2345678", "mail anna.b (at) example (dot) com now", "call 06 12 34 56 78",
+                "reach us: 800-555-0134 or by post"]
+    other = ["see pages 123-130, 145-152 there", "at 48.858370, 2.294481 in Paris", "sizes 200 300 4000 mm", "in 1998, 2003 and 2010",
+             "between 1914-1918, 1939-1945", "it cost 1,250,000.00 in all", "3.5 4.1 5.9 6.2 7.7 metres", "open 09:00-17:30 daily",
+             "on 2018-01-31 23:59:59", "ISBN 978-3-16-148410-1", "rows 12 14 18 22 31 40", "pi is 3.14159265358979"]
+    model = pd.fitted_model()
+    assert [t for t in personal if not pd.find_spans(t, model)[1]] == []
+    assert [t for t in other if pd.find_spans(t, model)[1]] == []
+
+
+def test_best_segmentation_against_all():
+    model = pd.fitted_model()
+    for text in ["(555) 123-4567", "12, 555-123-4567", "10 . 0 . 0 . 1", "1.5 030 1234"]:
+        edges, segments = pd._segments(text, 0, len(text))
+        scored = [(i, j, max(model._scores(features))) for i, j, features in segments]
+
+        def best(at):
+            return 0.0 if at >= len(edges) - 1 else max(
+                [best(at + 1), *(score + best(j) for i, j, score in scored if i == at)])
+
+        found = sum(max(model._scores(pd._features(text, a, b))) for a, b, _ in model.best_spans(text, 0, len(text)))
+        assert abs(found - best(0)) < 1e-9
+
+
 def test_loose_spellings_beside_matches_and_in_long_lists():
     model = pd.fitted_model()
     # The addresses and numbers are made up for the test.
