@@ -20,11 +20,11 @@ from ledgerscope.functions.hexdata import (
     hex_payload_length,
     is_full_bloom,
 )
-from ledgerscope.functions.parsing import epoch_month
-from ledgerscope.operators.dedup import row_versions, unique_blocks
+from ledgerscope.functions.parsing import MAX_EPOCH, MIN_EPOCH, epoch_month, parse_decimal
+from ledgerscope.operators.dedup import first_per_key, row_versions, unique_blocks
 from ledgerscope.operators.ranking import rank_all, top_k
 from ledgerscope.operators.validate import valid_blocks_by_size
-from ledgerscope.plans.sql_common import big, month_of
+from ledgerscope.plans.sql_common import big, dec, month_of
 
 #: Hex fields whose storage the overhead reports measure, with their full widths.
 OVERHEAD_FIELDS = (("sha3_uncles", SHA3_UNCLES_WIDTH), ("logs_bloom", LOGS_BLOOM_WIDTH))
@@ -175,6 +175,25 @@ def chain_continuity_check(blocks: DataFrame) -> DataFrame:
     return issues
 
 
+def fee_pressure_monthly(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per UTC month: how closely the mean gas price of a block follows its fullness.
+
+    ``correlation`` is Pearson's over the month's blocks, null where fullness
+    or price never varies.  Blocks without a gas limit or a priced transaction
+    are left out; each block number and each hash counts once.
+    """
+    priced = first_per_key(tx.select("hash", "block_number", parse_decimal("gas_price").alias("price")).filter("price is not null"),
+                           ["hash"], ["block_number"])
+    prices = priced.groupBy(F.col("block_number").alias("number")).agg(
+        (F.sum("price").cast("double") / F.count(F.lit(1))).alias("price"))
+    full = unique_blocks(blocks, "gas_used", "gas_limit", "timestamp").filter(
+        (F.col("gas_limit") != 0) & F.col("timestamp").between(MIN_EPOCH, MAX_EPOCH)).select(
+        "number", epoch_month("timestamp").alias("month"), (F.col("gas_used") / F.col("gas_limit")).alias("fullness"))
+    varies = (F.min("fullness") < F.max("fullness")) & (F.min("price") < F.max("price"))
+    return full.join(prices, "number").groupBy("month").agg(
+        F.count(F.lit(1)).alias("blocks"), F.when(varies, F.corr("fullness", "price")).alias("correlation"))
+
+
 # DuckDB statements of the same reports -------------------------------------------------------
 
 _UNIQUE_BLOCKS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY number ORDER BY hash) AS _rn
@@ -319,3 +338,13 @@ SELECT month, miner, blocks, total_size,
        CAST(blocks AS DOUBLE) / sum(blocks) OVER (PARTITION BY month) AS block_share
 FROM m
 """
+
+FEE_PRESSURE_MONTHLY_SQL = f"""
+WITH p AS (SELECT block_number AS number, CAST(sum(gp) AS DOUBLE) / count(*) AS price
+           FROM (SELECT DISTINCT hash, block_number, {dec('gas_price')} AS gp FROM transactions) WHERE gp IS NOT NULL GROUP BY 1),
+     b AS (SELECT DISTINCT ON (number) number, {month_of('timestamp')} AS month, gas_used / gas_limit AS fullness
+           FROM blocks WHERE gas_limit <> 0 ORDER BY number, hash)
+SELECT month, count(*) AS blocks,
+       CASE WHEN min(fullness) < max(fullness) AND min(price) < max(price) THEN corr(fullness, price) END AS correlation
+FROM b JOIN p USING (number) GROUP BY month
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
-from ledgerscope.plans import (activity, approx, blocks, clones, contracts, graph, ingest, jobs, network, quality,
-                               refresh, scams, trace)
+from ledgerscope.plans import (activity, approx, blocks, clones, contracts, directory, frontrunning, graph, ingest,
+                               jobs, network, quality, refresh, scams, trace)
 from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import delimited, object_store
 from ledgerscope.sources.tables import Ledger
@@ -663,3 +663,25 @@ def activity_cube(spark: SparkSession, root: str) -> DataFrame:
 def contracts_used_together(spark: SparkSession, root: str) -> DataFrame:
     """Sets of contracts that at least one percent of all contract users use together."""
     return contracts.contracts_used_together(*_tx_contracts(spark, root))
+
+
+def sandwiched_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Contract calls that another sender enclosed between two of its own in the same block."""
+    return frontrunning.sandwiched_transactions(*_tx_contracts(spark, root))
+
+
+def fee_pressure_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: how closely the gas price of a block follows its fullness."""
+    return blocks.fee_pressure_monthly(_blocks(spark, root), _tx(spark, root))
+
+
+def address_trust_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: how little of its money comes from scams, directly or through others."""
+    return network.address_trust_scores(*_tx_scams(spark, root))
+
+
+def address_directory_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write one profile per address from all tables: what it is, when it was active, what it paid and mined."""
+    ledger = Ledger(spark, root)
+    return directory.address_directory_build(ledger.transactions, ledger.blocks, ledger.contracts, ledger.scams,
+                                             scratch_root(spark, "address-directory"))
