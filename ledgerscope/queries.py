@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.models import anomaly, gas_forecast, scam_classifier, segments
-from ledgerscope.plans import (activity, approx, blocks, clones, contracts, directory, frontrunning, graph, ingest,
-                               jobs, network, quality, refresh, scams, trace)
+from ledgerscope.plans import (activity, approx, blocks, clones, contracts, directory, enrich, frontrunning, graph,
+                               ingest, jobs, network, quality, refresh, release, scams, trace)
 from ledgerscope.session import scratch_root, shared_folder
 from ledgerscope.sources import delimited, object_store
 from ledgerscope.sources.tables import Ledger
@@ -685,3 +685,17 @@ def address_directory_build(spark: SparkSession, root: str) -> DataFrame:
     ledger = Ledger(spark, root)
     return directory.address_directory_build(ledger.transactions, ledger.blocks, ledger.contracts, ledger.scams,
                                              scratch_root(spark, "address-directory"))
+
+
+def enriched_transactions_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write one wide table of all transactions, late lines included, with miner, contract and scam ids."""
+    ledger = Ledger(spark, root)
+    return enrich.enriched_transactions_build(merge_export_lines(spark, root), ledger.blocks, ledger.contracts, ledger.scams,
+                                              f"{scratch_root(spark, 'wide-transactions')}/table")
+
+
+def verified_months_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the figures of months whose blocks were delivered in full, and list every month's state."""
+    ledger = Ledger(spark, root)
+    return release.verified_months_release(ledger.blocks, ledger.transactions, ledger.tx_export_lines,
+                                           merge_export_lines(spark, root), scratch_root(spark, "verified-months"))

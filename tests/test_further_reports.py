@@ -5,14 +5,16 @@ import random
 import pytest
 
 from ledgerscope import queries
-from ledgerscope.plans import blocks, directory, frontrunning
-from ledgerscope.schemas import CONTRACTS, TRANSACTIONS
+from ledgerscope.plans import blocks, directory, enrich, frontrunning, ingest, release
+from ledgerscope.schemas import BLOCKS, CONTRACTS, TRANSACTIONS, TX_EXPORT_LINES
 from tests.compare import assert_same, duck
 
 CASES = [
     (queries.sandwiched_transactions, frontrunning.SANDWICHED_TRANSACTIONS_SQL),
     (queries.fee_pressure_monthly, blocks.FEE_PRESSURE_MONTHLY_SQL),
     (queries.address_directory_build, directory.ADDRESS_DIRECTORY_SQL),
+    (queries.enriched_transactions_build, enrich.ENRICHED_TRANSACTIONS_SQL),
+    (queries.verified_months_release, release.VERIFIED_MONTHS_RELEASE_SQL),
 ]
 
 
@@ -40,3 +42,20 @@ def test_enclosed_calls(spark):
                 want.add((h, attacker, victim, b, c, front, min(after)[1]))
     got = [tuple(r) for r in frontrunning.sandwiched_transactions(tx, deployed).collect()]
     assert set(got) == want and len(got) == len(want) > 50
+
+
+def test_months_are_released_once_complete(spark, scratch):
+    hashes = [("a", 1), ("b", 1), ("c", 2)]
+    rows = [{"hash": h, "block_number": b, "value": "4", "gas": "1", "gas_price": "1", "block_timestamp": str(b * 40 * 86_400)} for h, b in hashes]
+    blocks_rows = [{"number": b, "hash": str(b), "timestamp": b * 40 * 86_400, "transaction_count": n} for b, n in ((1, 2), (2, 2), (3, 0))]
+    table = spark.createDataFrame([tuple(r.get(n) for n in BLOCKS.names) for r in blocks_rows], BLOCKS)
+    lines = spark.createDataFrame([], TX_EXPORT_LINES)
+    states = []
+    for late in ([], [dict(rows[2], hash="d")]):
+        tx = spark.createDataFrame([tuple(r.get(n) for n in TRANSACTIONS.names) for r in rows + late], TRANSACTIONS)
+        found = release.verified_months_release(table, tx, lines, ingest.typed_transactions(tx), scratch)
+        states.append([tuple(r)[1:] for r in found.orderBy("month").collect()])
+        published = spark.read.parquet(f"{scratch}/figures").count(), spark.read.parquet(f"{scratch}/incomplete_blocks").count()
+        assert published == ((2, 1) if not late else (3, 0))
+    assert states[0] == [(1, 0, True, 2, 4.0), (1, 1, False, None, None), (1, 0, True, 0, None)]
+    assert states[1][1] == (1, 0, True, 2, 4.0)
