@@ -81,7 +81,8 @@ def _over_tiles(anchors: DataFrame, rows: DataFrame, n_anchors: int, n_rows: int
 
     def dealt(df: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         # New column identities, since both sides stem from one table.
-        return df.select(*(F.col(name).alias(name) for name in df.columns)).withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_tiles)).cast("int")).withColumn(
+        tile = F.pmod(F.xxhash64("id"), F.lit(own_tiles)).cast("int")
+        return df.select(*(F.col(name).alias(name) for name in df.columns), tile.alias(own)).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))))
 
     left = dealt(anchors, "_tall", tall, "_wide", wide).groupBy("_tall", "_wide")
