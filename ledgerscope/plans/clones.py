@@ -71,7 +71,8 @@ def _neighbours(entries: DataFrame, reach: int) -> DataFrame:
     def pairs(rows: DataFrame, *group: str) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.xxhash64("band", "code"), "code")
         after = F.array(*(F.lead("code", i).over(order) for i in range(1, reach + 1)))
-        return rows.select("code", after.alias("after")).select(F.col("code").alias("a"), F.explode("after").alias("b")).filter("b is not null")
+        return rows.select("code", after.alias("after")).select(
+            F.col("code").alias("a"), F.explode("after").alias("b")).filter("b is not null")
 
     heads = entries.groupBy("bucket", "band", "part").agg(F.min("code").alias("code"))
     near = pairs(entries, "bucket", "part").union(pairs(heads, "bucket"))
