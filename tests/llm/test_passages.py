@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerscope.llm import passages
 
 SCHEMA = "doc_id bigint, text string, copy string, id string"
@@ -23,7 +26,10 @@ def plain(rows, window=13):
     return out
 
 
-def test_same_words_go(spark):
+@pytest.mark.parametrize("shared_bits", [passages.SHARED_BITS, 0])
+def test_same_words_go(spark, monkeypatch, shared_bits):
+    """With a sketch that every task holds, and with one that stays in pieces."""
+    monkeypatch.setattr(passages, "SHARED_BITS", shared_bits)
     random.seed(4)
     vocabulary = [f"w{i}" for i in range(300)] + ["é", "A", "a"]
     shared = [random.choices(vocabulary, k=k) for k in (12, 13, 14, 40)]
@@ -47,3 +53,17 @@ def test_empty_table_and_rows_without_id(spark):
     text = " ".join(map(str, range(20)))
     docs = spark.createDataFrame([(None, text, None, None), (2, text, None, None), (2, text, None, None)], SCHEMA)
     assert [r.n_removed for r in passages.remove_repeated_passages(docs).collect()] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("shared_bits", [passages.SHARED_BITS, 0])
+@pytest.mark.parametrize("texts", [50, 2000])
+def test_few_unrepeated_windows_pass_at_any_size(spark, monkeypatch, shared_bits, texts):
+    monkeypatch.setattr(passages, "SHARED_BITS", shared_bits)
+    rng = random.Random(texts)
+    passage = " ".join(f"p{i}" for i in range(13))
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) + " " + passage) for i in range(texts)]
+    docs = spark.createDataFrame(rows, "id bigint, text string").repartition(4)
+    found = passages._candidate_windows(docs, 13, sum(len(text) for _, text in rows))
+    per_window = found.groupBy("a", "b").count()
+    assert per_window.filter(F.col("count") == texts).count() == 1
+    assert per_window.filter("count = 1").count() < 0.05 * 200 * texts
