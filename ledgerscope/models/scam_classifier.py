@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.models.features import FEATURES, address_features
+from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_scams
 
 #: One address in this many is held out from training.
@@ -37,7 +38,8 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, contracts: DataFram
 
     Columns: address, label, split, probability, prediction.
     """
-    data = labelled_addresses(tx, scams, contracts)
+    # The base rate, the fit and the scores all read the features.
+    data = saved(labelled_addresses(tx, scams, contracts), "labelled-addresses")
     train = data.filter(F.col("split") == "train")
     rate = train.agg(F.avg("label")).first()[0]
     if rate is None or rate in (0.0, 1.0):

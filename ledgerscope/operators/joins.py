@@ -46,13 +46,14 @@ def address_copies(listing: DataFrame, address: str = "address", *extra: str) ->
 
 
 def frequent_items(df: DataFrame, key: str, min_share: float, tracked: int = 16384,
-                   buckets: int = 256) -> DataFrame:
+                   buckets: int = 120) -> DataFrame:
     """Values of ``key`` with an estimated count of at least ``min_share`` of all rows.
 
     Columns: ``item``, ``estimate`` (estimated rows) and ``total`` (all rows,
     nulls included).  The rows are first split into ``buckets`` by a hash of
     the key and a frequent-items sketch is aggregated per bucket, so the
-    sketches are merged by ``buckets`` tasks instead of one, and each key's
+    sketches are merged by ``buckets`` tasks instead of one (beyond 127 groups,
+    Spark would by default sort the rows before it sketches them), and each key's
     estimate comes from the only bucket that holds it.  The estimate is
     within about ``3.5 / tracked`` of the bucket's rows of the exact count.
     """

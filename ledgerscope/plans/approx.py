@@ -18,8 +18,8 @@ from ledgerscope.operators.validate import valid_transactions
 from ledgerscope.plans.activity import ALL_FIELDS, UNDATED_FIELDS
 from ledgerscope.plans.sql_common import valid_tx
 
-#: log2 of the HyperLogLog register count (relative error about 1.6%).
-HLL_LG_K = 12
+#: log2 of the HyperLogLog register count (relative error about 0.8%).
+HLL_LG_K = 14
 
 #: log2 of the theta sketches' entries (error about 0.3% of the senders compared).
 SHARED_LG_ENTRIES = 17

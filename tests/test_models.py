@@ -4,6 +4,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope import queries
 from ledgerscope.models.anomaly import tx_value_anomaly_model
 from ledgerscope.models.features import FEATURES
+from ledgerscope.models.segments import address_behaviour_clusters
 
 
 def test_scam_classifier_held_out_auc(spark, sf001):
@@ -46,7 +48,16 @@ def test_behaviour_clusters_cover_addresses(spark, sf001):
     assert seg.filter(F.col("segment").isNull()).count() == 0
     assert seg.select("segment").distinct().count() > 1
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(seg)
-    assert ClusteringEvaluator(predictionCol="segment").evaluate(vec) > -1.0
+    assert ClusteringEvaluator(predictionCol="segment").evaluate(vec) > 0.0
+
+
+@pytest.mark.parametrize("rows", [0, 1, 2])
+def test_behaviour_clusters_of_few_addresses(spark, sf001, rows):
+    tx = spark.read.parquet(f"{sf001}/transactions.parquet")
+    few = tx.filter("from_address is not null and to_address is not null").orderBy("hash").limit(rows)
+    seg = address_behaviour_clusters(few).collect()
+    assert len({r.address for r in seg}) == len(seg) and (len(seg) > 0) == (rows > 0)
+    assert all(0 <= r.segment < 6 for r in seg)
 
 
 def test_anomaly_flags_injected_outliers(spark, odd):
