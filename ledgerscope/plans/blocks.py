@@ -21,8 +21,9 @@ from ledgerscope.functions.hexdata import (
     is_full_bloom,
 )
 from ledgerscope.functions.parsing import MAX_EPOCH, MIN_EPOCH, epoch_month, parse_decimal
-from ledgerscope.operators.dedup import first_per_key, row_versions, unique_blocks
+from ledgerscope.operators.dedup import first_per_key, row_digest, row_versions, unique_blocks
 from ledgerscope.operators.ranking import rank_all, top_k
+from ledgerscope.operators.rounds import saved
 from ledgerscope.operators.validate import valid_blocks_by_size
 from ledgerscope.plans.sql_common import big, dec, month_of
 
@@ -152,14 +153,18 @@ def duplicate_block_rows(blocks: DataFrame) -> DataFrame:
 def chain_continuity_check(blocks: DataFrame) -> DataFrame:
     """Missing block numbers, parent-hash breaks and conflicting copies.
 
+    The blocks are read once, into a narrow table of numbers, hashes and the
+    smallest and largest row digest; copies differ where these two do.
     Missing numbers come from an anti join of the full number range (a
     distributed ``spark.range`` between the smallest and largest number)
     against the numbers present.
     """
     spark = blocks.sparkSession
-    versions = blocks.filter(F.col("number").isNotNull()).distinct()
-    conflict = (versions.groupBy("number").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-                .select("number", F.lit("conflict").alias("issue")))
+    rows = blocks.withColumn("_digest", row_digest(blocks)).filter(F.col("number").isNotNull())
+    versions = saved(rows.groupBy("number", "hash", "parent_hash").agg(
+        F.min("_digest").alias("_least"), F.max("_digest").alias("_most")), "block-versions")
+    conflict = (versions.groupBy("number").agg(F.min("_least").alias("_least"), F.max("_most").alias("_most"))
+                .filter(F.col("_least") != F.col("_most")).select("number", F.lit("conflict").alias("issue")))
     prev = versions.select((F.col("number") + 1).alias("number"), F.col("hash").alias("_prev_hash"))
     parent = (versions.select("number", "parent_hash").join(prev, "number")
               .filter(~F.col("parent_hash").eqNullSafe(F.col("_prev_hash")))

@@ -50,7 +50,9 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     out-edges spread theirs over all nodes; every node also receives
     (1 - damping) / N.  Iterates until the largest relative change of a rank
     is below ``tol`` (the distance to the fixpoint is then below about
-    ``tol * damping / (1 - damping)``).  Each round writes the new ranks to
+    ``tol * damping / (1 - damping)``), and fails if ``max_iter`` rounds don't
+    get there.  Edges of senders with very many recipients stay where they are
+    and get the sender's share by broadcast.  Each round writes the new ranks to
     the shared scratch folder and reads back the round's largest change and
     the mass of nodes without out-edges, which the next round spreads
     evenly; plans and lineage therefore stay one round long.
@@ -65,13 +67,13 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "outdeg", F.lit(1.0 / n).alias("rank"))
-    dangling = nodes.filter(F.col("outdeg") == 0).count() / n
+    dangling, links = nodes.agg(F.count_if(F.col("outdeg") == 0) / n, F.sum("outdeg")).first()
     metrics = [F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
                F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")]
     for _ in range(max_iter):
         shares = ranks.filter(F.col("outdeg") > 0).select(
-            F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
-        contrib = edges.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(
+            F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"), F.col("outdeg").alias("n"))
+        contrib = with_key_value(edges, shares, "src", "share", links).groupBy(F.col("dst").alias("node")).agg(
             F.sum("share").alias("contrib"))
         base = (1 - damping) / n + damping * dangling / n
         new = ranks.select("node", "outdeg", F.col("rank").alias("_old")).join(contrib, "node", "left").select(
@@ -82,8 +84,8 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
         ranks = saved.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
-            break
-    return ranks.select(F.col("node").alias("address"), "rank")
+            return ranks.select(F.col("node").alias("address"), "rank")
+    raise RuntimeError(f"ranks still changed by {stats['change']:.1e} after {max_iter} rounds")
 
 
 def wallet_clusters(tx: DataFrame) -> DataFrame:
