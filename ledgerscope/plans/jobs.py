@@ -36,9 +36,11 @@ from ledgerscope.sources.object_store import configure_object_store
 from ledgerscope.sources.json_report import (
     filesystem_of,
     file_exists,
+    is_running,
     new_run_folder,
     publish_report,
     read_text_file,
+    running,
     write_text_file,
 )
 from ledgerscope.session import scratch_root
@@ -330,14 +332,14 @@ def _table_files(ledger: Ledger) -> str:
 
 
 def _unfinished_run(spark: SparkSession, tables: str, out_root: str) -> str | None:
-    """The latest run over the same ``tables`` that was stopped before its end."""
+    """The latest run over the same ``tables`` that was stopped before its end and isn't going on."""
     fs, runs = filesystem_of(spark, out_root)
     if not fs.exists(runs):
         return None
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     open_runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(runs)
                  if s.isDirectory() and not fs.exists(marker(s.getPath(), "_SUCCESS"))
-                 and fs.exists(marker(s.getPath(), TABLES_FILE))
+                 and fs.exists(marker(s.getPath(), TABLES_FILE)) and not is_running(spark, s.getPath().toString())
                  and read_text_file(spark, marker(s.getPath(), TABLES_FILE).toString()) == tables]
     return max(open_runs)[1] if open_runs else None
 
@@ -348,16 +350,15 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
 
     With ``resume`` an unfinished run over the same, unchanged tables (a folder
     under ``out_root`` that names them and has no ``_SUCCESS``) is completed
-    instead of starting a new one.  Returns one
-    row per report with the number of pairs its file holds.
+    instead of starting a new one.  A run that is still going is left alone;
+    one whose process was killed counts as going for five more minutes.
+    Returns one row per report with the number of pairs its file holds.
     """
     ledger = _ledger(spark, root)
     tables = _table_files(ledger)
     if run_folder is None and resume:
         run_folder = _unfinished_run(spark, tables, out_root)
     folder = _run_folder(spark, out_root, run_folder)
-    if not file_exists(spark, f"{folder}/{TABLES_FILE}"):
-        write_text_file(spark, f"{folder}/{TABLES_FILE}", tables)
     suite = ReportSuite(ledger)
 
     def publish_missing(name: str) -> int:
@@ -366,11 +367,14 @@ def all_reports_run(spark: SparkSession, root: str, out_root: str, run_folder: s
             return len(json.loads(read_text_file(spark, path)))
         return publish_report(spark, folder, name, report_pairs(suite, name))
 
-    try:
-        counts = _in_parallel(suite, publish_missing)
-    finally:
-        suite.release()
-    write_text_file(spark, f"{folder}/_SUCCESS", "")
+    with running(spark, folder):
+        if not file_exists(spark, f"{folder}/{TABLES_FILE}"):
+            write_text_file(spark, f"{folder}/{TABLES_FILE}", tables)
+        try:
+            counts = _in_parallel(suite, publish_missing)
+        finally:
+            suite.release()
+        write_text_file(spark, f"{folder}/_SUCCESS", "")
     return spark.createDataFrame(counts, "report string, rows_written long")
 
 

@@ -12,7 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 
 from py4j.protocol import Py4JJavaError
@@ -24,6 +28,9 @@ RUN_FOLDER_FORMAT = "%d-%m-%Y_%H:%M:%S"
 #: Empty file that marks a run folder as taken.
 CLAIM_FILE = "_STARTED"
 
+#: File that a run renews in its folder while it is going, and seconds between two renewals.
+OWNER_FILE, RENEWAL_SECONDS = "_RUNNING", 30
+
 
 def run_folder_name(start: dt.datetime | None = None) -> str:
     return (start or dt.datetime.now()).strftime(RUN_FOLDER_FORMAT)
@@ -60,6 +67,33 @@ def filesystem_of(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hpath
 
 
+def is_running(spark: SparkSession, folder: str) -> bool:
+    """Whether a run still writes to ``folder``: it renewed its mark within the last ten periods."""
+    fs, mark = filesystem_of(spark, f"{folder}/{OWNER_FILE}")
+    return fs.exists(mark) and time.time() - fs.getFileStatus(mark).getModificationTime() / 1000 < 10 * RENEWAL_SECONDS
+
+
+@contextmanager
+def running(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark ``folder`` as in use for as long as the block runs."""
+    fs, mark = filesystem_of(spark, f"{folder}/{OWNER_FILE}")
+    ended = threading.Event()
+
+    def renew() -> None:
+        while not ended.wait(RENEWAL_SECONDS):
+            fs.create(mark, True).close()
+
+    fs.create(mark, True).close()
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        renewal.join()
+        fs.delete(mark, False)
+
+
 def _plain(value):
     if isinstance(value, Decimal):
         return int(value) if value == value.to_integral_value() else float(value)

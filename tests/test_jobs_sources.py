@@ -11,7 +11,7 @@ from ledgerscope import queries
 from ledgerscope.plans import jobs
 from ledgerscope.schemas import TRANSACTION_FIELDS
 from ledgerscope.sources.delimited import read_delimited, write_delimited
-from ledgerscope.sources.json_report import new_run_folder
+from ledgerscope.sources.json_report import new_run_folder, running
 from ledgerscope.sources.object_store import object_store_settings
 from ledgerscope.sources.tables import Ledger
 from tests.compare import assert_same, duck, spark_rows
@@ -199,6 +199,18 @@ def test_run_folders_are_not_shared(spark, scratch):
     assert len(set(names)) == 4
 
 
+def test_run_that_is_going_on_is_not_taken_over(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    jobs.all_reports_run(spark, sf001, out)
+    first = os.path.join(out, os.listdir(out)[0])
+    os.remove(os.path.join(first, "_SUCCESS"))
+    with running(spark, first):
+        jobs.all_reports_run(spark, sf001, out)
+        assert len(os.listdir(out)) == 2 and not os.path.exists(os.path.join(first, "_SUCCESS"))
+    jobs.all_reports_run(spark, sf001, out)
+    assert len(os.listdir(out)) == 2 and os.path.exists(os.path.join(first, "_SUCCESS"))
+
+
 def test_stopped_run_over_changed_tables_is_left(spark, sf001, scratch, monkeypatch):
     tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
     os.makedirs(tables)
