@@ -40,6 +40,8 @@ FRAME_IDS = 65_536
 KEPT_WORDS = 1_000_000
 #: Texts that are tokenised together.
 CHUNK_ROWS = 2048
+#: Stands in a file for a missing id; the smallest number, so that such rows sort first.
+NO_ID = -(1 << 63)
 _SKIPPABLE, _FOOTER = 0x184D2A5E, 0x8F92EAB1
 _ENTRY, _END = struct.Struct("<III"), struct.Struct("<IBI")
 
@@ -66,7 +68,7 @@ def write_frames(path: str, documents: Iterable[Document], frame_ids: int = FRAM
             sizes.append((len(packed), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
 
         def put_documents(waiting: list[Document]) -> None:
-            keys = np.array([-1 if key is None else key for key, _ in waiting], "<i8")
+            keys = np.array([NO_ID if key is None else key for key, _ in waiting], "<i8")
             lengths = np.array([len(ids) // 4 for _, ids in waiting], "<u4")
             frames.append((int(keys[0]), len(waiting)))
             put(struct.pack("<I", len(waiting)) + keys.tobytes() + lengths.tobytes() + b"".join(ids for _, ids in waiting))
@@ -236,9 +238,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     Returns one row per file: ``path``, ``n_docs``, ``n_tokens`` and
     ``start``, the token ids in all files before it.  Null texts count as
-    empty: they hold the end id only.  Rows without an id come first, with id
-    -1 in the file.  Repeated rows are all written.  A task that runs again
-    writes the same file again.
+    empty: they hold the end id only.  Rows without an id come first, with
+    ``NO_ID`` in the file.  Repeated rows are all written, and rows that share
+    an id stand in the order of their texts.  A task that runs again writes the
+    same file again.
     """
     spark = docs.sparkSession
     with open(tokenizer, "rb") as file:
@@ -260,7 +263,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     store, target = _location(folder)
     store.create_dir(target)
-    rows = docs.select(F.col(id_col).cast("bigint"), text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    rows = docs.select(F.col(id_col).cast("bigint"), text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
     # One row per file, so this stays small.
     files = sorted(rows.mapInArrow(write, "part bigint, path string, n_docs bigint, n_tokens bigint").collect())
     starts = np.cumsum([0] + [f.n_tokens for f in files]).tolist()
@@ -283,7 +286,7 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 for number in range(len(reader.frames)):
                     rows = []
                     for key, ids in reader.documents(number):
-                        rows.append((None if key == -1 else key, start, len(ids), zlib.crc32(ids.tobytes())))
+                        rows.append((None if key == NO_ID else key, start, len(ids), zlib.crc32(ids.tobytes())))
                         start += len(ids)
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=names)
 

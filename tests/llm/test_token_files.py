@@ -57,7 +57,7 @@ def test_random_access_and_damage(scratch):
 
 def test_table(spark, sf001, scratch):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").filter("doc_id % 9 = 0")
-    docs = docs.union(spark.createDataFrame([(10**6, None), (10**6 + 1, ""), (10**6 + 1, "")], docs.schema))
+    docs = docs.union(spark.createDataFrame([(10**6, None), (10**6 + 1, ""), (10**6 + 1, ""), (-1, "a b"), (-5, "c")], docs.schema))
     rows = tf.read_token_files(tf.write_token_files(docs, f"{scratch}/out", PATH)).collect()
     start, want = 0, []
     for row in sorted(docs.collect(), key=lambda r: r.doc_id):
@@ -65,4 +65,8 @@ def test_table(spark, sf001, scratch):
         want.append((row.doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(map(tuple, rows)) == want
+    shared = spark.createDataFrame([(3, "b c d"), (None, "x"), (3, "a"), (-1, "y z"), (3, None)], docs.schema)
+    rows = tf.read_token_files(tf.write_token_files(shared, f"{scratch}/shared", PATH)).orderBy("start").collect()
+    assert [(r.doc_id, r.ids_crc32) for r in rows] == [
+        (i, zlib.crc32(plain_ids(text))) for i, text in [(None, "x"), (-1, "y z"), (3, None), (3, "a"), (3, "b c d")]]
     assert tf.read_token_files(tf.write_token_files(docs.limit(0), f"{scratch}/none", PATH)).count() == 0
