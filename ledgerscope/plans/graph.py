@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.components import connected_components, with_key_value
+from ledgerscope.operators.numbered import HeldLinks, numbered
 from ledgerscope.operators.rounds import RoundStore, saved
 from ledgerscope.operators.validate import valid_transactions
-from ledgerscope.session import shared_folder
 
 
 def payment_edges(tx: DataFrame, *fields: str) -> DataFrame:
@@ -36,12 +36,6 @@ def address_degree_distribution(tx: DataFrame) -> DataFrame:
     return out.unionByName(inn).select("direction", "degree", "addresses")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder, cutting its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
                      max_iter: int = 300) -> DataFrame:
     """PageRank of addresses in the distinct, unweighted payment graph.
@@ -51,40 +45,36 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 2e-6,
     (1 - damping) / N.  Iterates until the largest relative change of a rank
     is below ``tol`` (the distance to the fixpoint is then below about
     ``tol * damping / (1 - damping)``), and fails if ``max_iter`` rounds don't
-    get there.  Edges of senders with very many recipients stay where they are
-    and get the sender's share by broadcast.  Each round writes the new ranks to
+    get there.  Edges stay where they are; only ranks and shares move, under
+    numbers in place of addresses.  Each round writes the new ranks to
     the shared scratch folder and reads back the round's largest change and
     the mass of nodes without out-edges, which the next round spreads
     evenly; plans and lineage therefore stay one round long.
     """
     spark = tx.sparkSession
     store = RoundStore(spark, "pagerank")
-    edges = _cut(payment_edges(tx, "value", "timed"))
-    out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = _cut(nodes.join(out_deg, "node", "left").fillna(0, ["outdeg"]))
-    n = nodes.count()
+    edges, names = numbered(saved(payment_edges(tx, "value", "timed"), "payment-edges"), "src", "dst")
+    n = names.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "outdeg", F.lit(1.0 / n).alias("rank"))
-    dangling, links = nodes.agg(F.count_if(F.col("outdeg") == 0) / n, F.sum("outdeg")).first()
+        return names.select(F.col("name").alias("address"), F.lit(0.0).alias("rank"))
+    ranks = names.select("node", F.col("a_links").alias("outdeg"), F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.agg(F.count_if(F.col("outdeg") == 0) / n).first()[0]
     metrics = [F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
                F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")]
-    for _ in range(max_iter):
-        shares = ranks.filter(F.col("outdeg") > 0).select(
-            F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"), F.col("outdeg").alias("n"))
-        contrib = with_key_value(edges, shares, "src", "share", links).groupBy(F.col("dst").alias("node")).agg(
-            F.sum("share").alias("contrib"))
-        base = (1 - damping) / n + damping * dangling / n
-        new = ranks.select("node", "outdeg", F.col("rank").alias("_old")).join(contrib, "node", "left").select(
-            "node", "outdeg", "_old",
-            (F.lit(base) + F.lit(damping) * F.coalesce("contrib", F.lit(0.0))).alias("rank"))
-        saved = store.save(new)
-        stats = saved.agg(*metrics).first()
-        ranks = saved.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is None or stats["change"] < tol:
-            return ranks.select(F.col("node").alias("address"), "rank")
+    with HeldLinks(edges, "src") as held:
+        for _ in range(max_iter):
+            shares = ranks.filter(F.col("outdeg") > 0).select(
+                F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
+            contrib = held.with_values(shares).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("contrib"))
+            base = (1 - damping) / n + damping * dangling / n
+            new = store.save(ranks.select("node", "outdeg", F.col("rank").alias("_old")).join(contrib, "node", "left").select(
+                "node", "outdeg", "_old",
+                (F.lit(base) + F.lit(damping) * F.coalesce("contrib", F.lit(0.0))).alias("rank")))
+            stats = new.agg(*metrics).first()
+            ranks = new.drop("_old")
+            dangling = stats["dangling"] or 0.0
+            if stats["change"] is None or stats["change"] < tol:
+                return names.join(ranks, "node").select(F.col("name").alias("address"), "rank")
     raise RuntimeError(f"ranks still changed by {stats['change']:.1e} after {max_iter} rounds")
 
 
