@@ -46,3 +46,22 @@ def test_chains_and_crowded_buckets(spark, monkeypatch):
         monkeypatch.setattr(clones, "BUCKET_ROWS", bucket_rows)
         assert {tuple(r) for r in clones.bytecode_near_clones(table).collect()} == want
     assert len(want) > 60 and clones.bytecode_near_clones(table.limit(0)).count() == 0
+
+
+def test_few_texts_of_a_family_are_compared(spark, monkeypatch):
+    random.seed(5)
+    code, codes, compared = random.choices("0123456789abcdef", k=1500), [], []
+    for i in range(80):
+        changed = list(code)
+        changed[random.randrange(len(code))] = "x"
+        codes.append((f"0x{i:02}", "".join(changed), None, None, None, 1))
+    alike = clones._alike
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return alike(pairs, *rest)
+
+    monkeypatch.setattr(clones, "_alike", counted)
+    found = clones.bytecode_near_clones(spark.createDataFrame(codes, CONTRACTS)).collect()
+    assert {tuple(r) for r in found} == {(c[0], "0x00", 80) for c in codes}
+    assert sum(compared) < 5 * len(codes)
